@@ -38,7 +38,7 @@ def service_date(col) -> Column:
     c = _c(col)
     head = F.substring(c, 1, 10)
     return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"),
-                  F.try_to_date(head, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def utc_wall_clock(col) -> Column:

@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, used as tests."""
+
+ORACLE_SQL: dict[str, str] = {}

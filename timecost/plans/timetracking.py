@@ -28,7 +28,9 @@ UNIT_COST_FIELD = "Unit Cost"
 HOURLY_VALUE = "HOURLY"
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 
-NULL_STRING = F.lit(None).cast("string")
+
+def _null_string() -> Column:
+    return F.lit(None).cast("string")
 
 
 @dataclass
@@ -148,9 +150,14 @@ def passing_approvals(feed: DataFrame) -> DataFrame:
     return out.filter(keep)
 
 
-def load_timesheets(feed: DataFrame, users: DataFrame) -> Checked:
+TIMESHEET_VALUES = ["emp_id", "start_time", "end_time", "approved_time", "billable_time", "billable_amount",
+                    "cost_amount", "expense_total", "workspace_id"]
+
+
+def timesheet_occurrences(feed: DataFrame) -> DataFrame:
+    """Passing landed approvals as timesheet rows, with their ``fetched_at``."""
     ar = F.col("approval_request")
-    rows = passing_approvals(feed).select(
+    return passing_approvals(feed).select(
         ar["id"].alias("id"),
         ar["creator"]["user_id"].alias("emp_id"),
         F.col("_start").alias("start_time"),
@@ -158,17 +165,28 @@ def load_timesheets(feed: DataFrame, users: DataFrame) -> Checked:
         iso_duration_hours("approved_time").alias("approved_time"),
         iso_duration_hours("billable_time").alias("billable_time"),
         "billable_amount", "cost_amount", "expense_total",
-        NULL_STRING.alias("workspace_id"),
+        _null_string().alias("workspace_id"),
         "fetched_at")
-    values = [c for c in rows.columns if c not in ("id", "fetched_at")]
-    first = pick_per_key(rows, ["id"], ["fetched_at", *values], values=values)
-    flagged = _member(first, "emp_id", users, "id", "_user_known")
+
+
+def earliest_timesheets(occurrences: DataFrame) -> DataFrame:
+    """Per approval id the occurrence from the earliest fetch (associative: batches merge)."""
+    return pick_per_key(occurrences, ["id"], ["fetched_at", *TIMESHEET_VALUES],
+                        values=[*TIMESHEET_VALUES, "fetched_at"])
+
+
+def validate_timesheets(first: DataFrame, users: DataFrame) -> Checked:
+    flagged = _member(first.drop("fetched_at"), "emp_id", users, "id", "_user_known")
     rules = [("missing id", F.col("id").isNull()),
              ("unknown employee", F.col("emp_id").isNotNull() & ~F.col("_user_known"))]
     checked = reject_when(flagged, rules)
     return Checked(checked.rows.drop("_user_known"), checked.rejects.drop("_user_known"))
 
 
+def load_timesheets(feed: DataFrame, users: DataFrame) -> Checked:
+    return validate_timesheets(earliest_timesheets(timesheet_occurrences(feed)), users)
+
+
 ENTRY_COLUMNS = ["id", "time_sheet_id", "duration", "description", "billable", "project_id",
                  "task_id", "type", "rate", "start_time", "end_time"]
 
@@ -185,7 +203,7 @@ def landed_entries(passing: DataFrame) -> DataFrame:
         e["description"].alias("description"),
         e["billable"].alias("billable"),
         e["project"]["id"].alias("project_id"),
-        NULL_STRING.alias("task_id"),
+        _null_string().alias("task_id"),
         e["type"].alias("type"),
         F.when(hr.isNull(), F.lit(0)).otherwise(hr["amount"]).cast("decimal(10,2)").alias("rate"),
         service_time(e["time_interval"]["start"]).alias("start_time"),
@@ -193,10 +211,20 @@ def landed_entries(passing: DataFrame) -> DataFrame:
         "fetched_at", "_parent", "_pos")
 
 
-def load_entries(feed: DataFrame, timesheets: DataFrame, projects: DataFrame) -> Checked:
-    occurrences = landed_entries(passing_approvals(feed))
-    values = ENTRY_COLUMNS[1:]
-    first = pick_per_key(occurrences, ["id"], ["fetched_at", "_parent", "_pos"], values=values)
+ENTRY_ORDER = ["fetched_at", "_parent", "_pos"]
+
+
+def entry_occurrences(feed: DataFrame) -> DataFrame:
+    return landed_entries(passing_approvals(feed))
+
+
+def earliest_entries(occurrences: DataFrame) -> DataFrame:
+    """Per entry id the occurrence from the earliest fetch (associative: batches merge)."""
+    return pick_per_key(occurrences, ["id"], ENTRY_ORDER, values=[*ENTRY_COLUMNS[1:], *ENTRY_ORDER])
+
+
+def validate_entries(first: DataFrame, timesheets: DataFrame, projects: DataFrame) -> Checked:
+    first = first.select(*ENTRY_COLUMNS)
     flagged = _member(_member(first, "time_sheet_id", timesheets, "id", "_ts_known"),
                       "project_id", projects, "id", "_project_known")
     rules = [("missing id", F.col("id").isNull()),
@@ -208,6 +236,10 @@ def load_entries(feed: DataFrame, timesheets: DataFrame, projects: DataFrame) ->
     return Checked(checked.rows.drop(*drop), checked.rejects.drop(*drop))
 
 
+def load_entries(feed: DataFrame, timesheets: DataFrame, projects: DataFrame) -> Checked:
+    return validate_entries(earliest_entries(entry_occurrences(feed)), timesheets, projects)
+
+
 EXPENSE_COLUMNS = ["id", "billable", "timesheet_id", "category_id", "date", "notes", "project_id",
                    "quantity", "total"]
 
@@ -228,9 +260,9 @@ def load_expenses(feed: DataFrame, timesheets: DataFrame, projects: DataFrame) -
         "fetched_at", "_parent", "_pos")
     first = pick_per_key(occurrences, ["id"], ["fetched_at", "_parent", "_pos"], values=EXPENSE_COLUMNS[1:])
     categories = (first.select(F.col("category_id").alias("id")).filter(F.col("id").isNotNull()).distinct()
-                  .select("id", NULL_STRING.alias("name"), NULL_STRING.alias("unit"),
+                  .select("id", _null_string().alias("name"), _null_string().alias("unit"),
                           F.lit(None).cast("decimal(10,2)").alias("price_in_cents"),
-                          F.lit(None).cast("boolean").alias("billable"), NULL_STRING.alias("workspace_id")))
+                          F.lit(None).cast("boolean").alias("billable"), _null_string().alias("workspace_id")))
     flagged = _member(_member(first, "timesheet_id", timesheets, "id", "_ts_known"),
                       "project_id", projects, "id", "_project_known")
     rules = [("missing id", F.col("id").isNull()),
@@ -259,24 +291,40 @@ def approved_time_off(feed: DataFrame) -> DataFrame:
 REQUEST_ORDER = ["fetched_at", "_pos", "workspace_id", "e_id", "p_id", "balance", "start_date", "end_date"]
 
 
-def load_time_off(feed: DataFrame, users: DataFrame, policies: DataFrame) -> Checked:
-    occ = approved_time_off(feed)
-    first = pick_per_key(occ, ["id"], REQUEST_ORDER, values=["e_id", "p_id", "start_date", "end_date"])
+def earliest_requests(occurrences: DataFrame) -> DataFrame:
+    """Per request id its first approved occurrence (associative: batches merge)."""
+    return pick_per_key(occurrences, ["id"], REQUEST_ORDER, values=REQUEST_ORDER[1:] + ["fetched_at"])
+
+
+def validate_requests(first: DataFrame, users: DataFrame, policies: DataFrame) -> Checked:
     rows = first.withColumn("duration", elapsed_days("start_date", "end_date"))
     flagged = _member(_member(rows, "e_id", users, "id", "_user_known"), "p_id", policies, "id", "_policy_known")
     rules = [("missing id", F.col("id").isNull()),
              ("unknown user", ~F.col("_user_known")),
              ("unknown policy", ~F.col("_policy_known"))]
     checked = reject_when(flagged, rules)
-    drop = ["_user_known", "_policy_known"]
     cols = ["id", "e_id", "p_id", "start_date", "end_date", "duration"]
     return Checked(checked.rows.select(*cols), checked.rejects.select(*cols, "reason"))
 
 
+def load_time_off(feed: DataFrame, users: DataFrame, policies: DataFrame) -> Checked:
+    return validate_requests(earliest_requests(approved_time_off(feed)), users, policies)
+
+
+BALANCE_ORDER = ["fetched_at", "_pos", "workspace_id", "id", "balance"]
+
+
+def first_balances(occurrences: DataFrame, users: DataFrame) -> DataFrame:
+    """Per known user its first approved occurrence (associative: batches merge)."""
+    known = occurrences.filter(F.col("e_id").isNotNull()).join(
+        users.select(F.col("id").alias("e_id")), "e_id", "left_semi")
+    return pick_per_key(known, ["e_id"], BALANCE_ORDER, values=BALANCE_ORDER)
+
+
+def balance_rows(first: DataFrame) -> DataFrame:
+    return first.select(F.col("e_id").alias("id"), F.col("balance").try_cast("int").alias("balance"))
+
+
 def time_off_balances(feed: DataFrame, users: DataFrame) -> DataFrame:
     """Per known user, the balance of its first-seen approved request (truncated)."""
-    occ = approved_time_off(feed).filter(F.col("e_id").isNotNull())
-    known = occ.join(users.select(F.col("id").alias("e_id")), "e_id", "left_semi")
-    order = ["fetched_at", "_pos", "workspace_id", "id", "balance"]
-    first = pick_per_key(known, ["e_id"], order, values=["balance"])
-    return first.select(F.col("e_id").alias("id"), F.col("balance").try_cast("int").alias("balance"))
+    return balance_rows(first_balances(approved_time_off(feed), users))
