@@ -23,13 +23,18 @@ def _c(col) -> Column:
 
 
 def service_time(col) -> Column:
-    """Service time text -> UTC ``timestamp_ntz``; anything malformed gives NULL."""
+    """Service time text -> UTC ``timestamp_ntz``; anything malformed gives NULL.
+
+    One pattern check, then fixed-position fields (cheaper than a regular
+    expression per field); impossible dates such as Feb 30 give NULL.
+    """
     c = _c(col)
 
-    def part(i, dtype="int"):
-        return F.regexp_extract(c, SERVICE_TIME_PATTERN, i).try_cast(dtype)
+    def field(pos, length, dtype="int"):
+        return F.substring(c, pos, length).try_cast(dtype)
 
-    parsed = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6, "decimal(8,6)"))
+    seconds = F.substring(c, 18, F.length(c) - 18).try_cast("decimal(8,6)")
+    parsed = F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2), seconds)
     return F.when(c.rlike(SERVICE_TIME_PATTERN), parsed)
 
 

@@ -53,28 +53,27 @@ def billable_lines(timesheets: DataFrame, users: DataFrame, entries: DataFrame,
     """Invoice detail lines plus one lump-sum header line per detail group.
 
     The project id fixes the project and client names, so header groups equal
-    detail groups and both come from one aggregate.  ``row`` numbers detail
-    lines per code over all history, before any date filter.
+    detail groups: one aggregate feeds both, and each aggregated row is
+    expanded into its detail and header line.  ``row`` numbers detail lines
+    per code over all history, before any date filter.
     """
     hours = billed_hours(timesheets, users, entries, projects, clients)
-    amount = F.round(F.col("hours") * F.lit(rate), 2).cast(MONEY)
     by_code = Window.partitionBy("code").orderBy(
         F.col("start_time").asc_nulls_first(), F.col("end_time").asc_nulls_first(),
         F.col("emp_name").asc_nulls_first(), F.col("project_id").asc_nulls_first())
+    numbered = hours.withColumn("_row", F.row_number().over(by_code) - F.lit(1))
+    amount = F.round(F.col("hours") * F.lit(rate), 2).cast(MONEY)
     null = F.lit(None).cast("string")
-    detail = hours.select(
-        null.alias("number"),
-        padded_number(F.row_number().over(by_code) - F.lit(1)).alias("row"),
-        F.col("emp_name").alias("name"), null.alias("supplier"),
-        F.round("hours", 2).cast(MONEY).alias("qty"), F.lit("hr").alias("unit"),
-        F.lit(rate).cast(MONEY).alias("unit_cost"), amount.alias("amount"),
-        "start_time", "end_time", "project_id")
-    header = hours.select(
+    detail = F.struct(
+        null.alias("number"), padded_number(F.col("_row")).alias("row"), F.col("emp_name").alias("name"),
+        null.alias("supplier"), F.round("hours", 2).cast(MONEY).alias("qty"), F.lit("hr").alias("unit"),
+        F.lit(rate).cast(MONEY).alias("unit_cost"), amount.alias("amount"))
+    header = F.struct(
         F.col("code").alias("number"), null.alias("row"), F.col("project_name").alias("name"),
         F.col("client_name").alias("supplier"), F.lit(1).cast(MONEY).alias("qty"), F.lit("ls").alias("unit"),
-        amount.alias("unit_cost"), F.lit(None).cast(MONEY).alias("amount"),
-        "start_time", "end_time", "project_id")
-    return detail.unionByName(header)
+        amount.alias("unit_cost"), F.lit(None).cast(MONEY).alias("amount"))
+    lines = numbered.select(F.explode(F.array(detail, header)).alias("_l"), "start_time", "end_time", "project_id")
+    return lines.select("_l.*", "start_time", "end_time", "project_id")
 
 
 def active_projects(timesheets: DataFrame, entries: DataFrame, as_of: datetime = RUN_AS_OF,

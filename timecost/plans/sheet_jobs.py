@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from timecost.operators.constraints import Checked
 from timecost.plans import costing, maintenance, rates, sheets
-from timecost.session import new_run_dir
+from timecost.session import new_run_dir, stage
 from timecost.sources.feeds import Tables
 
 
@@ -27,25 +27,25 @@ class SheetStore:
     def unit_load(self) -> Checked:
         return sheets.register_units(self.feeds.work_units)
 
-    @property
+    @cached_property
     def units(self) -> DataFrame:
-        return self.unit_load.rows
+        return stage(self.unit_load.rows)
 
     @cached_property
     def sheets(self) -> DataFrame:
-        return sheets.current_sheets(self.feeds.day_sheets)
+        return stage(sheets.current_sheets(self.feeds.day_sheets))
 
     @cached_property
     def line_load(self) -> Checked:
         return sheets.append_sheet_lines(self.feeds.sheet_lines, self.sheets, self.units)
 
-    @property
+    @cached_property
     def admitted(self) -> DataFrame:
-        return self.line_load.rows
+        return stage(self.line_load.rows)
 
     @cached_property
     def history(self) -> DataFrame:
-        return rates.rate_history(self.feeds.unit_rates)
+        return stage(rates.rate_history(self.feeds.unit_rates))
 
     @cached_property
     def employee_rates(self) -> DataFrame:

@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from timecost.plans import timetracking as tt
+from timecost.session import stage
 from timecost.sources.feeds import Tables
 
 
@@ -28,9 +29,9 @@ class TimeTracking:
     def user_load(self) -> tt.UserLoad:
         return tt.load_users_and_rates(self.feeds.user_feed)
 
-    @property
+    @cached_property
     def users(self) -> DataFrame:
-        return self.user_load.users
+        return stage(self.user_load.users)
 
     @cached_property
     def client_load(self):
@@ -44,9 +45,9 @@ class TimeTracking:
     def project_load(self):
         return tt.load_projects(self.feeds.project_feed, self.clients)
 
-    @property
+    @cached_property
     def projects(self) -> DataFrame:
-        return self.project_load.rows
+        return stage(self.project_load.rows)
 
     @cached_property
     def policy_load(self):
@@ -60,17 +61,17 @@ class TimeTracking:
     def timesheet_load(self):
         return tt.load_timesheets(self.feeds.approval_feed, self.users)
 
-    @property
+    @cached_property
     def timesheets(self) -> DataFrame:
-        return self.timesheet_load.rows
+        return stage(self.timesheet_load.rows)
 
     @cached_property
     def entry_load(self):
         return tt.load_entries(self.feeds.approval_feed, self.timesheets, self.projects)
 
-    @property
+    @cached_property
     def entries(self) -> DataFrame:
-        return self.entry_load.rows
+        return stage(self.entry_load.rows)
 
     @cached_property
     def expense_load(self) -> tt.ExpenseLoad:

@@ -59,3 +59,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder for one run of ``job``."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return os.path.join(storage_root(spark), "timecost-runs", f"{job}-{stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def stage(df):
+    """Materialize a table shared by several downstream steps and cut its lineage.
+
+    The table is written once as Parquet under the session's checkpoint folder
+    (shared on a cluster) and read back: later steps scan the stored files, and
+    a lost executor re-reads them instead of recomputing from the raw feeds.
+    """
+    spark = df.sparkSession
+    path = os.path.join(storage_root(spark), "timecost-stage", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
