@@ -3,7 +3,9 @@
 ``Window.orderBy`` without a partition moves every row to one task.  Here the
 rows are range-partitioned on the order, numbered inside each partition, and
 shifted by the row counts of the partitions before it (a table with one row
-per partition, broadcast back).
+per partition, broadcast back).  The partition-local numbers are stored
+before counting, so counts and numbers come from the same rows even though
+range bounds are sampled and a recomputed shuffle may order ties differently.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from timecost.session import stage
+
 _LOW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -35,9 +39,9 @@ def global_row_number(df: DataFrame, order: Sequence, name: str = "n",
     order = _cols(order)
     n = _partitions(df, num_partitions)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = (ranged.withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright("_mid", _LOW_BITS))
-              .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))))
+    tagged = stage(ranged.withColumn("_mid", F.monotonically_increasing_id())
+                   .withColumn("_part", F.shiftright("_mid", _LOW_BITS))
+                   .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
