@@ -29,6 +29,29 @@ CASES = {
     "duplicate_open_rates": (sheet_jobs.run_duplicate_open_rates, ref.DUPLICATE_OPEN_RATES),
     "merged_rate_book": (sheet_jobs.run_merged_rate_book, ref.MERGED_RATE_BOOK),
     "unit_domain_violations": (sheet_jobs.run_unit_domain_violations, ref.UNIT_DOMAIN_VIOLATIONS),
+    "register_units": (sheet_jobs.run_register_units, ref.REGISTER_UNITS),
+    "unit_titles": (sheet_jobs.run_unit_titles, ref.UNIT_TITLES),
+    "route_subtypes": (sheet_jobs.run_route_subtypes, ref.ROUTE_SUBTYPES),
+    "append_sheet_lines": (sheet_jobs.run_append_sheet_lines, ref.APPEND_SHEET_LINES),
+    "orphan_sheet_lines": (sheet_jobs.run_orphan_sheet_lines, ref.ORPHAN_SHEET_LINES),
+    "subcontract_amounts": (sheet_jobs.run_subcontract_amounts, ref.SUBCONTRACT_AMOUNTS),
+    "employee_rates": (sheet_jobs.run_employee_rates, ref.EMPLOYEE_RATES),
+    "current_employee_rates": (sheet_jobs.run_current_employee_rates, ref.CURRENT_EMPLOYEE_RATES),
+    "employee_roster": (sheet_jobs.run_employee_roster, ref.EMPLOYEE_ROSTER),
+    "equipment_roster": (sheet_jobs.run_equipment_roster, ref.EQUIPMENT_ROSTER),
+    "third_party_roster": (sheet_jobs.run_third_party_roster, ref.THIRD_PARTY_ROSTER),
+    "labour_sheet": (sheet_jobs.run_labour_sheet, ref.LABOUR_SHEET),
+    "equipment_sheet": (sheet_jobs.run_equipment_sheet, ref.EQUIPMENT_SHEET),
+    "rate_as_of_day": (sheet_jobs.run_rate_as_of_day, ref.RATE_AS_OF_DAY),
+    "daily_hours": (sheet_jobs.run_daily_hours, ref.DAILY_HOURS),
+    "lines_outside_rates": (sheet_jobs.run_lines_outside_rates, ref.LINES_OUTSIDE_RATES),
+    "top_units_by_hours": (sheet_jobs.run_top_units_by_hours, ref.TOP_UNITS_BY_HOURS),
+    "period_payout": (sheet_jobs.run_period_payout, ref.PERIOD_PAYOUT),
+    "sheet_payout": (sheet_jobs.run_sheet_payout, ref.SHEET_PAYOUT),
+    "open_rates": (sheet_jobs.run_open_rates, ref.OPEN_RATES),
+    "version_rates": (sheet_jobs.run_version_rates, ref.VERSION_RATES),
+    "delete_idle_units": (sheet_jobs.run_delete_idle_units, ref.DELETE_IDLE_UNITS),
+    "purge_sheets_before": (sheet_jobs.run_purge_sheets_before, ref.PURGE_SHEETS_BEFORE),
 }
 
 

@@ -151,7 +151,7 @@ def period_payout(admitted: DataFrame, sheets: DataFrame, units: DataFrame, unit
         F.col("total_overtime").cast("decimal(38,6)").alias("total_overtime"),
         F.col("total_paid").cast("decimal(38,10)").alias("total_paid"))
     rows = per_unit.unionByName(total)
-    return global_row_number(rows, [F.lower("title").asc_nulls_first(), F.col("title").asc_nulls_first(), "wid"],
+    return global_row_number(rows, [F.lower("title").asc_nulls_first(), "wid"],
                              "position")
 
 

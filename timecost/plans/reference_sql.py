@@ -15,10 +15,18 @@ with open(os.path.join(_HERE, "time_tracking_reference.sql"), encoding="utf-8")
     LOADED_TIME_TRACKING = "\n".join(l for l in _f.read().splitlines() if not l.startswith("--"))
 
 
+with open(os.path.join(_HERE, "daily_sheets_reference.sql"), encoding="utf-8") as _f:
+    RESOLVED_DAILY_SHEETS = "\n".join(l for l in _f.read().splitlines() if not l.startswith("--"))
+
+
 def _over_loads(select: str) -> str:
     return LOADED_TIME_TRACKING + "\n" + select
 
 
+def _over_sheets(select: str) -> str:
+    return RESOLVED_DAILY_SHEETS + "\n" + select
+
+
 LOAD_USERS_AND_RATES = _over_loads("SELECT id, email, name, hourly, rate_cost FROM users")
 LOAD_CLIENTS = _over_loads("SELECT * FROM clients")
 LOAD_PROJECTS = _over_loads("SELECT id, code, name, client_id FROM projects")
@@ -154,6 +162,195 @@ SELECT wid, registered_at, rule FROM (
   UNION ALL SELECT wid, registered_at, 'wid length' FROM work_units WHERE length(wid) > 50)
 """
 
+REGISTER_UNITS = _over_sheets("SELECT * FROM units")
+UNIT_TITLES = _over_sheets("SELECT * FROM titles")
+ROUTE_SUBTYPES = _over_sheets("SELECT subtype, wid FROM units WHERE subtype IS NOT NULL")
+APPEND_SHEET_LINES = _over_sheets("SELECT * FROM admitted")
+ORPHAN_SHEET_LINES = _over_sheets("""
+SELECT kind, wid, proj_num, lem_number, entered_at, 'missing sheet' AS reason FROM sheet_lines l
+WHERE NOT EXISTS (SELECT 1 FROM sheets s WHERE s.proj_num = l.proj_num AND s.lem_number = l.lem_number)
+UNION ALL
+SELECT kind, wid, proj_num, lem_number, entered_at, 'missing unit' FROM sheet_lines l
+WHERE NOT EXISTS (SELECT 1 FROM units u WHERE u.wid = l.wid)
+""")
+SUBCONTRACT_AMOUNTS = _over_sheets("""
+SELECT wid, proj_num, lem_number, ref_num, (qty * unit_price)::DECIMAL(25,10) AS amount FROM admitted
+WHERE kind = 'subcontract'
+""")
+EMPLOYEE_RATES = _over_sheets("SELECT * FROM emp_rates")
+CURRENT_EMPLOYEE_RATES = _over_sheets("""
+SELECT wid, calendar_day_start AS start_date, calendar_day_end AS end_date, reg_rate, ot_rate, x2_rate,
+       row_number() OVER (PARTITION BY wid ORDER BY calendar_day_start DESC)::INTEGER AS rownum
+FROM emp_rates WHERE calendar_day_end IS NULL
+""")
+EMPLOYEE_ROSTER = _over_sheets("""
+, cur AS (SELECT *, row_number() OVER (PARTITION BY wid ORDER BY calendar_day_start DESC) AS rownum
+          FROM emp_rates WHERE calendar_day_end IS NULL)
+SELECT u.wid, u.name, u.role, c.calendar_day_start AS start_date, DATE '2026-07-01' AS end_date,
+       coalesce(c.reg_rate, 0)::DECIMAL(15,5) AS reg_rate, coalesce(c.ot_rate, 0)::DECIMAL(15,5) AS ot_rate,
+       coalesce(c.x2_rate, 0)::DECIMAL(15,5) AS x2_rate
+FROM units u LEFT JOIN cur c ON u.wid = c.wid AND c.rownum = 1 WHERE u.category = 'Employee'
+""")
+EQUIPMENT_ROSTER = _over_sheets("""
+, newest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY wid ORDER BY calendar_day_start DESC,
+               recorded_at DESC, reg_rate DESC, rate_cost DESC NULLS LAST, fuel_burn DESC NULLS LAST,
+               eqp_time DESC NULLS LAST) AS rn FROM unit_rates WHERE book = 'equipment') WHERE rn = 1)
+SELECT u.wid, u.name, u.description AS type, n.calendar_day_start AS start_date,
+       coalesce(n.calendar_day_end, DATE '2026-07-01') AS end_date, coalesce(n.reg_rate, 0)::DECIMAL(12,4) AS reg_rate,
+       coalesce(n.rate_cost, 0)::DECIMAL(12,4) AS rate_cost, coalesce(n.fuel_burn, 0)::DECIMAL(12,6) AS fuel_burn,
+       coalesce(n.eqp_time, 0)::DECIMAL(12,6) AS eqp_time
+FROM units u JOIN newest n ON u.wid = n.wid WHERE u.category = 'Equipment'
+""")
+THIRD_PARTY_ROSTER = _over_sheets("""
+, newest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY wid ORDER BY calendar_day_start DESC,
+               recorded_at DESC, reg_rate DESC, ot_rate DESC NULLS LAST, rate_cost DESC NULLS LAST) AS rn
+             FROM unit_rates WHERE book = 'live') WHERE rn = 1)
+SELECT u.wid, u.name, u.unit_class, u.ticket, n.calendar_day_start AS start_date,
+       coalesce(n.calendar_day_end, DATE '2026-07-01') AS end_date, coalesce(n.reg_rate, 0)::DECIMAL(12,4) AS reg_rate,
+       coalesce(n.ot_rate, 0)::DECIMAL(12,4) AS ot_rate, coalesce(n.reg_rate * 2, 0)::DECIMAL(14,4) AS x2_rate,
+       coalesce(n.rate_cost, 0)::DECIMAL(12,4) AS rate_cost
+FROM units u LEFT JOIN newest n ON u.wid = n.wid WHERE u.category = 'SubContractor'
+""")
+LABOUR_SHEET = _over_sheets("""
+, lab AS (
+  SELECT h.lem_id, h.wid, u.name, u.role, h.reg_hrs, r.reg_rate, h.ot_hrs, r.ot_rate FROM hours_lines h
+  JOIN units u ON h.wid = u.wid AND u.subtype = 'Employee'
+  JOIN (SELECT * FROM emp_rates WHERE calendar_day_end IS NULL) r ON h.wid = r.wid
+  WHERE h.kind = 'labour'),
+lines AS (
+  SELECT lem_id, wid, name, role, reg_hrs::DECIMAL(22,6) AS reg_hrs, reg_rate::DECIMAL(15,5) AS reg_rate,
+         ot_hrs::DECIMAL(22,6) AS ot_hrs, ot_rate::DECIMAL(15,5) AS ot_rate, (reg_hrs + ot_hrs)::DECIMAL(23,6) AS total_hrs,
+         (reg_hrs * reg_rate + ot_hrs * ot_rate)::DECIMAL(38,11) AS total_pay FROM lab)
+SELECT * FROM lines
+UNION ALL
+SELECT lem_id, '----', '----', 'Total Regular Hrs', sum(reg_hrs)::DECIMAL(22,6), 0::DECIMAL(15,5),
+       sum(ot_hrs)::DECIMAL(22,6), 0::DECIMAL(15,5), sum(total_hrs)::DECIMAL(23,6), sum(total_pay)::DECIMAL(38,11)
+FROM lines GROUP BY lem_id
+""")
+EQUIPMENT_SHEET = _over_sheets("""
+, eq AS (
+  SELECT h.lem_id, h.wid AS unit_no, u.name, u.description, h.hrs::DECIMAL(22,6) AS hrs, r.reg_rate,
+         (h.hrs * r.reg_rate)::DECIMAL(38,10) AS total_pay FROM hours_lines h
+  JOIN units u ON h.wid = u.wid AND u.subtype = 'Equipment'
+  JOIN (SELECT * FROM history WHERE calendar_day_end IS NULL) r ON h.wid = r.wid
+  WHERE h.kind = 'equipment')
+SELECT * FROM eq
+UNION ALL
+SELECT lem_id, '----', '----', 'Total Regular Hrs', sum(hrs)::DECIMAL(22,6), 0::DECIMAL(12,4), sum(total_pay)::DECIMAL(38,10)
+FROM eq GROUP BY lem_id
+""")
+RATE_AS_OF_DAY = _over_sheets("""
+, cand AS (
+  SELECT h.kind, h.wid, h.proj_num, h.lem_number, h.calendar_day, r.calendar_day_start AS rate_start, r.reg_rate, r.book,
+         row_number() OVER (PARTITION BY h.kind, h.wid, h.proj_num, h.lem_number
+           ORDER BY (r.book = 'equipment') DESC, r.calendar_day_start DESC, r.recorded_at DESC, r.reg_rate DESC) AS rn
+  FROM hours_lines h JOIN unit_rates r ON h.wid = r.wid AND r.calendar_day_start <= h.calendar_day)
+SELECT kind, wid, proj_num, lem_number, calendar_day, rate_start, reg_rate, book FROM cand WHERE rn = 1
+""")
+DAILY_HOURS = _over_sheets("""
+SELECT h.calendar_day AS day, t.category, t.title,
+       sum(CASE WHEN h.kind = 'labour' THEN h.reg_hrs + h.ot_hrs ELSE h.hrs END)::DECIMAL(23,6) AS total_hrs
+FROM hours_lines h JOIN titles t ON h.wid = t.wid
+WHERE h.calendar_day BETWEEN DATE '2026-01-01' AND DATE '2026-03-31'
+GROUP BY ALL
+""")
+LINES_OUTSIDE_RATES = _over_sheets("""
+SELECT kind, wid, proj_num, lem_number, calendar_day,
+       (CASE WHEN kind = 'labour' THEN reg_hrs + ot_hrs ELSE hrs END)::DECIMAL(13,6) AS hours
+FROM hours_lines h
+WHERE NOT EXISTS (SELECT 1 FROM history r WHERE r.wid = h.wid AND r.calendar_day_start <= h.calendar_day
+                  AND coalesce(r.calendar_day_end, DATE '2026-07-01') >= h.calendar_day)
+""")
+TOP_UNITS_BY_HOURS = _over_sheets("""
+, per_unit AS (
+  SELECT wid, sum(CASE WHEN kind = 'labour' THEN coalesce(reg_hrs, 0) + coalesce(ot_hrs, 0) ELSE coalesce(hrs, 0) END)
+              ::DECIMAL(38,6) AS hours
+  FROM admitted WHERE kind IN ('labour', 'equipment') GROUP BY wid)
+SELECT (row_number() OVER (ORDER BY hours DESC, wid))::INTEGER AS rank, wid, hours FROM per_unit
+ORDER BY hours DESC, wid LIMIT 10
+""")
+PERIOD_PAYOUT = _over_sheets("""
+, book AS (
+  SELECT coalesce(l.wid, e.wid) AS wid, coalesce(l.calendar_day_start, e.calendar_day_start) AS s,
+         coalesce(coalesce(l.calendar_day_end, e.calendar_day_end), DATE '2026-07-01') AS e,
+         coalesce(l.reg_rate, e.reg_rate) AS reg_rate, coalesce(l.ot_rate, 0) AS ot_rate
+  FROM (SELECT * FROM unit_rates WHERE book = 'live') l
+  FULL OUTER JOIN (SELECT * FROM unit_rates WHERE book = 'equipment') e ON l.wid = e.wid),
+work AS (
+  SELECT wid, calendar_day, CASE WHEN kind = 'labour' THEN reg_hrs ELSE hrs END AS reg,
+         CASE WHEN kind = 'labour' THEN ot_hrs ELSE 0 END AS ot
+  FROM hours_lines WHERE calendar_day BETWEEN DATE '2026-01-01' AND DATE '2026-03-31'),
+per_unit AS (
+  SELECT w.wid, t.title, sum(w.reg)::DECIMAL(38,6) AS total_regular, sum(w.ot)::DECIMAL(38,6) AS total_overtime,
+         (sum(w.reg * b.reg_rate) + sum(w.ot * b.ot_rate * 1.5))::DECIMAL(38,10) AS total_paid
+  FROM work w JOIN book b ON w.wid = b.wid AND w.calendar_day BETWEEN b.s AND b.e
+  LEFT JOIN titles t ON w.wid = t.wid
+  GROUP BY w.wid, t.title),
+rows_ AS (
+  SELECT * FROM per_unit
+  UNION ALL
+  SELECT '----', 'TOTAL AMOUNT', sum(total_regular)::DECIMAL(38,6), sum(total_overtime)::DECIMAL(38,6),
+         sum(total_paid)::DECIMAL(38,10) FROM per_unit)
+SELECT *, row_number() OVER (ORDER BY lower(title) NULLS FIRST, wid) AS position FROM rows_
+""")
+SHEET_PAYOUT = _over_sheets("""
+, cand AS (
+  SELECT h.*, r.reg_rate AS rate,
+         row_number() OVER (PARTITION BY h.kind, h.wid, h.proj_num, h.lem_number
+           ORDER BY (r.book = 'equipment') DESC, r.calendar_day_start DESC, r.recorded_at DESC, r.reg_rate DESC) AS rn
+  FROM hours_lines h JOIN unit_rates r ON h.wid = r.wid AND r.calendar_day_start <= h.calendar_day)
+SELECT DISTINCT c.lem_id, c.sheet_description AS description, t.category, c.wid, t.title, u.name,
+       (CASE WHEN c.kind = 'labour' THEN c.reg_hrs ELSE c.hrs END)::DECIMAL(12,6) AS reg_hrs, c.rate AS reg_rate,
+       (CASE WHEN c.kind = 'labour' THEN c.ot_hrs END)::DECIMAL(12,6) AS ot_hrs, c.rate AS ot_rate,
+       (CASE WHEN c.kind = 'labour' THEN c.reg_hrs + c.ot_hrs ELSE c.hrs END)::DECIMAL(13,6) AS total_hrs,
+       (CASE WHEN c.kind = 'labour' THEN c.reg_hrs * c.rate + c.ot_hrs * c.rate ELSE c.hrs * c.rate END)::DECIMAL(38,10) AS total_pay
+FROM cand c JOIN titles t ON c.wid = t.wid JOIN units u ON c.wid = u.wid WHERE c.rn = 1
+""")
+OPEN_RATES = _over_sheets("""
+, req AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY wid, new_start ORDER BY requested_at, new_rate,
+                                                new_end NULLS FIRST) AS rn
+                 FROM rate_changes WHERE old_start IS NULL AND new_start IS NOT NULL AND new_rate IS NOT NULL)
+  WHERE rn = 1)
+SELECT * FROM history
+UNION ALL
+SELECT wid, new_start, NULL::DATE, new_rate FROM req r
+WHERE NOT EXISTS (SELECT 1 FROM history h WHERE h.wid = r.wid AND h.calendar_day_start = r.new_start)
+""")
+VERSION_RATES = _over_sheets("""
+, first_change AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY wid ORDER BY requested_at, new_start NULLS FIRST,
+                                                new_end NULLS FIRST, new_rate NULLS FIRST, old_start) AS rn
+                 FROM rate_changes WHERE old_start IS NOT NULL) WHERE rn = 1),
+accepted AS (
+  SELECT c.wid, coalesce(c.new_start, DATE '2026-07-01') AS s, c.new_end AS e, coalesce(c.new_rate, h.reg_rate) AS r
+  FROM first_change c JOIN history h ON h.wid = c.wid AND h.calendar_day_start = c.old_start
+  WHERE NOT (c.new_start IS NULL AND c.new_rate IS NULL)
+    AND NOT EXISTS (SELECT 1 FROM history x WHERE x.wid = c.wid
+                    AND x.calendar_day_start = coalesce(c.new_start, DATE '2026-07-01')))
+SELECT h.wid, h.calendar_day_start,
+       CASE WHEN h.calendar_day_end IS NULL AND h.wid IN (SELECT wid FROM accepted) THEN DATE '2026-07-01'
+            ELSE h.calendar_day_end END AS calendar_day_end, h.reg_rate
+FROM history h
+UNION ALL
+SELECT wid, s, e, r FROM accepted
+""")
+DELETE_IDLE_UNITS = _over_sheets("""
+SELECT u.wid, u.subtype, (SELECT count(*) FROM unit_rates r WHERE r.wid = u.wid) AS rate_rows_kept
+FROM units u WHERE NOT EXISTS (SELECT 1 FROM admitted a WHERE a.wid = u.wid)
+""")
+PURGE_SHEETS_BEFORE = _over_sheets("""
+SELECT s.proj_num, s.lem_number,
+       CASE WHEN EXISTS (SELECT 1 FROM admitted a WHERE a.kind = 'labour' AND a.proj_num = s.proj_num
+                         AND a.lem_number = s.lem_number) THEN 'refused' ELSE 'deleted' END AS outcome,
+       CASE WHEN EXISTS (SELECT 1 FROM admitted a WHERE a.kind = 'labour' AND a.proj_num = s.proj_num
+                         AND a.lem_number = s.lem_number) THEN 0
+            ELSE (SELECT count(*) FROM admitted a WHERE a.kind <> 'labour' AND a.proj_num = s.proj_num
+                  AND a.lem_number = s.lem_number) END AS lines_removed
+FROM sheets s WHERE s.calendar_day < DATE '2025-03-01'
+""")
+
+
 ORACLE_SQL = {
     "load_users_and_rates": LOAD_USERS_AND_RATES,
     "load_clients": LOAD_CLIENTS,
@@ -176,4 +373,27 @@ ORACLE_SQL = {
     "duplicate_open_rates": DUPLICATE_OPEN_RATES,
     "merged_rate_book": MERGED_RATE_BOOK,
     "unit_domain_violations": UNIT_DOMAIN_VIOLATIONS,
+    "register_units": REGISTER_UNITS,
+    "unit_titles": UNIT_TITLES,
+    "route_subtypes": ROUTE_SUBTYPES,
+    "append_sheet_lines": APPEND_SHEET_LINES,
+    "orphan_sheet_lines": ORPHAN_SHEET_LINES,
+    "subcontract_amounts": SUBCONTRACT_AMOUNTS,
+    "employee_rates": EMPLOYEE_RATES,
+    "current_employee_rates": CURRENT_EMPLOYEE_RATES,
+    "employee_roster": EMPLOYEE_ROSTER,
+    "equipment_roster": EQUIPMENT_ROSTER,
+    "third_party_roster": THIRD_PARTY_ROSTER,
+    "labour_sheet": LABOUR_SHEET,
+    "equipment_sheet": EQUIPMENT_SHEET,
+    "rate_as_of_day": RATE_AS_OF_DAY,
+    "daily_hours": DAILY_HOURS,
+    "lines_outside_rates": LINES_OUTSIDE_RATES,
+    "top_units_by_hours": TOP_UNITS_BY_HOURS,
+    "period_payout": PERIOD_PAYOUT,
+    "sheet_payout": SHEET_PAYOUT,
+    "open_rates": OPEN_RATES,
+    "version_rates": VERSION_RATES,
+    "delete_idle_units": DELETE_IDLE_UNITS,
+    "purge_sheets_before": PURGE_SHEETS_BEFORE,
 }
