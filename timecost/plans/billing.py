@@ -11,11 +11,11 @@ import os
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timecost.functions.text import csv_field, invoice_number, padded_number
-from timecost.operators.numbering import global_row_number
+from timecost.operators.numbering import global_row_number, rank_within
 from timecost.operators.sketches import approx_distinct_exact_small
 from timecost.plans.stores import TimeTracking
 from timecost.session import new_run_dir
@@ -58,10 +58,9 @@ def billable_lines(timesheets: DataFrame, users: DataFrame, entries: DataFrame,
     per code over all history, before any date filter.
     """
     hours = billed_hours(timesheets, users, entries, projects, clients)
-    by_code = Window.partitionBy("code").orderBy(
-        F.col("start_time").asc_nulls_first(), F.col("end_time").asc_nulls_first(),
-        F.col("emp_name").asc_nulls_first(), F.col("project_id").asc_nulls_first())
-    numbered = hours.withColumn("_row", F.row_number().over(by_code) - F.lit(1))
+    # Position within the code, spread over range partitions so a large code is not one task.
+    order = [F.col(c).asc_nulls_first() for c in ("start_time", "end_time", "emp_name", "project_id")]
+    numbered = rank_within(hours, ["code"], order, "_row").withColumn("_row", F.col("_row") - F.lit(1))
     amount = F.round(F.col("hours") * F.lit(rate), 2).cast(MONEY)
     null = F.lit(None).cast("string")
     detail = F.struct(
