@@ -14,6 +14,16 @@ CASES = {
     "load_timesheets": (sync.run_load_timesheets, ref.LOAD_TIMESHEETS),
     "load_entries": (sync.run_load_entries, ref.LOAD_ENTRIES),
     "billable_lines": (billing.run_billable_lines, ref.BILLABLE_LINES),
+    "invoice_lines": (billing.run_invoice_lines, ref.INVOICE_LINES),
+    "load_workspaces": (sync.run_load_workspaces, ref.LOAD_WORKSPACES),
+    "lookup_workspace": (sync.run_lookup_workspace, ref.LOOKUP_WORKSPACE),
+    "load_policies": (sync.run_load_policies, ref.LOAD_POLICIES),
+    "load_expenses": (sync.run_load_expenses, ref.LOAD_EXPENSES),
+    "load_time_off": (sync.run_load_time_off, ref.LOAD_TIME_OFF),
+    "time_off_balances": (sync.run_time_off_balances, ref.TIME_OFF_BALANCES),
+    "time_off_in_window": (checks.run_time_off_in_window, ref.TIME_OFF_IN_WINDOW),
+    "expense_total_check": (checks.run_expense_total_check, ref.EXPENSE_TOTAL_CHECK),
+    "late_approvals": (checks.run_late_approvals, ref.LATE_APPROVALS),
     "active_projects": (billing.run_active_projects, ref.ACTIVE_PROJECTS),
     "billing_by_client_month": (billing.run_billing_by_client_month, ref.BILLING_BY_CLIENT_MONTH),
     "timesheet_reconciliation": (checks.run_timesheet_reconciliation, ref.TIMESHEET_RECONCILIATION),

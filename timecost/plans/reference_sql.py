@@ -33,7 +33,7 @@ LOAD_PROJECTS = _over_loads("SELECT id, code, name, client_id FROM projects")
 LOAD_TIMESHEETS = _over_loads("SELECT * FROM timesheets")
 LOAD_ENTRIES = _over_loads("SELECT * FROM entries")
 
-BILLABLE_LINES = _over_loads("""
+_BILLABLE_CTES = """
 , j AS (
   SELECT t.start_time, t.end_time, u.name AS emp_name, e.duration, e.project_id, p.code, p.name AS project_name,
          c.name AS client_name
@@ -44,18 +44,68 @@ d AS (
   GROUP BY code, emp_name, start_time, end_time, project_id),
 h AS (
   SELECT code, project_name, emp_name, client_name, start_time, end_time, project_id, sum(duration * 10.10) AS amt
-  FROM j GROUP BY code, project_name, emp_name, client_name, start_time, end_time, project_id)
-SELECT NULL::VARCHAR AS number,
-       printf('%03d', row_number() OVER (PARTITION BY code ORDER BY start_time NULLS FIRST, end_time NULLS FIRST,
-                                          emp_name NULLS FIRST, project_id NULLS FIRST) - 1) AS "row",
-       emp_name AS name, NULL::VARCHAR AS supplier, round(hours, 2)::DECIMAL(10,2) AS qty, 'hr' AS unit,
-       10.10::DECIMAL(10,2) AS unit_cost, round(hours * 10.10, 2)::DECIMAL(10,2) AS amount,
-       start_time, end_time, project_id
-FROM d
-UNION ALL
-SELECT code, NULL, project_name, client_name, 1::DECIMAL(10,2), 'ls', round(amt, 2)::DECIMAL(10,2), NULL::DECIMAL(10,2),
-       start_time, end_time, project_id
-FROM h
+  FROM j GROUP BY code, project_name, emp_name, client_name, start_time, end_time, project_id),
+bl AS (
+  SELECT NULL::VARCHAR AS number,
+         printf('%03d', row_number() OVER (PARTITION BY code ORDER BY start_time NULLS FIRST, end_time NULLS FIRST,
+                                            emp_name NULLS FIRST, project_id NULLS FIRST) - 1) AS "row",
+         emp_name AS name, NULL::VARCHAR AS supplier, round(hours, 2)::DECIMAL(10,2) AS qty, 'hr' AS unit,
+         10.10::DECIMAL(10,2) AS unit_cost, round(hours * 10.10, 2)::DECIMAL(10,2) AS amount,
+         start_time, end_time, project_id
+  FROM d
+  UNION ALL
+  SELECT code, NULL, project_name, client_name, 1::DECIMAL(10,2), 'ls', round(amt, 2)::DECIMAL(10,2), NULL::DECIMAL(10,2),
+         start_time, end_time, project_id
+  FROM h)
+"""
+
+BILLABLE_LINES = _over_loads(_BILLABLE_CTES + "SELECT * FROM bl")
+
+INVOICE_LINES = _over_loads(_BILLABLE_CTES + """
+, act AS (
+  SELECT DISTINCT e.project_id FROM entries e JOIN timesheets t ON e.time_sheet_id = t.id
+  WHERE t.start_time BETWEEN TIMESTAMP '2026-07-01 00:00:00' - INTERVAL 10 DAY AND TIMESTAMP '2026-07-01 00:00:00'),
+chosen AS (
+  SELECT CASE WHEN number IS NOT NULL THEN 'INV-26-07-' || number END AS number, "row", name, supplier, qty, unit,
+         unit_cost, amount, project_id, start_time, end_time
+  FROM bl
+  WHERE start_time BETWEEN TIMESTAMP '2026-07-01 00:00:00' - INTERVAL 60 DAY AND TIMESTAMP '2026-07-01 00:00:00'
+    AND project_id IN (SELECT project_id FROM act WHERE project_id IS NOT NULL))
+SELECT number, "row", name, supplier, qty, unit, unit_cost, amount, project_id,
+       row_number() OVER (ORDER BY project_id NULLS FIRST, number DESC NULLS LAST, start_time NULLS FIRST,
+                          end_time NULLS FIRST, name NULLS FIRST, "row" NULLS FIRST, supplier NULLS FIRST,
+                          unit_cost NULLS FIRST, qty NULLS FIRST, amount NULLS FIRST) AS position
+FROM chosen
+""")
+
+LOAD_WORKSPACES = _over_loads("SELECT * FROM workspaces")
+LOOKUP_WORKSPACE = _over_loads("""
+SELECT min(id) AS id FROM workspaces WHERE name = 'Harrow Ridge Field Ops' HAVING min(id) IS NOT NULL
+""")
+LOAD_POLICIES = _over_loads("SELECT * FROM policies")
+LOAD_EXPENSES = _over_loads("SELECT * FROM expenses")
+LOAD_TIME_OFF = _over_loads("SELECT * FROM time_off")
+TIME_OFF_BALANCES = _over_loads("SELECT * FROM balances")
+TIME_OFF_IN_WINDOW = _over_loads("""
+SELECT id, e_id, p_id, start_date, end_date FROM time_off
+WHERE start_date <= TIMESTAMP '2026-07-01 00:00:00' AND end_date >= TIMESTAMP '2026-07-01 00:00:00' - INTERVAL 14 DAY
+""")
+EXPENSE_TOTAL_CHECK = _over_loads("""
+, s AS (SELECT timesheet_id AS id, sum(total) AS summed FROM expenses GROUP BY 1)
+SELECT t.id, t.expense_total AS reported, coalesce(s.summed, 0)::DECIMAL(20,2) AS summed,
+       (t.expense_total - coalesce(s.summed, 0))::DECIMAL(21,2) AS diff
+FROM timesheets t LEFT JOIN s ON t.id = s.id
+WHERE t.expense_total IS NULL OR t.expense_total - coalesce(s.summed, 0) <> 0
+""")
+LATE_APPROVALS = _over_loads("""
+, ap AS (
+  SELECT aid AS id, approval_request.creator.user_id AS emp_id, st AS start_time, fet AS first_fetched,
+         row_number() OVER (PARTITION BY aid ORDER BY fet, approval_request.creator.user_id NULLS FIRST, st NULLS FIRST) AS rn,
+         max(CASE WHEN st >= fet - INTERVAL 14 DAY THEN 1 ELSE 0 END) OVER (PARTITION BY aid) AS passes
+  FROM appr WHERE approval_request.status = 'APPROVED' AND aid IS NOT NULL)
+SELECT id, emp_id, start_time, first_fetched,
+       CAST(floor((epoch_us(first_fetched) - epoch_us(start_time)) / 86400000000.0) AS INTEGER) AS days_late
+FROM ap WHERE rn = 1 AND passes = 0
 """)
 
 ACTIVE_PROJECTS = _over_loads("""
@@ -358,6 +408,16 @@ ORACLE_SQL = {
     "load_timesheets": LOAD_TIMESHEETS,
     "load_entries": LOAD_ENTRIES,
     "billable_lines": BILLABLE_LINES,
+    "invoice_lines": INVOICE_LINES,
+    "load_workspaces": LOAD_WORKSPACES,
+    "lookup_workspace": LOOKUP_WORKSPACE,
+    "load_policies": LOAD_POLICIES,
+    "load_expenses": LOAD_EXPENSES,
+    "load_time_off": LOAD_TIME_OFF,
+    "time_off_balances": TIME_OFF_BALANCES,
+    "time_off_in_window": TIME_OFF_IN_WINDOW,
+    "expense_total_check": EXPENSE_TOTAL_CHECK,
+    "late_approvals": LATE_APPROVALS,
     "active_projects": ACTIVE_PROJECTS,
     "billing_by_client_month": BILLING_BY_CLIENT_MONTH,
     "timesheet_reconciliation": TIMESHEET_RECONCILIATION,

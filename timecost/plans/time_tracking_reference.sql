@@ -81,3 +81,54 @@ entries AS (
   WHERE rn = 1 AND id IS NOT NULL AND coalesce(length(type), 0) <= 20
     AND (time_sheet_id IS NULL OR time_sheet_id IN (SELECT id FROM timesheets))
     AND (project_id IS NULL OR project_id IN (SELECT id FROM projects)))
+,
+pol_first AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, name NULLS FIRST, workspace_id NULLS FIRST) AS rn
+    FROM policy_feed) WHERE rn = 1),
+policies AS (
+  SELECT id, name AS policy_name, TRY_CAST(trunc(automatic_accrual.amount) AS INTEGER) AS accrual_amount,
+         automatic_accrual.period AS accrual_period, automatic_accrual.time_unit AS time_unit, workspace_id AS w_id
+  FROM pol_first
+  WHERE coalesce(length(name), 0) <= 50 AND coalesce(length(automatic_accrual.period), 0) <= 15
+    AND coalesce(length(automatic_accrual.time_unit), 0) <= 14),
+x_raw AS (
+  SELECT fetched_at, aid, unnest(expenses) AS x, generate_subscripts(expenses, 1) AS pos FROM passing),
+x_first AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY x.id ORDER BY fetched_at, aid, pos) AS rn FROM x_raw)
+  WHERE rn = 1),
+expenses AS (
+  SELECT x.id AS id, x.billable AS billable, aid AS timesheet_id, x.category.id AS category_id,
+         CASE WHEN regexp_full_match(substr(x.date, 1, 10), '\d{4}-\d{2}-\d{2}') THEN TRY_CAST(substr(x.date, 1, 10) AS DATE) END AS date,
+         x.notes AS notes, x.project.id AS project_id, TRY_CAST(trunc(x.quantity) AS INTEGER) AS quantity, x.total AS total
+  FROM x_first
+  WHERE x.id IS NOT NULL AND aid IN (SELECT id FROM timesheets)
+    AND (x.project.id IS NULL OR x.project.id IN (SELECT id FROM projects))),
+r_raw AS (
+  SELECT fetched_at, workspace_id, unnest(requests) AS r, generate_subscripts(requests, 1) AS pos FROM time_off_feed),
+r_occ AS (
+  SELECT r.id AS id, r.user_id AS e_id, r.policy_id AS p_id, r.balance AS balance,
+    CASE WHEN regexp_full_match(r.time_off_period.period.start, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z')
+         THEN TRY_CAST(replace(replace(r.time_off_period.period.start, 'T', ' '), 'Z', '') AS TIMESTAMP) END AS start_date,
+    CASE WHEN regexp_full_match(r.time_off_period.period."end", '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z')
+         THEN TRY_CAST(replace(replace(r.time_off_period.period."end", 'T', ' '), 'Z', '') AS TIMESTAMP) END AS end_date,
+    fetched_at, pos, workspace_id
+  FROM r_raw WHERE r.status = 'APPROVED'),
+time_off AS (
+  SELECT id, e_id, p_id, start_date, end_date,
+         CAST(floor((epoch_us(end_date) - epoch_us(start_date)) / 86400000000.0) AS INTEGER) AS duration
+  FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, pos, workspace_id, e_id NULLS FIRST,
+                                      p_id NULLS FIRST, balance NULLS FIRST, start_date NULLS FIRST, end_date NULLS FIRST) AS rn
+        FROM r_occ) 
+  WHERE rn = 1 AND id IS NOT NULL AND e_id IN (SELECT id FROM users) AND p_id IN (SELECT id FROM policies)),
+balances AS (
+  SELECT e_id AS id, TRY_CAST(trunc(balance) AS INTEGER) AS balance
+  FROM (SELECT *, row_number() OVER (PARTITION BY e_id ORDER BY fetched_at, pos, workspace_id, id NULLS FIRST,
+                                      balance NULLS FIRST) AS rn
+        FROM r_occ WHERE e_id IN (SELECT id FROM users)) WHERE rn = 1),
+ws_resp AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fetched_at, name ORDER BY position DESC, id DESC) AS rn
+                 FROM workspace_feed) WHERE rn = 1),
+workspaces AS (
+  SELECT id, name FROM (SELECT id, name, row_number() OVER (PARTITION BY id ORDER BY fetched_at, position, name) AS rn
+                        FROM ws_resp) WHERE rn = 1 AND length(name) <= 50)
