@@ -73,3 +73,8 @@ def elapsed_days(start, end) -> Column:
     micros = F.timestamp_diff("MICROSECOND", _c(start), _c(end))
     day = F.lit(MICROS_PER_DAY)
     return ((micros - F.pmod(micros, day)) / day).cast("bigint").try_cast("int")
+
+
+def wall_clock_literal(value) -> Column:
+    """A ``datetime`` as a ``timestamp_ntz`` literal, independent of the session time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -39,7 +39,7 @@ def sheet_id(proj_num, lem_number) -> Column:
 def invoice_number(prefix: str, as_of, code) -> Column:
     """``prefix-YY-MM-code`` dated by the run (``as_of``), NULL when code is NULL."""
     c = _c(code)
-    stamp = F.date_format(F.lit(as_of).cast("timestamp_ntz"), "yy-MM")
+    stamp = F.lit(as_of.strftime("%y-%m"))
     return F.when(c.isNotNull(), F.concat(F.lit(prefix + "-"), stamp, F.lit("-"), c))
 
 

@@ -24,12 +24,6 @@ def _cols(items) -> list[Column]:
     return [F.col(i) if isinstance(i, str) else i for i in items]
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def global_row_number(df: DataFrame, order: Sequence, name: str = "n",
                       num_partitions: int | None = None) -> DataFrame:
     """Add ``name`` = position of each row in ``order`` (1-based, no gaps).
@@ -37,8 +31,9 @@ def global_row_number(df: DataFrame, order: Sequence, name: str = "n",
     Ties are numbered in arbitrary order; pass a total order for stable output.
     """
     order = _cols(order)
-    n = _partitions(df, num_partitions)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count, adaptive execution may merge adjacent ranges of a small input.
+    ranged = (df.repartitionByRange(num_partitions, *order) if num_partitions
+              else df.repartitionByRange(*order)).sortWithinPartitions(*order)
     tagged = stage(ranged.withColumn("_mid", F.monotonically_increasing_id())
                    .withColumn("_part", F.shiftright("_mid", _LOW_BITS))
                    .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))))

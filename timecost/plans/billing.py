@@ -14,6 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timecost.functions.parsing import wall_clock_literal
 from timecost.functions.text import csv_field, invoice_number, padded_number
 from timecost.operators.numbering import global_row_number, rank_within
 from timecost.operators.sketches import approx_distinct_exact_small
@@ -31,7 +32,7 @@ MONEY = "decimal(10,2)"
 
 
 def _window_start(as_of: datetime, days: int):
-    return F.lit(as_of - timedelta(days=days)).cast("timestamp_ntz"), F.lit(as_of).cast("timestamp_ntz")
+    return wall_clock_literal(as_of - timedelta(days=days)), wall_clock_literal(as_of)
 
 
 def billed_hours(timesheets: DataFrame, users: DataFrame, entries: DataFrame,
@@ -115,8 +116,7 @@ def invoice_csv_lines(invoice: DataFrame) -> DataFrame:
 
 def write_invoice_csv(lines: DataFrame, path: str) -> None:
     """Write the numbered lines as text part files whose name order is line order."""
-    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    (lines.repartitionByRange(n, "line_no").sortWithinPartitions("line_no")
+    (lines.repartitionByRange("line_no").sortWithinPartitions("line_no")
      .select("text").write.text(path))
 
 

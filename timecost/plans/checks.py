@@ -7,7 +7,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timecost.functions.parsing import elapsed_days, iso_duration_hours, service_time, utc_wall_clock
+from timecost.functions.parsing import (
+    elapsed_days, iso_duration_hours, service_time, utc_wall_clock, wall_clock_literal,
+)
 from timecost.functions.text import split_title_code, split_title_name
 from timecost.plans import timetracking as tt
 from timecost.plans.stores import TimeTracking
@@ -81,8 +83,8 @@ def late_approvals(approval_feed: DataFrame) -> DataFrame:
 
 def time_off_in_window(requests: DataFrame, as_of: datetime = RUN_AS_OF,
                        days: int = TIME_OFF_WINDOW_DAYS) -> DataFrame:
-    lo = F.lit(as_of - timedelta(days=days)).cast("timestamp_ntz")
-    hi = F.lit(as_of).cast("timestamp_ntz")
+    lo = wall_clock_literal(as_of - timedelta(days=days))
+    hi = wall_clock_literal(as_of)
     hit = (F.col("start_date") <= hi) & (F.col("end_date") >= lo)
     return requests.filter(hit).select("id", "e_id", "p_id", "start_date", "end_date")
 
