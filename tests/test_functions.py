@@ -69,3 +69,11 @@ def test_csv_fields(spark):
     df = spark.createDataFrame([("plain",), ("a,b",), ('say "hi"',), ("two\nlines",), (None,)], "t string")
     got = [r.f for r in df.select(csv_field(F.col("t")).alias("f")).collect()]
     assert got == ["plain", '"a,b"', '"say ""hi"""', '"two\nlines"', ""]
+
+
+def test_local_window_bounds(spark):
+    from timecost.functions.parsing import local_window_bounds
+
+    lo, hi = local_window_bounds(datetime(2024, 2, 15, 7, 0), "America/Denver", 14)
+    row = spark.range(1).select(lo.alias("lo"), hi.alias("hi")).first()
+    assert (row.lo, row.hi) == ("2024-02-01T00:00:00.000000", "2024-02-15T00:00:00.000000")

@@ -191,3 +191,17 @@ def test_merged_rate_book_pairs_every_row(spark):
     rows += [("U", date(2024, 1, d), None, D(20 + d), None, D(5), D(2), D(8), "equipment", ts(1)) for d in (3, 4, 5)]
     out = rates.merged_rate_book(spark.createDataFrame(rows, UNIT_RATES)).collect()
     assert len(out) == 6 and all(r.fuel_burn == D(2) for r in out)
+
+
+def test_upsert_sheets_overwrites_with_null(spark):
+    stored = sheets.current_sheets(sheet_rows(spark))
+    batch = stored.filter("proj_num = 'A24' and lem_number = 0").selectExpr(
+        "proj_num", "lem_number", "lid", "lem_id", "cast(null as string) as description", "calendar_day")
+    out = {(r.proj_num, r.lem_number): r.description for r in sheets.upsert_sheets(stored, batch).collect()}
+    assert out[("A24", 0)] is None and len(out) == 4
+
+
+def test_delete_rates_removes_whole_history(spark):
+    history = rates.rate_history(rate_rows(spark))
+    left = rates.delete_rates(history, spark.createDataFrame([("WID_E001",)], "wid string"))
+    assert [r.wid for r in left.collect()] == ["WID_EMP001"]

@@ -78,3 +78,15 @@ def elapsed_days(start, end) -> Column:
 def wall_clock_literal(value) -> Column:
     """A ``datetime`` as a ``timestamp_ntz`` literal, independent of the session time zone."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def local_window_bounds(as_of, zone: str, days: int) -> tuple[Column, Column]:
+    """``(start, end)`` of a trailing window as local wall-clock text with microseconds.
+
+    ``as_of`` is a UTC ``datetime``; the end is its wall time in ``zone`` and
+    the start is that time minus ``days`` days.  No zone designator is added,
+    since the text is local time.
+    """
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), wall_clock_literal(as_of))
+    fmt = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    return (F.date_format(F.timestamp_add("DAY", F.lit(-days), local), fmt), F.date_format(local, fmt))

@@ -261,6 +261,11 @@ def update_current_rates(history: DataFrame, changes: DataFrame) -> DataFrame:
                       .otherwise(F.col("reg_rate")).alias("reg_rate"))
 
 
+def delete_rates(history: DataFrame, wids: DataFrame) -> DataFrame:
+    """The history without the whole rate history of the given units."""
+    return history.join(wids.select("wid").distinct(), "wid", "left_anti")
+
+
 def delete_orphan_rates(history: DataFrame, units: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(removed, remaining)``: per unregistered wid its removed row count, and the kept history."""
     orphans = history.join(units.select("wid"), "wid", "left_anti")

@@ -53,6 +53,11 @@ def current_sheets(day_sheets: DataFrame) -> DataFrame:
                          "description", "calendar_day")
 
 
+def upsert_sheets(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """Insert new sheets and overwrite stored ones by key (a NULL description overwrites too)."""
+    return target.join(batch.select(*SHEET_KEY), SHEET_KEY, "left_anti").unionByName(batch.select(*target.columns))
+
+
 def duplicate_sheet_keys(day_sheets: DataFrame) -> DataFrame:
     numbered = day_sheets.filter(F.col("lem_number").isNotNull())
     version = F.struct("lid", "description", "calendar_day")

@@ -24,3 +24,9 @@ def materialize(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
 
 def table_path(run_dir: str, name: str) -> str:
     return os.path.join(run_dir, name)
+
+
+def read_table(spark, path: str, schema=None):
+    """Scan a managed table, with its declared schema when given."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
