@@ -91,3 +91,16 @@ def test_export_csv_is_written_in_line_order(spark, scratch):
                 text.extend(fh.read().splitlines())
     assert text == [t for _, t in numbered]
     assert numbered[-1][1] == ""
+
+
+def test_sheet_costing_rerun_writes_the_same_tables(spark, scratch):
+    from timecost.plans.sheet_jobs import run_sheet_costing_run
+
+    folder = data_dir("odd")
+    first = run_sheet_costing_run(spark, folder, os.path.join(scratch, "one")).collect()
+    second = run_sheet_costing_run(spark, folder, os.path.join(scratch, "two")).collect()
+    assert_same_rows(second, first)
+    for table in ["sheets", "units", "rates", "admitted_lines", "quarantine_lines", "quarantine_changes"]:
+        a = spark.read.parquet(os.path.join(scratch, "one", table)).collect()
+        b = spark.read.parquet(os.path.join(scratch, "two", table)).collect()
+        assert_same_rows(b, a)
