@@ -6,6 +6,9 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck
 from timecost.plans import billing, checks, reference_sql as ref, sheet_jobs, sync
+from timecost.streaming import approvals as stream_approvals
+from timecost.streaming import sheet_lines as stream_lines
+from timecost.streaming import time_off as stream_time_off
 
 CASES = {
     "load_users_and_rates": (sync.run_load_users_and_rates, ref.LOAD_USERS_AND_RATES),
@@ -62,6 +65,20 @@ CASES = {
     "version_rates": (sheet_jobs.run_version_rates, ref.VERSION_RATES),
     "delete_idle_units": (sheet_jobs.run_delete_idle_units, ref.DELETE_IDLE_UNITS),
     "purge_sheets_before": (sheet_jobs.run_purge_sheets_before, ref.PURGE_SHEETS_BEFORE),
+    "number_sheets": (sheet_jobs.run_number_sheets, ref.NUMBER_SHEETS),
+    "overlapping_rate_periods": (sheet_jobs.run_overlapping_rate_periods, ref.OVERLAPPING_RATE_PERIODS),
+    "update_current_rates": (sheet_jobs.run_update_current_rates, ref.UPDATE_CURRENT_RATES),
+    "delete_orphan_rates": (sheet_jobs.run_delete_orphan_rates, ref.DELETE_ORPHAN_RATES),
+    "role_rates": (sheet_jobs.run_role_rates, ref.ROLE_RATES),
+    "days_with_sheets": (sheet_jobs.run_days_with_sheets, ref.DAYS_WITH_SHEETS),
+    "project_sheet_dates": (sheet_jobs.run_project_sheet_dates, ref.PROJECT_SHEET_DATES),
+    "sheets_for_day": (sheet_jobs.run_sheets_for_day, ref.SHEETS_FOR_DAY),
+    "stream_approval_ingest": (stream_approvals.run_stream_approval_ingest, ref.STREAM_APPROVAL_INGEST),
+    "stream_time_off_ingest": (stream_time_off.run_stream_time_off_ingest, ref.STREAM_TIME_OFF_INGEST),
+    "stream_sheet_lines_costing": (stream_lines.run_stream_sheet_lines_costing, ref.STREAM_SHEET_LINES_COSTING),
+    "resync_after_stop": (sync.run_resync_after_stop, ref.RESYNC_AFTER_STOP),
+    "extract_pay_fields": (checks.run_extract_pay_fields, ref.EXTRACT_PAY_FIELDS),
+    "normalize_timestamps": (checks.run_normalize_timestamps, ref.NORMALIZE_TIMESTAMPS),
 }
 
 

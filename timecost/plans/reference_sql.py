@@ -401,6 +401,118 @@ FROM sheets s WHERE s.calendar_day < DATE '2025-03-01'
 """)
 
 
+NUMBER_SHEETS = """
+WITH base AS (SELECT proj_num, coalesce(max(lem_number) + 1, 0) AS b FROM day_sheets GROUP BY proj_num),
+top AS (SELECT coalesce(max(lid), 0) AS m FROM day_sheets),
+new AS (SELECT *, row_number() OVER () AS rid FROM day_sheets WHERE lem_number IS NULL),
+ranked AS (
+  SELECT n.*, row_number() OVER (PARTITION BY n.proj_num ORDER BY n.entered_at, n.calendar_day,
+                                   n.description NULLS FIRST, n.rid) AS k,
+         row_number() OVER (ORDER BY n.entered_at, n.proj_num, n.calendar_day, n.description NULLS FIRST, n.rid) AS g
+  FROM new n)
+SELECT (top.m + g)::BIGINT AS lid, r.proj_num, (base.b + k - 1)::INTEGER AS lem_number,
+       r.proj_num || '-' || printf('%03d', base.b + k - 1) AS lem_id, r.calendar_day, r.description, r.entered_at
+FROM ranked r JOIN base ON r.proj_num = base.proj_num, top
+"""
+
+OVERLAPPING_RATE_PERIODS = f"""
+WITH h AS (SELECT wid, calendar_day_start AS s, coalesce(calendar_day_end, DATE '2026-07-01') AS e FROM ({RATE_HISTORY}))
+SELECT a.wid, a.s AS start_a, b.s AS start_b,
+       (datediff('day', greatest(a.s, b.s), least(a.e, b.e)) + 1)::INTEGER AS shared_days
+FROM h a JOIN h b ON a.wid = b.wid AND a.s < b.s
+WHERE a.e >= a.s AND b.e >= b.s AND least(a.e, b.e) >= greatest(a.s, b.s)
+"""
+
+UPDATE_CURRENT_RATES = f"""
+WITH c AS (SELECT wid, new_rate FROM (SELECT *, row_number() OVER (PARTITION BY wid ORDER BY requested_at DESC,
+             new_rate DESC) AS rn FROM rate_changes WHERE new_rate IS NOT NULL) WHERE rn = 1)
+SELECT h.wid, h.calendar_day_start, h.calendar_day_end,
+       CASE WHEN h.calendar_day_end IS NULL AND c.new_rate IS NOT NULL THEN c.new_rate ELSE h.reg_rate END AS reg_rate
+FROM ({RATE_HISTORY}) h LEFT JOIN c ON h.wid = c.wid
+"""
+
+DELETE_ORPHAN_RATES = _over_sheets("""
+SELECT wid, count(*) AS rows_removed FROM history WHERE wid NOT IN (SELECT wid FROM units) GROUP BY wid
+""")
+
+ROLE_RATES = _over_sheets("""
+, d AS (SELECT max(calendar_day_start) AS d FROM history WHERE calendar_day_start <= DATE '2026-07-01'),
+shift AS (SELECT wid, shift, hourly FROM (SELECT *, row_number() OVER (PARTITION BY wid ORDER BY registered_at DESC,
+            shift DESC NULLS LAST, hourly DESC NULLS LAST) AS rn FROM work_units) WHERE rn = 1)
+SELECT e.wid, u.role, e.reg_rate, e.ot_rate, s.shift, s.hourly
+FROM emp_rates e JOIN d ON e.calendar_day_start = d.d JOIN units u ON e.wid = u.wid LEFT JOIN shift s ON e.wid = s.wid
+""")
+
+DAYS_WITH_SHEETS = _over_sheets("""
+SELECT CAST(g.d AS DATE) AS calendar_day
+FROM (SELECT min(calendar_day) AS lo, max(calendar_day) AS hi FROM day_sheets) s,
+     generate_series(s.lo, s.hi, INTERVAL 1 DAY) g(d)
+WHERE CAST(g.d AS DATE) IN (SELECT calendar_day FROM sheets)
+""")
+
+PROJECT_SHEET_DATES = _over_sheets("SELECT DISTINCT proj_num, strftime(calendar_day, '%m-%d-%y') AS date_label FROM sheets")
+
+SHEETS_FOR_DAY = _over_sheets("SELECT proj_num, calendar_day, lem_id FROM sheets")
+
+STREAM_APPROVAL_INGEST = _over_loads("""
+, n AS (SELECT time_sheet_id AS id, count(*) AS c FROM entries GROUP BY 1)
+SELECT t.id, t.emp_id, t.start_time, coalesce(n.c, 0) AS entry_count FROM timesheets t LEFT JOIN n ON t.id = n.id
+""")
+
+STREAM_TIME_OFF_INGEST = _over_loads("SELECT * FROM time_off")
+
+STREAM_SHEET_LINES_COSTING = _over_sheets("""
+, lab AS (
+  SELECT h.lem_id, (h.reg_hrs + h.ot_hrs) AS total_hrs, (h.reg_hrs * r.reg_rate + h.ot_hrs * r.ot_rate) AS total_pay
+  FROM hours_lines h JOIN units u ON h.wid = u.wid AND u.subtype = 'Employee'
+  JOIN (SELECT * FROM emp_rates WHERE calendar_day_end IS NULL) r ON h.wid = r.wid WHERE h.kind = 'labour'),
+eq AS (
+  SELECT h.lem_id, h.hrs AS total_hrs, h.hrs * r.reg_rate AS total_pay
+  FROM hours_lines h JOIN units u ON h.wid = u.wid AND u.subtype = 'Equipment'
+  JOIN (SELECT * FROM history WHERE calendar_day_end IS NULL) r ON h.wid = r.wid WHERE h.kind = 'equipment')
+SELECT 'labour' AS kind, lem_id, sum(total_hrs)::DECIMAL(23,6) AS total_hrs, sum(total_pay)::DECIMAL(38,11) AS total_pay
+FROM lab GROUP BY lem_id
+UNION ALL
+SELECT 'equipment', lem_id, sum(total_hrs)::DECIMAL(23,6), sum(total_pay)::DECIMAL(38,11) FROM eq GROUP BY lem_id
+""")
+
+RESYNC_AFTER_STOP = _over_loads("""
+, cats AS (SELECT DISTINCT x.category.id AS id FROM x_first WHERE x.category.id IS NOT NULL)
+SELECT table_name, 0::BIGINT AS inserted, n::BIGINT AS rows FROM (
+  SELECT 'workspace' AS table_name, count(*) AS n FROM workspaces
+  UNION ALL SELECT 'employee_user', count(*) FROM users
+  UNION ALL SELECT 'payroll_rates', count(*) FROM users
+  UNION ALL SELECT 'client', count(*) FROM clients
+  UNION ALL SELECT 'project', count(*) FROM projects
+  UNION ALL SELECT 'time_off_policies', count(*) FROM policies
+  UNION ALL SELECT 'timesheet', count(*) FROM timesheets
+  UNION ALL SELECT 'entry', count(*) FROM entries
+  UNION ALL SELECT 'expense', count(*) FROM expenses
+  UNION ALL SELECT 'expense_category', count(*) FROM cats
+  UNION ALL SELECT 'time_off_requests', count(*) FROM time_off
+  UNION ALL SELECT 'time_off_accrual', count(*) FROM balances)
+""")
+
+EXTRACT_PAY_FIELDS = """
+SELECT id, fetched_at,
+  coalesce(list_filter(custom_fields, lambda f: f.custom_field_name = 'Unit Type')[-1].value = 'HOURLY', false) AS hourly,
+  CASE WHEN regexp_full_match(list_filter(custom_fields, lambda f: f.custom_field_name = 'Unit Cost')[-1].value,
+                              '-?[0-9]+(\\.[0-9]+)?')
+       THEN round(CAST(list_filter(custom_fields, lambda f: f.custom_field_name = 'Unit Cost')[-1].value
+                       AS DECIMAL(38,12)), 2)::DECIMAL(10,2) END AS rate_cost
+FROM user_feed
+"""
+
+NORMALIZE_TIMESTAMPS = """
+SELECT e.id AS entry_id, e.time_interval.start AS start_text, e.time_interval."end" AS end_text,
+  CASE WHEN regexp_full_match(e.time_interval.start, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?Z')
+       THEN TRY_CAST(replace(replace(e.time_interval.start, 'T', ' '), 'Z', '') AS TIMESTAMP) END AS start_time,
+  CASE WHEN regexp_full_match(e.time_interval."end", '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?Z')
+       THEN TRY_CAST(replace(replace(e.time_interval."end", 'T', ' '), 'Z', '') AS TIMESTAMP) END AS end_time
+FROM (SELECT unnest(entries) AS e FROM approval_feed)
+"""
+
+
 ORACLE_SQL = {
     "load_users_and_rates": LOAD_USERS_AND_RATES,
     "load_clients": LOAD_CLIENTS,
@@ -456,4 +568,18 @@ ORACLE_SQL = {
     "version_rates": VERSION_RATES,
     "delete_idle_units": DELETE_IDLE_UNITS,
     "purge_sheets_before": PURGE_SHEETS_BEFORE,
+    "number_sheets": NUMBER_SHEETS,
+    "overlapping_rate_periods": OVERLAPPING_RATE_PERIODS,
+    "update_current_rates": UPDATE_CURRENT_RATES,
+    "delete_orphan_rates": DELETE_ORPHAN_RATES,
+    "role_rates": ROLE_RATES,
+    "days_with_sheets": DAYS_WITH_SHEETS,
+    "project_sheet_dates": PROJECT_SHEET_DATES,
+    "sheets_for_day": SHEETS_FOR_DAY,
+    "stream_approval_ingest": STREAM_APPROVAL_INGEST,
+    "stream_time_off_ingest": STREAM_TIME_OFF_INGEST,
+    "stream_sheet_lines_costing": STREAM_SHEET_LINES_COSTING,
+    "resync_after_stop": RESYNC_AFTER_STOP,
+    "extract_pay_fields": EXTRACT_PAY_FIELDS,
+    "normalize_timestamps": NORMALIZE_TIMESTAMPS,
 }
