@@ -79,6 +79,7 @@ CASES = {
     "resync_after_stop": (sync.run_resync_after_stop, ref.RESYNC_AFTER_STOP),
     "extract_pay_fields": (checks.run_extract_pay_fields, ref.EXTRACT_PAY_FIELDS),
     "normalize_timestamps": (checks.run_normalize_timestamps, ref.NORMALIZE_TIMESTAMPS),
+    "sheet_costing_run": (sheet_jobs.run_sheet_costing_run, ref.SHEET_COSTING_RUN),
 }
 
 

@@ -513,6 +513,41 @@ FROM (SELECT unnest(entries) AS e FROM approval_feed)
 """
 
 
+SHEET_COSTING_RUN = _over_sheets("""
+, first_change AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY wid ORDER BY requested_at, new_start NULLS FIRST,
+                                                new_end NULLS FIRST, new_rate NULLS FIRST, old_start) AS rn
+                 FROM rate_changes WHERE old_start IS NOT NULL) WHERE rn = 1),
+accepted AS (
+  SELECT c.wid, coalesce(c.new_start, DATE '2026-07-01') AS s, c.new_end AS e, coalesce(c.new_rate, h.reg_rate) AS r
+  FROM first_change c JOIN history h ON h.wid = c.wid AND h.calendar_day_start = c.old_start
+  WHERE NOT (c.new_start IS NULL AND c.new_rate IS NULL)
+    AND NOT EXISTS (SELECT 1 FROM history x WHERE x.wid = c.wid
+                    AND x.calendar_day_start = coalesce(c.new_start, DATE '2026-07-01'))),
+versioned AS (
+  SELECT h.wid, h.calendar_day_start,
+         CASE WHEN h.calendar_day_end IS NULL AND h.wid IN (SELECT wid FROM accepted) THEN DATE '2026-07-01'
+              ELSE h.calendar_day_end END AS calendar_day_end, h.reg_rate
+  FROM history h
+  UNION ALL SELECT wid, s, e, r FROM accepted),
+open_emp AS (
+  SELECT v.wid, v.reg_rate, v.reg_rate * 1.5 AS ot_rate FROM versioned v JOIN units u ON v.wid = u.wid
+  WHERE u.subtype = 'Employee' AND v.calendar_day_end IS NULL),
+lab AS (
+  SELECT h.lem_id, h.wid, u.name, (h.reg_hrs + h.ot_hrs) AS hours, (h.reg_hrs * r.reg_rate + h.ot_hrs * r.ot_rate) AS pay
+  FROM hours_lines h JOIN units u ON h.wid = u.wid AND u.subtype = 'Employee' JOIN open_emp r ON h.wid = r.wid
+  WHERE h.kind = 'labour'),
+eq AS (
+  SELECT h.lem_id, h.wid, u.name, h.hrs AS hours, h.hrs * r.reg_rate AS pay
+  FROM hours_lines h JOIN units u ON h.wid = u.wid AND u.subtype = 'Equipment'
+  JOIN (SELECT * FROM versioned WHERE calendar_day_end IS NULL) r ON h.wid = r.wid WHERE h.kind = 'equipment')
+SELECT 'labour' AS kind, lem_id, wid, name, hours::DECIMAL(23,6) AS hours, pay::DECIMAL(38,11) AS total_pay FROM lab
+UNION ALL SELECT 'labour', lem_id, '----', '----', sum(hours)::DECIMAL(23,6), sum(pay)::DECIMAL(38,11) FROM lab GROUP BY lem_id
+UNION ALL SELECT 'equipment', lem_id, wid, name, hours::DECIMAL(23,6), pay::DECIMAL(38,11) FROM eq
+UNION ALL SELECT 'equipment', lem_id, '----', '----', sum(hours)::DECIMAL(23,6), sum(pay)::DECIMAL(38,11) FROM eq GROUP BY lem_id
+""")
+
+
 ORACLE_SQL = {
     "load_users_and_rates": LOAD_USERS_AND_RATES,
     "load_clients": LOAD_CLIENTS,
@@ -582,4 +617,5 @@ ORACLE_SQL = {
     "resync_after_stop": RESYNC_AFTER_STOP,
     "extract_pay_fields": EXTRACT_PAY_FIELDS,
     "normalize_timestamps": NORMALIZE_TIMESTAMPS,
+    "sheet_costing_run": SHEET_COSTING_RUN,
 }

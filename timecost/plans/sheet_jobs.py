@@ -291,24 +291,28 @@ def run_delete_idle_units(spark, tables_dir, out_dir=None):
 def run_sheet_costing_run(spark, tables_dir, out_dir=None):
     """Number sheets, register units, version rates, admit lines, then price labour and equipment.
 
-    Every table the run maintains is written; the costing reads the written
-    tables, so pricing starts from stored state rather than the raw logs.
+    The sheet table written holds the current sheets plus the newly numbered
+    ones; lines are admitted against the current sheets, and the costing uses
+    the rate history after versioning.  Every table is written and the
+    costing reads the written tables.  The run is deterministic in its
+    inputs, so a rerun writes the same tables.
     """
     s = SheetStore(spark, tables_dir)
     numbered = sheets.number_sheets(s.feeds.day_sheets)
     register = s.sheets.unionByName(numbered.select(*s.sheets.columns))
     versioned = rates.version_rates(s.history, s.feeds.rate_changes)
-    lines = sheets.append_sheet_lines(s.feeds.sheet_lines, register, s.units)
     tables = {"sheets": register, "units": s.units, "quarantine_units": s.unit_load.rejects,
               "rates": versioned.rows, "quarantine_changes": versioned.rejects,
-              "admitted_lines": lines.rows, "quarantine_lines": lines.rejects}
+              "admitted_lines": s.admitted, "quarantine_lines": s.line_load.rejects}
     tables.update({f"subtype_{k.lower()}": v for k, v in sheets.subtype_tables(s.units).items()})
+    tables.update(sheets.line_tables(s.admitted))
     w = _write(spark, "sheet_costing_run", out_dir, tables)
-    history, units, admitted, register = w["rates"], w["units"], w["admitted_lines"], w["sheets"]
+    history, units, admitted = w["rates"], w["units"], w["admitted_lines"]
+    current = s.sheets
     cur_emp = rates.current_employee_rates(rates.employee_rates(history, units))
-    labour = costing.labour_sheet(admitted, register, units, cur_emp).select(
+    labour = costing.labour_sheet(admitted, current, units, cur_emp).select(
         F.lit("labour").alias("kind"), "lem_id", "wid", "name", F.col("total_hrs").alias("hours"), "total_pay")
-    equip = costing.equipment_sheet(admitted, register, units, rates.current_rates(history)).select(
+    equip = costing.equipment_sheet(admitted, current, units, rates.current_rates(history)).select(
         F.lit("equipment").alias("kind"), "lem_id", F.col("unit_no").alias("wid"), "name",
         F.col("hrs").cast("decimal(23,6)").alias("hours"), F.col("total_pay").cast("decimal(38,11)").alias("total_pay"))
     return labour.unionByName(equip)
