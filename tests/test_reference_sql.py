@@ -80,6 +80,7 @@ CASES = {
     "extract_pay_fields": (checks.run_extract_pay_fields, ref.EXTRACT_PAY_FIELDS),
     "normalize_timestamps": (checks.run_normalize_timestamps, ref.NORMALIZE_TIMESTAMPS),
     "sheet_costing_run": (sheet_jobs.run_sheet_costing_run, ref.SHEET_COSTING_RUN),
+    "sync_all_workspaces": (sync.run_sync_all_workspaces, ref.SYNC_ALL_WORKSPACES),
 }
 
 

@@ -548,6 +548,31 @@ UNION ALL SELECT 'equipment', lem_id, '----', '----', sum(hours)::DECIMAL(23,6),
 """)
 
 
+SYNC_ALL_WORKSPACES = _over_loads("""
+, cats AS (SELECT DISTINCT x.category.id AS id FROM x_first WHERE x.category.id IS NOT NULL),
+counts AS (
+  SELECT 'workspace' AS table_name, (SELECT count(*) FROM workspaces) AS inserted,
+         (SELECT count(*) FROM ws_first WHERE length(name) > 50) AS rejected
+  UNION ALL SELECT 'employee_user', (SELECT count(*) FROM users),
+         (SELECT count(*) FROM u_first WHERE length(email) > 255)
+  UNION ALL SELECT 'payroll_rates', (SELECT count(*) FROM users),
+         (SELECT count(*) FROM u_first WHERE length(email) > 255)
+  UNION ALL SELECT 'client', (SELECT count(*) FROM clients), (SELECT count(*) FROM c_first) - (SELECT count(*) FROM clients)
+  UNION ALL SELECT 'project', (SELECT count(*) FROM projects), (SELECT count(*) FROM p_split) - (SELECT count(*) FROM projects)
+  UNION ALL SELECT 'time_off_policies', (SELECT count(*) FROM policies),
+         (SELECT count(*) FROM pol_first) - (SELECT count(*) FROM policies)
+  UNION ALL SELECT 'timesheet', (SELECT count(*) FROM timesheets),
+         (SELECT count(*) FROM ts_first) - (SELECT count(*) FROM timesheets)
+  UNION ALL SELECT 'entry', (SELECT count(*) FROM entries), (SELECT count(*) FROM en_first) - (SELECT count(*) FROM entries)
+  UNION ALL SELECT 'expense', (SELECT count(*) FROM expenses), (SELECT count(*) FROM x_first) - (SELECT count(*) FROM expenses)
+  UNION ALL SELECT 'expense_category', (SELECT count(*) FROM cats), 0
+  UNION ALL SELECT 'time_off_requests', (SELECT count(*) FROM time_off),
+         (SELECT count(*) FROM r_first) - (SELECT count(*) FROM time_off)
+  UNION ALL SELECT 'time_off_accrual', (SELECT count(*) FROM balances), 0)
+SELECT table_name, inserted::BIGINT AS inserted, rejected::BIGINT AS rejected FROM counts
+""")
+
+
 ORACLE_SQL = {
     "load_users_and_rates": LOAD_USERS_AND_RATES,
     "load_clients": LOAD_CLIENTS,
@@ -618,4 +643,5 @@ ORACLE_SQL = {
     "extract_pay_fields": EXTRACT_PAY_FIELDS,
     "normalize_timestamps": NORMALIZE_TIMESTAMPS,
     "sheet_costing_run": SHEET_COSTING_RUN,
+    "sync_all_workspaces": SYNC_ALL_WORKSPACES,
 }

@@ -54,12 +54,14 @@ ts_occ AS (
           + coalesce(TRY_CAST(nullif(regexp_extract(billable_time, '(\d+)M', 1), '') AS DECIMAL(20,0)), 0) / 60, 6)::DECIMAL(12,6) END AS billable_time,
     billable_amount, cost_amount, expense_total, NULL::VARCHAR AS workspace_id, fetched_at
   FROM passing),
-timesheets AS (
+ts_first AS (
   SELECT * EXCLUDE (rn, fetched_at) FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, emp_id NULLS FIRST, start_time NULLS FIRST,
       end_time NULLS FIRST, approved_time NULLS FIRST, billable_time NULLS FIRST, billable_amount NULLS FIRST,
       cost_amount NULLS FIRST, expense_total NULLS FIRST) AS rn FROM ts_occ)
-  WHERE rn = 1 AND id IS NOT NULL AND (emp_id IS NULL OR emp_id IN (SELECT id FROM users))),
+  WHERE rn = 1),
+timesheets AS (
+  SELECT * FROM ts_first WHERE id IS NOT NULL AND (emp_id IS NULL OR emp_id IN (SELECT id FROM users))),
 en_raw AS (
   SELECT fetched_at, aid, unnest(entries) AS e, generate_subscripts(entries, 1) AS pos FROM passing),
 en_occ AS (
@@ -75,13 +77,15 @@ en_occ AS (
          THEN TRY_CAST(replace(replace(e.time_interval."end", 'T', ' '), 'Z', '') AS TIMESTAMP) END AS end_time,
     fetched_at, aid, pos
   FROM en_raw),
-entries AS (
+en_first AS (
   SELECT * EXCLUDE (rn, fetched_at, aid, pos) FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, aid, pos) AS rn FROM en_occ)
-  WHERE rn = 1 AND id IS NOT NULL AND coalesce(length(type), 0) <= 20
+  WHERE rn = 1),
+entries AS (
+  SELECT * FROM en_first
+  WHERE id IS NOT NULL AND coalesce(length(type), 0) <= 20
     AND (time_sheet_id IS NULL OR time_sheet_id IN (SELECT id FROM timesheets))
-    AND (project_id IS NULL OR project_id IN (SELECT id FROM projects)))
-,
+    AND (project_id IS NULL OR project_id IN (SELECT id FROM projects))),
 pol_first AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, name NULLS FIRST, workspace_id NULLS FIRST) AS rn
@@ -114,13 +118,16 @@ r_occ AS (
          THEN TRY_CAST(replace(replace(r.time_off_period.period."end", 'T', ' '), 'Z', '') AS TIMESTAMP) END AS end_date,
     fetched_at, pos, workspace_id
   FROM r_raw WHERE r.status = 'APPROVED'),
-time_off AS (
+r_first AS (
   SELECT id, e_id, p_id, start_date, end_date,
          CAST(floor((epoch_us(end_date) - epoch_us(start_date)) / 86400000000.0) AS INTEGER) AS duration
   FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, pos, workspace_id, e_id NULLS FIRST,
                                       p_id NULLS FIRST, balance NULLS FIRST, start_date NULLS FIRST, end_date NULLS FIRST) AS rn
-        FROM r_occ) 
-  WHERE rn = 1 AND id IS NOT NULL AND e_id IN (SELECT id FROM users) AND p_id IN (SELECT id FROM policies)),
+        FROM r_occ)
+  WHERE rn = 1),
+time_off AS (
+  SELECT * FROM r_first
+  WHERE id IS NOT NULL AND e_id IN (SELECT id FROM users) AND p_id IN (SELECT id FROM policies)),
 balances AS (
   SELECT e_id AS id, TRY_CAST(trunc(balance) AS INTEGER) AS balance
   FROM (SELECT *, row_number() OVER (PARTITION BY e_id ORDER BY fetched_at, pos, workspace_id, id NULLS FIRST,
@@ -129,6 +136,7 @@ balances AS (
 ws_resp AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fetched_at, name ORDER BY position DESC, id DESC) AS rn
                  FROM workspace_feed) WHERE rn = 1),
-workspaces AS (
+ws_first AS (
   SELECT id, name FROM (SELECT id, name, row_number() OVER (PARTITION BY id ORDER BY fetched_at, position, name) AS rn
-                        FROM ws_resp) WHERE rn = 1 AND length(name) <= 50)
+                        FROM ws_resp) WHERE rn = 1),
+workspaces AS (SELECT * FROM ws_first WHERE length(name) <= 50)
