@@ -81,6 +81,7 @@ CASES = {
     "normalize_timestamps": (checks.run_normalize_timestamps, ref.NORMALIZE_TIMESTAMPS),
     "sheet_costing_run": (sheet_jobs.run_sheet_costing_run, ref.SHEET_COSTING_RUN),
     "sync_all_workspaces": (sync.run_sync_all_workspaces, ref.SYNC_ALL_WORKSPACES),
+    "export_invoices": (billing.run_export_invoices, ref.EXPORT_INVOICES),
 }
 
 

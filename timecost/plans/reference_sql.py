@@ -61,7 +61,7 @@ bl AS (
 
 BILLABLE_LINES = _over_loads(_BILLABLE_CTES + "SELECT * FROM bl")
 
-INVOICE_LINES = _over_loads(_BILLABLE_CTES + """
+_INVOICE_CTES = _BILLABLE_CTES + """
 , act AS (
   SELECT DISTINCT e.project_id FROM entries e JOIN timesheets t ON e.time_sheet_id = t.id
   WHERE t.start_time BETWEEN TIMESTAMP '2026-07-01 00:00:00' - INTERVAL 10 DAY AND TIMESTAMP '2026-07-01 00:00:00'),
@@ -70,12 +70,30 @@ chosen AS (
          unit_cost, amount, project_id, start_time, end_time
   FROM bl
   WHERE start_time BETWEEN TIMESTAMP '2026-07-01 00:00:00' - INTERVAL 60 DAY AND TIMESTAMP '2026-07-01 00:00:00'
-    AND project_id IN (SELECT project_id FROM act WHERE project_id IS NOT NULL))
-SELECT number, "row", name, supplier, qty, unit, unit_cost, amount, project_id,
-       row_number() OVER (ORDER BY project_id NULLS FIRST, number DESC NULLS LAST, start_time NULLS FIRST,
-                          end_time NULLS FIRST, name NULLS FIRST, "row" NULLS FIRST, supplier NULLS FIRST,
-                          unit_cost NULLS FIRST, qty NULLS FIRST, amount NULLS FIRST) AS position
-FROM chosen
+    AND project_id IN (SELECT project_id FROM act WHERE project_id IS NOT NULL)),
+inv AS (
+  SELECT number, "row", name, supplier, qty, unit, unit_cost, amount, project_id,
+         row_number() OVER (ORDER BY project_id NULLS FIRST, number DESC NULLS LAST, start_time NULLS FIRST,
+                            end_time NULLS FIRST, name NULLS FIRST, "row" NULLS FIRST, supplier NULLS FIRST,
+                            unit_cost NULLS FIRST, qty NULLS FIRST, amount NULLS FIRST) AS position
+  FROM chosen)
+"""
+
+INVOICE_LINES = _over_loads(_INVOICE_CTES + "SELECT * FROM inv")
+
+EXPORT_INVOICES = _over_loads(_INVOICE_CTES + """
+, body AS (
+  SELECT 1 AS g, project_id, position AS pos,
+         array_to_string(list_transform(
+           [number, "row", name, supplier, CAST(qty AS VARCHAR), unit, CAST(unit_cost AS VARCHAR), CAST(amount AS VARCHAR)],
+           lambda v: CASE WHEN v IS NULL THEN '' WHEN regexp_matches(v, '[,"\r\n]')
+                          THEN '"' || replace(v, '"', '""') || '"' ELSE v END), ',') AS text
+  FROM inv),
+blank AS (SELECT DISTINCT 1 AS g, project_id, 9223372036854775807 AS pos, '' AS text FROM inv),
+header AS (SELECT 0 AS g, NULL::VARCHAR AS project_id, 0 AS pos,
+                  'Number,Number,Name,Supplier,Qty,Unit,Unit Cost,Amount' AS text),
+all_lines AS (SELECT * FROM header UNION ALL SELECT * FROM body UNION ALL SELECT * FROM blank)
+SELECT row_number() OVER (ORDER BY g, project_id NULLS FIRST, pos) AS line_no, text FROM all_lines
 """)
 
 LOAD_WORKSPACES = _over_loads("SELECT * FROM workspaces")
@@ -644,4 +662,5 @@ ORACLE_SQL = {
     "normalize_timestamps": NORMALIZE_TIMESTAMPS,
     "sheet_costing_run": SHEET_COSTING_RUN,
     "sync_all_workspaces": SYNC_ALL_WORKSPACES,
+    "export_invoices": EXPORT_INVOICES,
 }
