@@ -33,9 +33,12 @@ LINE_COLUMNS = ["kind", "wid", "proj_num", "lem_number", "reg_hrs", "ot_hrs", "h
 
 
 def member(df: DataFrame, cols: list[str], keys: DataFrame, key_cols: list[str], flag: str) -> DataFrame:
-    """Add boolean ``flag``: is ``df[cols]`` a row of ``keys[key_cols]`` (NULL never matches)."""
+    """Add boolean ``flag``: is ``df[cols]`` a row of ``keys[key_cols]`` (NULL never matches).
+
+    ``keys`` is a resolved table, unique in ``key_cols`` by construction.
+    """
     alias = [f"{flag}_{i}" for i in range(len(cols))]
-    ks = keys.select(*[F.col(k).alias(a) for k, a in zip(key_cols, alias)]).distinct().withColumn(flag, F.lit(True))
+    ks = keys.select(*[F.col(k).alias(a) for k, a in zip(key_cols, alias)]).withColumn(flag, F.lit(True))
     cond = [df[c] == ks[a] for c, a in zip(cols, alias)]
     out = df.join(ks, cond, "left").drop(*alias)
     return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

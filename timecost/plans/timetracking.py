@@ -48,8 +48,12 @@ class ExpenseLoad:
 
 
 def _member(df: DataFrame, col: str, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    """Left-join a flag telling whether ``df[col]`` is among ``keys[key]``."""
-    ks = keys.select(F.col(key).alias(flag + "_key")).distinct().withColumn(flag, F.lit(True))
+    """Left-join a flag telling whether ``df[col]`` is among ``keys[key]``.
+
+    ``keys`` is a loaded table, unique in ``key`` by construction, so no
+    de-duplication pass is needed before the join.
+    """
+    ks = keys.select(F.col(key).alias(flag + "_key")).withColumn(flag, F.lit(True))
     out = df.join(ks, df[col] == ks[flag + "_key"], "left").drop(flag + "_key")
     return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
