@@ -37,11 +37,11 @@ class SheetStore:
 
     @cached_property
     def line_load(self) -> Checked:
-        return sheets.append_sheet_lines(self.feeds.sheet_lines, self.sheets, self.units)
+        return sheets.append_sheet_lines(self.feeds.sheet_lines, self.sheets, self.units, stage_winners=stage)
 
-    @cached_property
+    @property
     def admitted(self) -> DataFrame:
-        return stage(self.line_load.rows)
+        return self.line_load.rows
 
     @cached_property
     def history(self) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from timecost.functions.text import day_label, sheet_id
 from timecost.operators.constraints import Checked, check_lengths, reject_when
-from timecost.operators.dedupe import ROW_ID, pick_per_key, split_winners, with_row_id
+from timecost.operators.dedupe import ROW_ID, pick_per_key, with_row_id
 from timecost.operators.numbering import global_row_number, rank_within
 
 SHEET_KEY = ["proj_num", "lem_number"]
@@ -215,13 +215,19 @@ def earliest_lines(valid: DataFrame) -> DataFrame:
     return pick_per_key(valid, LINE_KEY, LINE_ORDER, values=LINE_COLUMNS[4:])
 
 
-def append_sheet_lines(lines: DataFrame, sheets: DataFrame, units: DataFrame) -> Checked:
+def append_sheet_lines(lines: DataFrame, sheets: DataFrame, units: DataFrame,
+                       stage_winners=None) -> Checked:
     """Admit lines whose sheet and fitting unit exist, one per (kind, wid, sheet).
 
     The earliest entry of a line key wins; later entries are duplicates.
+    ``stage_winners`` may materialize the winners once, so the duplicates are
+    found against the stored winners instead of picking twice.
     """
     checked = validate_lines(with_row_id(lines), sheets, units)
-    winners, losers = split_winners(checked.rows, LINE_KEY, LINE_ORDER)
+    winners = pick_per_key(checked.rows, LINE_KEY, [*LINE_ORDER, ROW_ID])
+    if stage_winners is not None:
+        winners = stage_winners(winners)
+    losers = checked.rows.join(winners.select(ROW_ID), ROW_ID, "left_anti")
     rejects = checked.rejects.select(*LINE_COLUMNS, "reason").unionByName(
         losers.select(*LINE_COLUMNS).withColumn("reason", F.lit("duplicate")))
     return Checked(winners.select(*LINE_COLUMNS), rejects)
