@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from timecost.plans import timetracking as tt
 from timecost.plans.stores import TimeTracking
-from timecost.session import new_run_dir
+from timecost.session import new_run_dir, stage
 from timecost.sources.feeds import Tables
 from timecost.sources.storage import committed, path_exists
 
@@ -101,17 +101,21 @@ def sync_all(spark: SparkSession, feeds_dir: str, state_dir: str, run: int = 1)
     policies = tt.load_policies(feeds.policy_feed)
     policy = store.insert("time_off_policies", policies.rows, ["id"], policies.rejects)
 
-    sheets = tt.load_timesheets(feeds.approval_feed, employee)
+    # The earliest candidates are stored once, so stored rows and rejects come from one pick.
+    first_sheets = stage(tt.earliest_timesheets(tt.timesheet_occurrences(feeds.approval_feed)))
+    sheets = tt.validate_timesheets(first_sheets, employee)
     timesheet = store.insert("timesheet", sheets.rows, ["id"], sheets.rejects)
 
-    entries = tt.load_entries(feeds.approval_feed, timesheet, project)
+    first_entries = stage(tt.earliest_entries(tt.entry_occurrences(feeds.approval_feed)))
+    entries = tt.validate_entries(first_entries, timesheet, project)
     store.insert("entry", entries.rows, ["id"], entries.rejects)
 
     expenses = tt.load_expenses(feeds.approval_feed, timesheet, project)
     store.insert("expense_category", expenses.categories, ["id"], None)
     store.insert("expense", expenses.expenses, ["id"], expenses.rejects)
 
-    time_off = tt.load_time_off(feeds.time_off_feed, employee, policy)
+    time_off = tt.validate_requests(stage(tt.earliest_requests(tt.approved_time_off(feeds.time_off_feed))),
+                                    employee, policy)
     store.insert("time_off_requests", time_off.rows, ["id"], time_off.rejects)
     store.insert("time_off_accrual", tt.time_off_balances(feeds.time_off_feed, employee), ["id"], None)
 
