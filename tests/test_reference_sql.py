@@ -82,6 +82,7 @@ CASES = {
     "sheet_costing_run": (sheet_jobs.run_sheet_costing_run, ref.SHEET_COSTING_RUN),
     "sync_all_workspaces": (sync.run_sync_all_workspaces, ref.SYNC_ALL_WORKSPACES),
     "export_invoices": (billing.run_export_invoices, ref.EXPORT_INVOICES),
+    "job_cost_summary": (sheet_jobs.run_job_cost_summary, ref.JOB_COST_SUMMARY),
 }
 
 

@@ -179,3 +179,34 @@ def top_units_by_hours(admitted: DataFrame, k: int = 10) -> DataFrame:
 
 def units_per_job(admitted: DataFrame) -> DataFrame:
     return admitted.groupBy("proj_num").agg(approx_distinct_exact_small("wid").cast("bigint").alias("units"))
+
+
+def job_cost_summary(admitted: DataFrame, sheets: DataFrame, units: DataFrame, cur_emp_rates: DataFrame,
+                     cur_rates: DataFrame) -> DataFrame:
+    """Per job: labour and equipment hours and pay at the open rates, subcontract amounts, material quantity.
+
+    Each kind contributes one wide row per line; a single aggregate sums them
+    per job, so no join between the kinds is needed.
+    """
+    by_sheet = sheets.select("lem_id", "proj_num")
+    lab = labour_sheet(admitted, sheets, units, cur_emp_rates).filter(F.col("wid") != SUBTOTAL_ID) \
+        .join(by_sheet, "lem_id")
+    eqp = equipment_sheet(admitted, sheets, units, cur_rates).filter(F.col("unit_no") != SUBTOTAL_ID) \
+        .join(by_sheet, "lem_id")
+    sub = admitted.filter(F.col("kind") == "subcontract")
+    mat = admitted.filter(F.col("kind") == "material")
+    cols = {"labour_hours": "decimal(23,6)", "labour_pay": "decimal(38,11)", "equipment_hours": "decimal(22,6)",
+            "equipment_pay": "decimal(38,10)", "subcontract_amount": "decimal(25,10)", "material_qty": "decimal(12,6)"}
+
+    def wide(df, **values):
+        return df.select("proj_num", *[(values[c] if c in values else F.lit(None)).cast(t).alias(c)
+                                       for c, t in cols.items()])
+
+    parts = (wide(lab, labour_hours=F.col("total_hrs"), labour_pay=F.col("total_pay"))
+             .unionByName(wide(eqp, equipment_hours=F.col("hrs"), equipment_pay=F.col("total_pay")))
+             .unionByName(wide(sub, subcontract_amount=F.col("qty") * F.col("unit_price")))
+             .unionByName(wide(mat, material_qty=F.col("qty"))))
+    out = parts.groupBy("proj_num").agg(*[F.sum(c).alias(c) for c in cols])
+    sums = {"labour_hours": "decimal(38,6)", "labour_pay": "decimal(38,11)", "equipment_hours": "decimal(38,6)",
+            "equipment_pay": "decimal(38,10)", "subcontract_amount": "decimal(38,10)", "material_qty": "decimal(38,6)"}
+    return out.select("proj_num", *[F.col(c).cast(t).alias(c) for c, t in sums.items()])

@@ -316,3 +316,9 @@ def run_sheet_costing_run(spark, tables_dir, out_dir=None):
         F.lit("equipment").alias("kind"), "lem_id", F.col("unit_no").alias("wid"), "name",
         F.col("hrs").cast("decimal(23,6)").alias("hours"), F.col("total_pay").cast("decimal(38,11)").alias("total_pay"))
     return labour.unionByName(equip)
+
+
+def run_job_cost_summary(spark, tables_dir):
+    s = SheetStore(spark, tables_dir)
+    return costing.job_cost_summary(s.admitted, s.sheets, s.units, s.current_employee_rates,
+                                    rates.current_rates(s.history))
