@@ -70,11 +70,11 @@ def test_stream_sheet_lines_equal_batch_subtotals(spark, scratch):
     folder = data_dir("odd")
     source = split_feed(spark, Tables(spark, folder).sheet_lines, "entered_at", os.path.join(scratch, "landed"))
     s = SheetStore(spark, folder)
-    admitted = sheet_lines.ingest_lines(spark, source, s.sheets, s.units, os.path.join(scratch, "s"))
+    state = os.path.join(scratch, "s")
+    admitted = sheet_lines.ingest_lines(spark, source, s.sheets, s.units, state, s.history)
     assert_same_rows(admitted.collect(), s.admitted.collect())
-    streamed = sheet_lines.sheet_subtotals(admitted, s.sheets, s.units, s.history)
-    batch = sheet_lines.sheet_subtotals(s.admitted, s.sheets, s.units, s.history)
-    assert_same_rows(streamed.collect(), batch.collect())
+    batch = sheet_lines.sheet_subtotals(s.admitted, s.sheets, s.units, s.history).collect()
+    assert_same_rows(sheet_lines.logged_subtotals(spark, state).collect(), batch)
 
 
 def test_export_csv_is_written_in_line_order(spark, scratch):
