@@ -37,7 +37,8 @@ def find_copies(documents: DataFrame) -> DataFrame:
     suspects = stage(hashed.join(groups.where("n > 1").select("digest"), "digest", "left_semi"))
     shares = (suspects.groupBy("digest", "content", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt"))
               .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")))
-    winners = shares.groupBy("digest", "content").agg(F.min("first_id").alias("keep_id"), F.sum("n").alias("group_size"))
+    # Stored, so that the join below reads both sides from exchanges and can split a large group of copies.
+    winners = stage(shares.groupBy("digest", "content").agg(F.min("first_id").alias("keep_id"), F.sum("n").alias("group_size")))
     copies = suspects.join(winners, ["digest", "content"]).select("doc_id", "digest", "keep_id", "group_size")
 
     return single.unionByName(copies).select(
