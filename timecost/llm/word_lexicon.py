@@ -27,13 +27,21 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timecost.llm.words import Texts, Words, runs, slices
+from timecost.llm.words import SPACES, Texts, runs, slices
 
 #: Words in the lexicon.
 LEXICON_WORDS = 20_000
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 WORD_END = "</w>"
+_BLANKS = regex.compile(r"[\x20\x09-\x0D]+")
 _FAR = np.int64(1 << 40)
+#: Texts are worked on in slices of so many bytes, as encoding and decoding run side by side.
+SLICE = 4 << 20
+_SPACE, _LETTER, _DIGIT, _OTHER = range(4)
+_KINDS = np.full(256, _OTHER, np.uint8)
+_KINDS[SPACES] = _SPACE
+_KINDS[[*range(65, 91), *range(97, 123), *range(0xC0, 256)]] = _LETTER
+_KINDS[48:58] = _DIGIT
 
 
 def default_vocabulary() -> str:
@@ -106,6 +114,49 @@ class Vocabulary:
         return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
 
 
+def find_words(column: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Codes of all words in order, how many each text has, and the distinct words they stand for.
+
+    ASCII and the accented letters of Latin-1 are split by kind of byte, for all texts at once.  Texts with other
+    characters, apostrophes or special tokens are split by the vocabulary's own pattern.  Codes from the number of
+    distinct words on stand for special tokens.
+    """
+    texts = Texts.of(column, lower=True)
+    data = texts.data.copy()
+    lead = data == 0xC3
+    second = np.concatenate([[False], lead[:-1]]) if len(data) else lead
+    data[second & (data < 0x9F) & (data != 0x97)] += 0x20
+    hard = ((data >= 0x80) & ~lead & ~second) | (second & ((data == 0x97) | (data == 0xB7))) | (data == ord("'"))
+    hard[:-1] |= (data[:-1] == ord("<")) & (data[1:] == ord("|"))
+    kind = _KINDS[data]
+    kind[second] = _LETTER
+
+    opens = np.ones(len(data) + 1, bool)
+    opens[1:-1] = (kind[1:] != kind[:-1]) | (kind[1:] == _DIGIT)
+    opens[texts.offsets] = True
+    bounds = np.flatnonzero(opens)
+    is_word = kind[bounds[:-1]] != _SPACE
+    starts, ends = bounds[:-1][is_word], bounds[1:][is_word]
+    coded = Texts(data, texts.offsets).strings(starts, ends)
+    codes, distinct = coded.indices.to_numpy(zero_copy_only=False), coded.dictionary.cast(pa.binary()).to_pylist()
+    of_text = np.searchsorted(starts, texts.offsets)
+    counts = np.diff(of_text)
+
+    if len(rare := np.flatnonzero(texts.sums(hard))):
+        said = [[w for chunk in _BLANKS.split(column[i].as_py()) for w in vocabulary.split(chunk)] for i in rare.tolist()]
+        place = {w: i for i, w in enumerate(distinct)}
+        for word in (w.encode() for words in said for w in words if isinstance(w, str)):
+            place.setdefault(word, len(place))
+        distinct = list(place)
+        special = {i: len(distinct) + k for k, i in enumerate(vocabulary.special.values())}
+        by_text = np.split(codes, of_text[1:-1])
+        for i, words in zip(rare.tolist(), said):
+            by_text[i] = np.array([place[w.encode()] if isinstance(w, str) else special[w] for w in words], np.int64)
+            counts[i] = len(words)
+        codes = np.concatenate(by_text)
+    return codes, counts, distinct
+
+
 @lru_cache(maxsize=1)
 def load(path: str) -> Vocabulary:
     return Vocabulary(path)
@@ -198,15 +249,13 @@ def _mapped(compiled: bytes) -> Lexicon:
 def frequent_words(documents: DataFrame, vocabulary: str, n: int = LEXICON_WORDS) -> list[bytes]:
     """The ``n`` most frequent normalised words of all texts, counted per slice before they are summed."""
     def run(batches):
-        split = load(vocabulary).split
-        for part in slices(batches):
-            words = Words.of(Texts.of(part.column("text"), lower=True))
-            seen = np.bincount(words.codes, minlength=len(words.vocabulary))
-            found = [(w, c) for chunk, c in zip(words.vocabulary.to_pylist(), seen.tolist()) for w in split(chunk) if isinstance(w, str)]
-            yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in found], pa.string()), pa.array([c for _, c in found], pa.int64())], ["word", "n"])
+        for part in slices(batches, max_bytes=SLICE):
+            codes, _, distinct = find_words(part.column("text"), load(vocabulary))
+            seen = np.bincount(codes, minlength=len(distinct))[:len(distinct)]
+            yield pa.RecordBatch.from_arrays([pa.array(distinct, pa.binary()), pa.array(seen)], ["word", "n"])
 
-    counts = documents.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word.encode() for r in counts.orderBy(F.desc("n"), "word").limit(n).collect()]
+    counts = documents.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return [bytes(r.word) for r in counts.orderBy(F.desc("n"), "word").limit(n).collect()]
 
 
 def encode_documents(documents: DataFrame, vocabulary: str | None = None, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
@@ -216,26 +265,23 @@ def encode_documents(documents: DataFrame, vocabulary: str | None = None, lexico
 
     def run(batches):
         known, lexicon = load(vocabulary), _mapped(compiled.value)
-        for part in slices(batches):
-            words = Words.of(Texts.of(part.column("text")))
-            chunks = [known.split(c) for c in words.vocabulary.to_pylist()]
-            distinct = list(dict.fromkeys(w for c in chunks for w in c if isinstance(w, str)))
-            raw = [w.encode() for w in distinct]
-            place = lexicon.find(raw)
+        for part in slices(batches, max_bytes=SLICE):
+            codes, counts, distinct = find_words(part.column("text"), known)
+            place = lexicon.find(distinct)
             held, unseen = place >= 0, np.flatnonzero(place < 0)
-            first, n = np.zeros(len(raw), np.int64), np.zeros(len(raw), np.int64)
+            first, n = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
             first[held] = lexicon.starts[place[held]]
             n[held] = lexicon.starts[place[held] + 1] - first[held]
-            merged, n[unseen] = known.merge([raw[i] for i in unseen.tolist()])
+            merged, n[unseen] = known.merge([distinct[i] for i in unseen.tolist()])
             first[unseen] = len(lexicon.ids) + np.cumsum(n[unseen]) - n[unseen]
-            table = np.concatenate([lexicon.ids, merged]).astype("<u4")[np.repeat(first, n) + runs(n)].tobytes()
-            ends = np.cumsum(4 * n).tolist()
-            code = {w: table[a:b] for w, a, b in zip(distinct, [0, *ends[:-1]], ends)} | {i: int(i).to_bytes(4, "little") for i in known.special.values()}
-            by_chunk = [code[c[0]] if len(c) == 1 else b"".join(code[w] for w in c) for c in chunks]
-            bounds = words.bounds.tolist()
-            codes = words.codes.tolist()
-            ids = [b"".join(map(by_chunk.__getitem__, codes[a:b])) for a, b in zip(bounds[:-1], bounds[1:])]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            special = np.array(list(known.special.values()), np.int64)
+            table = np.concatenate([lexicon.ids, merged, special]).astype("<u4")
+            first = np.concatenate([first, len(table) - len(special) + np.arange(len(special))])[codes]
+            n = np.concatenate([n, np.ones(len(special), np.int64)])[codes]
+            ids = table[np.repeat(first, n) + runs(n)]
+            ends = np.concatenate([[0], np.cumsum(n)])[np.concatenate([[0], np.cumsum(counts)])]
+            column = pa.BinaryArray.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(ids)])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), column], ["doc_id", "ids"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids binary")
@@ -247,7 +293,7 @@ def decode_documents(encoded: DataFrame, vocabulary: str | None = None) -> DataF
 
     def run(batches):
         token = load(vocabulary).tokens.__getitem__
-        for part in slices(batches, "ids"):
+        for part in slices(batches, "ids", SLICE):
             texts = [" ".join(map(token, np.frombuffer(ids, "<u4").tolist())) for ids in part.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
 
