@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timecost.llm.components import connected_components
+from timecost.llm.components import connected_components, in_blocks, spanning_links
 from timecost.llm.words import Texts, Words, mix, shingles, slices, whole_groups
 from timecost.session import stage
 
@@ -32,8 +32,6 @@ BANDS, ROWS = 50, 5
 REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
 _ID_BITS = 50  # a shingle's hash; the 14 bits above hold its text's place in a slice
-#: Rows of one group that are compared in one task.
-BLOCK = 2048
 #: How far an estimate may fall short: five standard deviations at similarity 0.8.
 SLACK = 0.127
 
@@ -107,53 +105,6 @@ def sign(documents: DataFrame, size: int) -> DataFrame:
         run, f"doc_id {kind}, n_shingles long, print_a long, print_b long, registers binary")
 
 
-def _in_blocks(members: DataFrame, group: str) -> DataFrame:
-    """Deal groups into tasks: ``part`` is the group, or for a group over BLOCK rows a pair of its blocks."""
-    sizes = members.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("_blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("_blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))
-    return (members.join(sizes, group).withColumn("_own", own).withColumn("_other", other)
-            .withColumn("part", F.xxhash64(group, F.least("_own", "_other"), F.greatest("_own", "_other")))
-            .drop("_blocks", "_own", "_other"))
-
-
-def _root(parent: np.ndarray) -> np.ndarray:
-    while True:
-        up = parent[parent]
-        if (up == parent).all():
-            return up
-        parent = up
-
-
-def _likely_links(part: np.ndarray, registers: np.ndarray, n: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """A spanning forest of the pairs within a part whose estimated similarity reaches ``least``."""
-    parent, found = np.arange(len(part)), []
-    left = np.arange(len(part))
-    for step in range(1, len(part)):
-        left = left[left + step < len(part)]
-        left = left[part[left] == part[left + step]]
-        if not len(left):
-            break
-        open_ = left[parent[left] != parent[left + step]]
-        for at in range(0, len(open_), 8192):
-            a = open_[at:at + 8192]
-            b = a + step
-            equal = (registers[a] == registers[b]).mean(1)
-            chance = 2.0 ** -MANTISSA_BITS * n[a] * n[b] / (n[a] + n[b]) ** 2
-            likely = (equal - chance) / (1 - chance) >= least
-            for i, j in zip(a[likely].tolist(), b[likely].tolist()):
-                while parent[i] != i:
-                    i = parent[i]
-                while parent[j] != j:
-                    j = parent[j]
-                if i != j:
-                    parent[max(i, j)] = min(i, j)
-                    found.append((i, j))
-        parent = _root(parent)
-    pairs = np.array(found, np.int64).reshape(-1, 2)
-    return pairs[:, 0], pairs[:, 1]
-
-
 def _linked(rows: np.ndarray, ids: np.ndarray, n_rows: int, percent: int) -> np.ndarray:
     """Smallest linked row of each row of one group, through links of at least ``percent`` similarity."""
     shared, code, count = np.unique(ids, return_inverse=True, return_counts=True)
@@ -199,19 +150,25 @@ def find_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80)
     keys = F.array(*(F.xxhash64(F.substring("registers", 1 + k * band, band), F.lit(k)) for k in range(BANDS)))
     bands = reps.select("doc_id", F.explode(keys).alias("band"))
     met = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    members = _in_blocks(stage(bands.join(met, "band")), "band").join(reps, "doc_id")
+    members = in_blocks(stage(bands.join(met, "band")), "band").join(reps, "doc_id")
 
     def likely(batches):
         for part in whole_groups(batches, "part"):
             doc_id = part.column("doc_id")
             registers = np.frombuffer(b"".join(part.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
-            a, b = _likely_links(part.column("part").to_numpy(), registers, part.column("n_shingles").to_numpy().astype(float), percent / 100 - SLACK)
+            n = part.column("n_shingles").to_numpy().astype(float)
+
+            def similar(a, b):
+                chance = 2.0 ** -MANTISSA_BITS * n[a] * n[b] / (n[a] + n[b]) ** 2
+                return ((registers[a] == registers[b]).mean(1) - chance) / (1 - chance) >= percent / 100 - SLACK
+
+            a, b = spanning_links(part.column("part").to_numpy(), similar)
             yield pa.RecordBatch.from_arrays([doc_id.take(pa.array(a)), doc_id.take(pa.array(b))], ["a", "b"])
 
     maybe = members.select("part", "doc_id", "n_shingles", "registers").repartition("part").sortWithinPartitions("part")
     clusters = connected_components(maybe.mapInArrow(likely, f"a {kind}, b {kind}"))
 
-    placed = _in_blocks(clusters.select(F.col("node").alias("doc_id"), "component"), "component").select("doc_id", "part")
+    placed = in_blocks(clusters.select(F.col("node").alias("doc_id"), "component"), "component").select("doc_id", "part")
     texts = documents.select("doc_id", "text").join(placed, "doc_id").repartition("part").sortWithinPartitions("part")
 
     def confirmed(batches):

@@ -17,20 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from timecost.llm.words import Texts, Words, mix, slices
+from timecost.llm.words import Texts, Words, hash_runs, slices
 from timecost.session import stage
 
 MIN_UNIT = 4
 _STOPS = np.zeros(256, bool)
 _STOPS[np.frombuffer(b".,;:?", np.uint8)] = True
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
-
-
-def _powers(base: int | np.uint64, n: int) -> np.ndarray:
-    out = np.full(n + 1, base, np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
 
 
 def split_units(column: pa.Array) -> dict[str, np.ndarray]:
@@ -48,9 +40,7 @@ def split_units(column: pa.Array) -> dict[str, np.ndarray]:
         last[closing] = True
     end = np.flatnonzero(last) + 1
     start = np.concatenate([[0], end[:-1]]).astype(np.int64) if len(end) else end
-    # A polynomial over the words' hashes, shifted so that it doesn't depend on where the unit stands.
-    total = np.concatenate([[np.uint64(0)], np.cumsum(hashes * _powers(_BASE, n)[:n], dtype=np.uint64)])
-    digest = mix((total[end] - total[start]) * _powers(_INVERSE, n)[start])
+    digest = hash_runs(hashes, start, end)
     chars = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])
     row = words.rows[start] if n else start
     place = np.arange(len(end)) - np.searchsorted(row, row)

@@ -24,6 +24,8 @@ SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 def slices(batches, column: str = "text", max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -145,6 +147,16 @@ def shingles(word_hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
     return mix(h[first]), first
 
 
+def hash_runs(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One hash for each run of words: a polynomial over their hashes that doesn't depend on where the run stands."""
+    powers = [np.full(len(hashes) + 1, base, np.uint64) for base in (_BASE, _INVERSE)]
+    for p in powers:
+        p[0] = 1
+    up, down = (np.cumprod(p, dtype=np.uint64) for p in powers)
+    total = np.concatenate([[np.uint64(0)], np.cumsum(hashes * up[:-1], dtype=np.uint64)])
+    return mix((total[end] - total[start]) * down[start])
+
+
 def whole_groups(batches, key: str) -> Iterator[pa.RecordBatch]:
     """Regroup batches whose rows are sorted by ``key`` so that no key is split between two of them."""
     held: list[pa.RecordBatch] = []
