@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timecost.llm.words import SPACES, Texts, runs, slices
+from timecost.session import stage
 
 #: Words in the lexicon.
 LEXICON_WORDS = 20_000
@@ -254,8 +255,15 @@ def frequent_words(documents: DataFrame, vocabulary: str, n: int = LEXICON_WORDS
             seen = np.bincount(codes, minlength=len(distinct))[:len(distinct)]
             yield pa.RecordBatch.from_arrays([pa.array(distinct, pa.binary()), pa.array(seen)], ["word", "n"])
 
-    counts = documents.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r.word) for r in counts.orderBy(F.desc("n"), "word").limit(n).collect()]
+    counts = stage(documents.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    # Few counts reach the sort: steps of an eighth of a power of two tell from where on the most frequent begin.
+    step = F.floor(8 * F.log2("n"))
+    enough, least = 0, 0
+    for row in counts.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("step")).collect():
+        enough, least = enough + row.words, row.step
+        if enough >= n:
+            break
+    return [bytes(r.word) for r in counts.where(step >= least).orderBy(F.desc("n"), "word").limit(n).collect()]
 
 
 def encode_documents(documents: DataFrame, vocabulary: str | None = None, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
