@@ -10,10 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # YYYY-MM-DDTHH:MM:SS with an optional fraction of up to six digits, then Z.
-SERVICE_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)Z$"
+SERVICE_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d(?:\.\d{1,6})?)Z\z"
 
 # ISO-8601 time-only duration: PT, then optional hours, minutes, seconds.
-DURATION_PATTERN = r"^PT(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?$"
+DURATION_PATTERN = r"^PT(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -59,10 +59,12 @@ def iso_duration_hours(col) -> Column:
     junk, empty) and NULL give NULL.
     """
     c = _c(col)
-    hours = F.nullif(F.regexp_extract(c, DURATION_PATTERN, 1), F.lit(""))
-    minutes = F.nullif(F.regexp_extract(c, DURATION_PATTERN, 2), F.lit(""))
-    h = F.coalesce(hours.try_cast("decimal(20,0)"), F.lit(0).cast("decimal(20,0)"))
-    m = F.coalesce(minutes.try_cast("decimal(20,0)"), F.lit(0).cast("decimal(20,0)"))
+
+    def count(group):  # a missing part is 0; one too long to be a number of hours gives NULL
+        digits = F.regexp_extract(c, DURATION_PATTERN, group)
+        return F.when(digits == "", F.lit(0).cast("decimal(20,0)")).otherwise(digits.try_cast("decimal(20,0)"))
+
+    h, m = count(1), count(2)
     value = F.round(h + m / F.lit(60).cast("decimal(2,0)"), 6).try_cast("decimal(12,6)")
     valid = c.rlike(DURATION_PATTERN) & (c != F.lit("PT"))
     return F.when(valid, value).cast("decimal(12,6)")

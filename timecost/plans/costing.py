@@ -185,6 +185,9 @@ def job_cost_summary(admitted: DataFrame, sheets: DataFrame, units: DataFrame, c
                      cur_rates: DataFrame) -> DataFrame:
     """Per job: labour and equipment hours and pay at the open rates, subcontract amounts, material quantity.
 
+    Hours are those of the admitted lines, so a unit with no or several open
+    rates counts once; pay follows the open rates.
+
     Each kind contributes one wide row per line; a single aggregate sums them
     per job, so no join between the kinds is needed.
     """
@@ -202,8 +205,11 @@ def job_cost_summary(admitted: DataFrame, sheets: DataFrame, units: DataFrame, c
         return df.select("proj_num", *[(values[c] if c in values else F.lit(None)).cast(t).alias(c)
                                        for c, t in cols.items()])
 
-    parts = (wide(lab, labour_hours=F.col("total_hrs"), labour_pay=F.col("total_pay"))
-             .unionByName(wide(eqp, equipment_hours=F.col("hrs"), equipment_pay=F.col("total_pay")))
+    worked = F.coalesce("reg_hrs", F.lit(0)) + F.coalesce("ot_hrs", F.lit(0))
+    parts = (wide(lab, labour_pay=F.col("total_pay"))
+             .unionByName(wide(eqp, equipment_pay=F.col("total_pay")))
+             .unionByName(wide(admitted.filter(F.col("kind") == "labour"), labour_hours=worked))
+             .unionByName(wide(admitted.filter(F.col("kind") == "equipment"), equipment_hours=F.col("hrs")))
              .unionByName(wide(sub, subcontract_amount=F.col("qty") * F.col("unit_price")))
              .unionByName(wide(mat, material_qty=F.col("qty"))))
     out = parts.groupBy("proj_num").agg(*[F.sum(c).alias(c) for c in cols])

@@ -70,18 +70,23 @@ def cascade_sheet_key_update(sheets: DataFrame, admitted: DataFrame, mapping: Da
 
     ``mapping`` holds ``proj_num, lem_number, new_proj_num, new_lem_number``.
     A move is refused while labour, material or subcontract lines reference
-    the sheet (they restrict) or when the new key is taken; equipment lines
-    follow the sheet.
+    the sheet (they restrict), when the new key is taken, or when several
+    requests name the same old or new key; equipment lines follow the sheet.
     """
+    new_key = ["new_proj_num", "new_lem_number"]
     restricting = admitted.filter(F.col("kind") != "equipment").select(*SHEET_KEY).distinct() \
         .withColumn("_restricted", F.lit(True))
     taken = sheets.select(F.col("proj_num").alias("new_proj_num"), F.col("lem_number").alias("new_lem_number"),
                           F.lit(True).alias("_taken"))
-    moving = mapping.join(sheets.select(*SHEET_KEY), SHEET_KEY, "left_semi")
+    moving = mapping.join(sheets.select(*SHEET_KEY), SHEET_KEY, "left_semi").dropDuplicates([*SHEET_KEY, *new_key])
+    for key, flag in ((SHEET_KEY, "_old_clash"), (new_key, "_new_clash")):
+        clashes = moving.groupBy(*key).agg((F.count(F.lit(1)) > 1).alias(flag))
+        moving = moving.join(clashes, key)
     checked = moving.join(restricting, SHEET_KEY, "left").join(taken, ["new_proj_num", "new_lem_number"], "left")
     report = checked.select(*SHEET_KEY, "new_proj_num", "new_lem_number",
                             F.when(F.col("_restricted"), F.lit("refused: restricting lines"))
                             .when(F.col("_taken"), F.lit("refused: key taken"))
+                            .when(F.col("_old_clash") | F.col("_new_clash"), F.lit("refused: conflicting requests"))
                             .otherwise(F.lit("moved")).alias("outcome"))
     moves = report.filter(F.col("outcome") == "moved").select(*SHEET_KEY, "new_proj_num", "new_lem_number")
     new_sheets = sheets.join(moves, SHEET_KEY, "left").select(

@@ -593,16 +593,18 @@ SELECT table_name, inserted::BIGINT AS inserted, rejected::BIGINT AS rejected FR
 
 JOB_COST_SUMMARY = _over_sheets("""
 , lab AS (
-  SELECT h.proj_num, (h.reg_hrs + h.ot_hrs) AS hours, (h.reg_hrs * r.reg_rate + h.ot_hrs * r.ot_rate) AS pay
+  SELECT h.proj_num, (h.reg_hrs * r.reg_rate + h.ot_hrs * r.ot_rate) AS pay
   FROM hours_lines h JOIN units u ON h.wid = u.wid AND u.subtype = 'Employee'
   JOIN (SELECT * FROM emp_rates WHERE calendar_day_end IS NULL) r ON h.wid = r.wid WHERE h.kind = 'labour'),
 eq AS (
-  SELECT h.proj_num, h.hrs AS hours, h.hrs * r.reg_rate AS pay
+  SELECT h.proj_num, h.hrs * r.reg_rate AS pay
   FROM hours_lines h JOIN units u ON h.wid = u.wid AND u.subtype = 'Equipment'
   JOIN (SELECT * FROM history WHERE calendar_day_end IS NULL) r ON h.wid = r.wid WHERE h.kind = 'equipment'),
 parts AS (
-  SELECT proj_num, hours AS lh, pay AS lp, NULL AS eh, NULL AS ep, NULL AS sa, NULL AS mq FROM lab
-  UNION ALL SELECT proj_num, NULL, NULL, hours, pay, NULL, NULL FROM eq
+  SELECT proj_num, NULL AS lh, pay AS lp, NULL AS eh, NULL AS ep, NULL AS sa, NULL AS mq FROM lab
+  UNION ALL SELECT proj_num, NULL, NULL, NULL, pay, NULL, NULL FROM eq
+  UNION ALL SELECT proj_num, coalesce(reg_hrs, 0) + coalesce(ot_hrs, 0), NULL, NULL, NULL, NULL, NULL FROM admitted WHERE kind = 'labour'
+  UNION ALL SELECT proj_num, NULL, NULL, hrs, NULL, NULL, NULL FROM admitted WHERE kind = 'equipment'
   UNION ALL SELECT proj_num, NULL, NULL, NULL, NULL, qty * unit_price, NULL FROM admitted WHERE kind = 'subcontract'
   UNION ALL SELECT proj_num, NULL, NULL, NULL, NULL, NULL, qty FROM admitted WHERE kind = 'material')
 SELECT proj_num, sum(lh)::DECIMAL(38,6) AS labour_hours, sum(lp)::DECIMAL(38,11) AS labour_pay,

@@ -16,6 +16,7 @@ from timecost.functions.text import day_label, sheet_id
 from timecost.operators.constraints import Checked, check_lengths, reject_when
 from timecost.operators.dedupe import ROW_ID, pick_per_key, with_row_id
 from timecost.operators.numbering import global_row_number, rank_within
+from timecost.session import stage
 
 SHEET_KEY = ["proj_num", "lem_number"]
 LINE_KEY = ["kind", "wid", "proj_num", "lem_number"]
@@ -220,14 +221,16 @@ def append_sheet_lines(lines: DataFrame, sheets: DataFrame, units: DataFrame,
     """Admit lines whose sheet and fitting unit exist, one per (kind, wid, sheet).
 
     The earliest entry of a line key wins; later entries are duplicates.
-    ``stage_winners`` may materialize the winners once, so the duplicates are
-    found against the stored winners instead of picking twice.
+    Row ids depend on how a scan is split, so the valid lines are stored with
+    their ids before winners and duplicates are told apart by them.
+    ``stage_winners`` may materialize the winners too, so they are picked once.
     """
     checked = validate_lines(with_row_id(lines), sheets, units)
-    winners = pick_per_key(checked.rows, LINE_KEY, [*LINE_ORDER, ROW_ID])
+    valid = stage(checked.rows)
+    winners = pick_per_key(valid, LINE_KEY, [*LINE_ORDER, ROW_ID])
     if stage_winners is not None:
         winners = stage_winners(winners)
-    losers = checked.rows.join(winners.select(ROW_ID), ROW_ID, "left_anti")
+    losers = valid.join(winners.select(ROW_ID), ROW_ID, "left_anti")
     rejects = checked.rejects.select(*LINE_COLUMNS, "reason").unionByName(
         losers.select(*LINE_COLUMNS).withColumn("reason", F.lit("duplicate")))
     return Checked(winners.select(*LINE_COLUMNS), rejects)
