@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import math
 import os
+import random
 import re
 import zlib
 
@@ -114,6 +115,34 @@ def test_fuzzy_lines(spark):
     assert line_dedup.edit_distance("kitten", "sitting") == 3
 
 
+def test_line_groups_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghij", k=7)) for _ in range(400)]
+    lines = []
+    for _ in range(12):
+        base = rng.choices(words, k=80)
+        for _ in range(8):
+            base = base.copy()
+            for _ in range(rng.randrange(3)):
+                base[rng.randrange(80)] = rng.choice(words)
+            lines.append(" ".join(base))
+    lines += ["loop loops looped " * 40, lines[0] + " " + "over again " * 300]
+    docs = spark.createDataFrame([(i, line, "en", "made up") for i, line in enumerate(lines)], "doc_id long, text string, lang string, source string")
+    bits = {r.doc_id: r.simhash for r in line_dedup.hash_lines(docs).collect()}
+    first = list(range(len(lines)))
+    linked = 0
+    for a, b in itertools.combinations(range(len(lines)), 2):
+        same = lines[a] == lines[b]
+        near = None not in (bits[a], bits[b]) and ((bits[a] ^ bits[b]) & (1 << 64) - 1).bit_count() <= line_dedup.MAX_BITS
+        if same or near and line_dedup.edit_distance(lines[a], lines[b]) <= 0.1 * max(len(lines[a]), len(lines[b])):
+            linked += not same
+            low, high = sorted((first[a], first[b]))
+            first = [low if f == high else f for f in first]
+    assert linked > 10
+    found = {r.doc_id: r.keep_doc_id for r in line_dedup.find_repeated_lines(docs).collect()}
+    assert found == {i: f for i, f in enumerate(first) if f != i}
+
+
 def test_language_model(docs):
     tokens = [words((t or "").translate(LOWER)) + [None] for t in TEXTS]
     held = [zlib.crc32(str(i).encode()) % 10 == 0 for i in range(len(TEXTS))]
