@@ -44,6 +44,16 @@ def test_second_sync_inserts_nothing(spark, scratch):
     assert out["time_off_accrual"][1] == t.balances.count()
 
 
+def test_table_store_starts_again_after_a_stopped_first_write(spark, scratch):
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "id string, n int")
+    os.makedirs(os.path.join(scratch, "t", "run=1", "_temporary", "0"))  # what a stopped write leaves
+    stored = sync.TableStore(spark, scratch, 1).insert("t", rows, ["id"], None)
+    assert sorted(map(tuple, stored.collect())) == [("a", 1), ("b", 2)]
+    more = rows.unionByName(spark.createDataFrame([("c", 3)], rows.schema)).withColumn("n", F.col("n") * 10)
+    stored = sync.TableStore(spark, scratch, 2).insert("t", more, ["id"], None)
+    assert sorted(map(tuple, stored.collect())) == [("a", 1), ("b", 2), ("c", 30)]
+
+
 def test_stream_approvals_equal_batch_load(spark, scratch):
     folder = data_dir("odd")
     source = split_feed(spark, Tables(spark, folder).approval_feed, "fetched_at", os.path.join(scratch, "landed"))

@@ -205,3 +205,19 @@ def test_delete_rates_removes_whole_history(spark):
     history = rates.rate_history(rate_rows(spark))
     left = rates.delete_rates(history, spark.createDataFrame([("WID_E001",)], "wid string"))
     assert [r.wid for r in left.collect()] == ["WID_EMP001"]
+
+
+def test_rate_of_a_day_prefers_equipment_rates_then_the_latest_start(spark):
+    day = lambda d: date(2025, 1, d)
+    rates = spark.createDataFrame(
+        [("u", day(1), "live", 1, 10), ("u", day(3), "live", 1, 11), ("u", day(3), "live", 2, 12),
+         ("u", day(5), "equipment", 1, 20), ("u", day(5), "live", 9, 13), ("u", day(7), "live", 9, 14),
+         ("u", day(8), "equipment", 1, 21), ("u", None, "equipment", 1, 99), ("v", day(4), "live", 1, 30)],
+        "wid string, calendar_day_start date, book string, recorded_at int, reg_rate int")
+    sheets = spark.createDataFrame([("p", n, f"p-{n}", "made up", day(n)) for n in range(1, 10)],
+                                   "proj_num string, lem_number int, lem_id string, description string, calendar_day date")
+    lines = spark.createDataFrame([("equipment", u, "p", n, None, None, 1) for u in "uv" for n in range(1, 10)],
+                                  "kind string, wid string, proj_num string, lem_number int, reg_hrs int, ot_hrs int, hrs int")
+    found = {(r.wid, r.lem_number): r.reg_rate for r in costing.rate_as_of_day(lines, sheets, rates).collect()}
+    expected = dict(enumerate([10, 10, 12, 12, 20, 20, 20, 21, 21], 1))
+    assert found == {("u", n): rate for n, rate in expected.items()} | {("v", n): 30 for n in range(4, 10)}

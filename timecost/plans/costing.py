@@ -39,7 +39,7 @@ def labour_sheet(admitted: DataFrame, sheets: DataFrame, units: DataFrame, cur_e
     lab = admitted.filter(F.col("kind") == "labour").select("wid", *SHEET_KEY, "reg_hrs", "ot_hrs")
     emp = units.filter(F.col("subtype") == "Employee").select("wid", "name", "role")
     rates = cur_emp_rates.select("wid", "reg_rate", "ot_rate")
-    j = lab.join(sheets.select(*SHEET_KEY, "lem_id"), SHEET_KEY).join(emp, "wid").join(rates, "wid")
+    j = lab.join(sheets.select(*SHEET_KEY, "lem_id"), SHEET_KEY).join(emp.join(rates, "wid"), "wid")
     lines = j.select(
         "lem_id", "wid", "name", "role",
         F.col("reg_hrs").cast("decimal(22,6)").alias("reg_hrs"), F.col("reg_rate").cast("decimal(15,5)").alias("reg_rate"),
@@ -63,7 +63,7 @@ def equipment_sheet(admitted: DataFrame, sheets: DataFrame, units: DataFrame, cu
     eq = admitted.filter(F.col("kind") == "equipment").select("wid", *SHEET_KEY, "hrs")
     units_eq = units.filter(F.col("subtype") == "Equipment").select("wid", "name", "description")
     rates = cur_rates.select("wid", "reg_rate")
-    j = eq.join(sheets.select(*SHEET_KEY, "lem_id"), SHEET_KEY).join(units_eq, "wid").join(rates, "wid")
+    j = eq.join(sheets.select(*SHEET_KEY, "lem_id"), SHEET_KEY).join(units_eq.join(rates, "wid"), "wid")
     lines = j.select("lem_id", F.col("wid").alias("unit_no"), "name", "description",
                      F.col("hrs").cast("decimal(22,6)").alias("hrs"), "reg_rate",
                      (F.col("hrs") * F.col("reg_rate")).cast("decimal(38,10)").alias("total_pay"))
@@ -75,27 +75,42 @@ def equipment_sheet(admitted: DataFrame, sheets: DataFrame, units: DataFrame, cu
     return lines.unionByName(subtotal)
 
 
+def as_of_periods(unit_rates: DataFrame) -> DataFrame:
+    """Each unit's rates as periods that don't overlap: wid, rate_start, _until (exclusive), reg_rate, book.
+
+    From a unit's first equipment rate on, only its equipment rates count, so
+    any day falls in one period at most and a line meets a single rate.
+    """
+    unit = Window.partitionBy("wid")
+    own = F.coalesce(F.col("book") == "equipment", F.lit(False))
+    rates = (unit_rates.select("wid", F.col("calendar_day_start").alias("rate_start"), "book", "recorded_at", "reg_rate")
+             .filter(F.col("rate_start").isNotNull())
+             .withColumn("_first", F.min(F.when(own, F.col("rate_start"))).over(unit))
+             .filter(own | F.col("_first").isNull() | (F.col("rate_start") < F.col("_first"))))
+    latest = rates.groupBy("wid", "rate_start").agg(
+        F.max_by(F.struct("reg_rate", "book"), F.struct("recorded_at", "reg_rate")).alias("_r"))
+    return latest.select("wid", "rate_start", F.lead("rate_start").over(unit.orderBy("rate_start")).alias("_until"),
+                         "_r.reg_rate", "_r.book")
+
+
 def rate_as_of_day(admitted: DataFrame, sheets: DataFrame, unit_rates: DataFrame) -> DataFrame:
     """Each labour/equipment line with the unit's latest rate starting on or before its day.
 
     The equipment book wins over the live book; ends are ignored; lines with
     no candidate drop out.
     """
-    lines = _hours_lines(admitted, sheets)
-    rates = unit_rates.select(F.col("wid").alias("_rwid"), F.col("calendar_day_start").alias("rate_start"),
-                              "book", "recorded_at", F.col("reg_rate").alias("rate"))
-    cands = lines.join(rates, (lines["wid"] == rates["_rwid"]) & (rates["rate_start"] <= lines["calendar_day"]))
-    key = ["kind", "wid", "proj_num", "lem_number"]
-    carried = ["calendar_day", "lem_id", "sheet_description", "reg_hrs", "ot_hrs", "hrs"]
-    best = cands.groupBy(*key).agg(F.max_by(
-        F.struct("rate_start", F.col("rate").alias("reg_rate"), "book", *carried),
-        F.struct((F.col("book") == "equipment").alias("_eq"), "rate_start", "recorded_at", "rate")).alias("_b"))
-    return best.select(*key, *[F.col("_b." + c).alias(c) for c in ["rate_start", "reg_rate", "book", *carried]])
+    lines = _hours_lines(admitted, sheets).select("kind", "wid", "proj_num", "lem_number", "calendar_day", "lem_id",
+                                                  "sheet_description", "reg_hrs", "ot_hrs", "hrs")
+    periods = as_of_periods(unit_rates)
+    day, until = F.col("calendar_day"), F.col("_until")
+    return lines.join(periods, "wid").filter((F.col("rate_start") <= day) & (until.isNull() | (day < until))).select(
+        "kind", "wid", "proj_num", "lem_number", "rate_start", "reg_rate", "book", "calendar_day", "lem_id",
+        "sheet_description", "reg_hrs", "ot_hrs", "hrs")
 
 
 def sheet_payout(as_of_rates: DataFrame, units: DataFrame) -> DataFrame:
     """Lines priced at the as-of rate, overtime at the regular rate, titled and deduplicated."""
-    titled = as_of_rates.join(unit_titles(units), "wid").join(units.select("wid", "name"), "wid")
+    titled = as_of_rates.join(unit_titles(units).join(units.select("wid", "name"), "wid"), "wid")
     labour = F.col("kind") == "labour"
     reg = F.when(labour, F.col("reg_hrs")).otherwise(F.col("hrs"))
     ot = F.when(labour, F.col("ot_hrs"))

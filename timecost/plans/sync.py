@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from timecost.plans import timetracking as tt
 from timecost.plans.stores import TimeTracking
@@ -58,9 +59,8 @@ class TableStore:
         path = os.path.join(self.state_dir, name)
         if not path_exists(self.spark, path):
             return None
-        df = self.spark.read.parquet(path)
-        if "run" not in df.columns:
-            return None
+        # A write that was stopped can leave a folder without any table file, so the schema is declared.
+        df = self.spark.read.schema(StructType([*schema.fields, StructField("run", IntegerType())])).parquet(path)
         return df.filter(F.col("run") < F.lit(self.run)).select(*schema.fieldNames())
 
     def counts(self, name: str) -> DataFrame:
