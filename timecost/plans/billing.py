@@ -85,10 +85,12 @@ def active_projects(timesheets: DataFrame, entries: DataFrame, as_of: datetime =
 
 
 def invoice_lines(lines: DataFrame, active: DataFrame, as_of: datetime = RUN_AS_OF, lookback_days: int = 60,
-                  prefix: str = INVOICE_PREFIX) -> DataFrame:
-    """Lines of active projects over the look-back, numbered by run month, with export position."""
+                  prefix: str = INVOICE_PREFIX, project_id: str | None = None) -> DataFrame:
+    """Lines of active projects, or of one, over the look-back, numbered by run month, with export position."""
     lo, hi = _window_start(as_of, lookback_days)
     ids = active.filter(F.col("project_id").isNotNull()).select("project_id").distinct()
+    if project_id is not None:
+        ids = ids.filter(F.col("project_id") == project_id)
     chosen = (lines.filter(F.col("start_time").between(lo, hi)).join(ids, "project_id", "left_semi")
               .withColumn("number", invoice_number(prefix, as_of, F.col("number"))))
     order = [F.col("project_id").asc_nulls_first(), F.col("number").desc_nulls_last(),
@@ -168,10 +170,10 @@ def run_active_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return active_projects(t.timesheets, t.entries)
 
 
-def run_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_invoice_lines(spark: SparkSession, tables_dir: str, project_id: str | None = None) -> DataFrame:
     t = TimeTracking(spark, tables_dir)
     lines = billable_lines(t.timesheets, t.users, t.entries, t.projects, t.clients)
-    return invoice_lines(lines, active_projects(t.timesheets, t.entries))
+    return invoice_lines(lines, active_projects(t.timesheets, t.entries), project_id=project_id)
 
 
 def run_export_invoices(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

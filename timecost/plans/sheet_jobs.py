@@ -80,9 +80,10 @@ def run_duplicate_sheet_keys(spark, tables_dir):
 def run_number_sheets(spark, tables_dir, out_dir=None):
     s = SheetStore(spark, tables_dir)
     numbered = sheets.number_sheets(s.feeds.day_sheets)
+    out_dir = out_dir or new_run_dir(spark, "number_sheets")
     w = _write(spark, "number_sheets", out_dir, {"numbered": numbered})
     register = s.sheets.unionByName(w["numbered"].select(*s.sheets.columns))
-    _write(spark, "number_sheets_register", None, {"sheets": register})
+    _write(spark, "number_sheets", out_dir, {"sheets": register})
     return w["numbered"]
 
 

@@ -62,10 +62,9 @@ def ingest_lines(spark: SparkSession, source: str, register: DataFrame, units: D
         keys = cand.select(*sheets.LINE_KEY)
         prior = sheets.earliest_lines(stored.join(keys, sheets.LINE_KEY, "left_semi"))
         best = sheets.earliest_lines(prior.unionByName(cand))
-        replaced = prior.join(best, [*sheets.LINE_KEY, *sheets.LINE_COLUMNS[4:]], "left_anti")
-        added = best.join(prior, [*sheets.LINE_KEY, *sheets.LINE_COLUMNS[4:]], "left_anti")
-        delta = _priced(added.select(*sheets.LINE_COLUMNS), register, units, cur_emp, cur_rates, 1).unionByName(
-            _priced(replaced.select(*sheets.LINE_COLUMNS), register, units, cur_emp, cur_rates, -1))
+        before, after = prior.select(*sheets.LINE_COLUMNS), best.select(*sheets.LINE_COLUMNS)
+        delta = _priced(after.subtract(before), register, units, cur_emp, cur_rates, 1).unionByName(
+            _priced(before.subtract(after), register, units, cur_emp, cur_rates, -1))
         write_epoch(delta, log_dir, epoch_id)
 
     drain(spark, source, SHEET_LINES, os.path.join(state_dir, "checkpoint"), handle, max_files_per_trigger)
