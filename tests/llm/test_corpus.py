@@ -107,6 +107,14 @@ def test_repeated_passage_is_cut_once(docs):
         assert "".join((TEXTS[i] or "")[a:b] for a, b in zip(kept[::2], kept[1::2])) == (row.text or "")
 
 
+def test_text_between_repeated_lines_stays(spark):
+    # Made-up pages: a shared header and footer around lists of short lines of their own.
+    header, footer = prose(30, 12), prose(31, 12)
+    pages = ["\n".join([header, *(f"{i} item {k}" for k in range(40)), footer]) for i in range(3)]
+    rows = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate(pages)], SCHEMA)
+    assert {r.doc_id: r.text for r in passage_dedup.cut_repeats(rows).collect()} == dict(enumerate(pages))
+
+
 def test_fuzzy_lines(spark):
     long = prose(20, 80)
     rows = [(0, long + "\nshort line", "en", "s", 0), (1, long.replace(".", "!"), "en", "s", 0), (2, prose(21, 80) + "\n" + long, "en", "s", 0), (3, None, None, None, 0)]

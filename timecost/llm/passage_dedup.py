@@ -1,10 +1,12 @@
-"""Removal of passages that repeat across documents, by hashing the parts of lines.
+"""Removal of passages that repeat across documents, by exact matches of runs of words.
 
-Each line is cut into units that end at punctuation or at an anchor (a word whose hash falls in a fixed
-sixteenth), so that a passage pasted into the middle of a line is still made of the same units.  Units are normalised (ASCII lower case, words only) and their digests grouped
-over the whole corpus.  The occurrence with the smallest (doc_id, place) stays.  Of the others, stretches of
-neighbouring units with ``min_words`` words or more are cut out; their offsets in the original text are kept.
-Units of fewer than ``MIN_UNIT`` words are too common to tell anything: they go along with what surrounds them.
+Texts are read as words (ASCII lower case, any white space between them).  A run of ``min_words`` words that
+stands at two places is a repeat, wherever it starts.  The occurrence with the smallest (doc_id, place) stays and
+all words of the others are cut, so a word is only cut if the same run of words is also found earlier.
+
+A hash for every run of the corpus would take more room than the texts.  So each run first names the smallest hash
+among the shorter runs inside it; neighbours mostly name the same one.  Equal runs name equal hashes, so only the runs
+around a hash that was named at two places are hashed in full.
 
 Edge cases: null texts stay null and blank texts as they are; a passage repeated within one document is cut
 there too; an empty table gives an empty result; other columns pass through untouched.
@@ -17,66 +19,82 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from timecost.llm.words import Texts, Words, hash_runs, slices
+from timecost.llm.words import Texts, Words, hash_runs, shingles, slices
 from timecost.session import stage
 
-MIN_UNIT = 4
-_STOPS = np.zeros(256, bool)
-_STOPS[np.frombuffer(b".,;:?", np.uint8)] = True
-
-
-def split_units(column: pa.Array) -> dict[str, np.ndarray]:
-    """Text index, number, digest, word count and character bounds of each unit of a slice of texts."""
-    texts = Texts.of(column, lower=True)
-    words = Words.of(texts)
-    n = len(words.starts)
-    newlines = np.concatenate([[0], np.cumsum(texts.data == 10)])
-    hashes = words.hashes()
-    last = hashes % np.uint64(16) == 0
-    if n:
-        last |= _STOPS[texts.data[words.ends - 1]]
-        last[:-1] |= newlines[words.starts[1:]] > newlines[words.ends[:-1]]
-        closing = words.bounds[1:][words.counts > 0] - 1
-        last[closing] = True
-    end = np.flatnonzero(last) + 1
-    start = np.concatenate([[0], end[:-1]]).astype(np.int64) if len(end) else end
-    digest = hash_runs(hashes, start, end)
-    chars = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])
-    row = words.rows[start] if n else start
-    place = np.arange(len(end)) - np.searchsorted(row, row)
-    origin = chars[texts.offsets[row]]
-    units = {"row": row, "place": place, "digest": digest.view(np.int64), "n_words": end - start,
-             "first": chars[words.starts[start]] - origin, "after": chars[words.ends[end - 1]] - origin}
-    long = units["n_words"] >= MIN_UNIT
-    units = {k: v[long] for k, v in units.items()}
-    units["place"] = np.arange(len(units["row"])) - np.searchsorted(units["row"], units["row"])
-    return units
-
-
-def hash_units(documents: DataFrame) -> DataFrame:
-    """One row per unit of each whole text."""
+
+def name_runs(column: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text index, place and hash of each shorter run that a run of ``min_words`` words names."""
+    words = Words.of(Texts.of(column, lower=True))
+    size = min_words // 2 + 1
+    inside = min_words - size + 1
+    hashes, first = shingles(words.hashes(), words.bounds, size)
+    n = max(len(hashes) - inside + 1, 0)
+    least, at = hashes[:n].copy(), np.arange(n)
+    for k in range(1, inside):
+        less = hashes[k:n + k] < least
+        least[less] = hashes[k:n + k][less]
+        at[less] = np.flatnonzero(less) + k
+    row = words.rows[first]
+    at = at[row[:n] == row[inside - 1:]] if n else at
+    named = np.zeros(len(hashes), bool)
+    named[at] = True
+    row, first = row[named], first[named]
+    return row, first - words.bounds[row], hashes[named]
+
+
+def find_places(documents: DataFrame, min_words: int) -> DataFrame:
+    """doc_id and the places around which runs of words may repeat."""
+    def run(batches):
+        for part in slices(batches):
+            row, place, digest = name_runs(part.column("text"), min_words)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(row)), pa.array(place.astype(np.int32)), pa.array(digest.view(np.int64))],
+                                             ["doc_id", "place", "digest"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    named = documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, place int, digest long")  # cheaper to read twice than to store
+    again = named.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest")
+    return stage(named.join(again, "digest").groupBy("doc_id").agg(F.collect_list("place").alias("places")))
+
+
+def hash_places(documents: DataFrame, places: DataFrame, min_words: int) -> DataFrame:
+    """One row per run of ``min_words`` words around the given places; ``span`` has its first character in the upper half and its end in the lower."""
     def run(batches):
         for part in slices(batches):
-            units = split_units(part.column("text"))
+            texts = Texts.of(part.column("text"), lower=True)
+            words = Words.of(texts)
+            near = part.column("places")
+            row = np.repeat(np.arange(part.num_rows), near.value_lengths().to_numpy())
+            at = words.bounds[row] + near.flatten().to_numpy()
+            change = np.zeros(len(words.starts) + 1, np.int64)
+            np.add.at(change, np.maximum(at - (min_words - min_words // 2 - 1), words.bounds[row]), 1)
+            np.add.at(change, at + 1, -1)
+            start = np.flatnonzero(np.cumsum(change[:-1]) > 0)
+            row = words.rows[start]
+            whole = start + min_words <= words.bounds[row + 1]
+            start, row = start[whole], row[whole]
+            chars = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])
+            origin = chars[texts.offsets[row]]
+            span = (chars[words.starts[start]] - origin) << 32 | chars[words.ends[start + min_words - 1]] - origin
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(units["row"])), *(pa.array(units[c].astype(np.int32)) for c in ("place", "n_words", "first", "after")),
-                 pa.array(units["digest"])], ["doc_id", "place", "n_words", "first", "after", "digest"])
+                [part.column("doc_id").take(pa.array(row)), pa.array(span), pa.array(hash_runs(words.hashes(), start, start + min_words).view(np.int64))],
+                ["doc_id", "span", "digest"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, place int, n_words int, first int, after int, digest long")
+    return documents.select("doc_id", "text").join(places, "doc_id").mapInArrow(
+        run, f"doc_id {kind}, span long, digest long")
 
 
 def find_repeats(documents: DataFrame, min_words: int = 20) -> DataFrame:
-    """One row per passage to cut: doc_id, ``first`` (characters before it), ``after`` (its end) and ``n_words``."""
-    units = stage(hash_units(documents))
-    kept = stage(units.groupBy("digest").agg(F.min(F.struct("doc_id", "place")).alias("keep"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "keep"))
-    again = units.join(kept, "digest").where(~F.struct("doc_id", "place").eqNullSafe(F.col("keep")))
-    in_order = Window.partitionBy("doc_id").orderBy("place")
-    stretch = again.withColumn("stretch", F.col("place") - F.row_number().over(in_order))
-    return (stretch.groupBy("doc_id", "stretch")
-            .agg(F.min("first").alias("first"), F.max("after").alias("after"), F.sum("n_words").alias("n_words"))
-            .where(F.col("n_words") >= min_words).drop("stretch"))
+    """One row per passage to cut: doc_id, ``first`` (characters before it) and ``after`` (its end)."""
+    found = stage(hash_places(documents, find_places(documents, min_words), min_words))
+    kept = stage(found.groupBy("digest").agg(F.min(F.struct("doc_id", "span")).alias("keep"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "keep"))
+    again = (found.join(kept, "digest").where(~F.struct("doc_id", "span").eqNullSafe(F.col("keep")))
+             .select("doc_id", F.shiftright("span", 32).cast("int").alias("first"), F.col("span").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("after")))
+    in_order = Window.partitionBy("doc_id").orderBy("first")
+    apart = F.coalesce(F.col("first") > F.lag("after").over(in_order), F.lit(False))
+    stretch = again.withColumn("_new", apart.cast("int")).withColumn("stretch", F.sum("_new").over(in_order))
+    return stage(stretch.groupBy("doc_id", "stretch").agg(F.min("first").alias("first"), F.max("after").alias("after")).drop("stretch"))
 
 
 def cut_repeats(documents: DataFrame, min_words: int = 20) -> DataFrame:

@@ -22,6 +22,9 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+#: Whether Spark deletes a query's shuffle files when it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, app_name: str = "timecost",
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -69,8 +72,14 @@ def stage(df):
     The table is written once as Parquet under the session's checkpoint folder
     (shared on a cluster) and read back: later steps scan the stored files, and
     a lost executor re-reads them instead of recomputing from the raw feeds.
+    Shuffle files of the write are of no use afterwards and are given back at once.
     """
     spark = df.sparkSession
     path = os.path.join(storage_root(spark), "timecost-stage", uuid.uuid4().hex)
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
