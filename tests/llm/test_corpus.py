@@ -115,6 +115,23 @@ def test_text_between_repeated_lines_stays(spark):
     assert {r.doc_id: r.text for r in passage_dedup.cut_repeats(rows).collect()} == dict(enumerate(pages))
 
 
+def test_every_repeated_run_of_words_is_cut(spark):
+    rng = random.Random(9)
+    fresh = lambda n: ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)]
+    passages = [fresh(n) for n in (20, 21, 35, 50, 51, 60) for _ in range(4)]
+    said = [fresh(rng.randrange(30)) + p + fresh(rng.randrange(30)) for p in passages * 2] + [["so"] * 70, fresh(19) * 3]
+    expected, seen = {}, set()
+    for i, text in enumerate(said):
+        cut = set()
+        for k in range(len(text) - 19):
+            run = tuple(text[k:k + 20])
+            cut |= set(range(k, k + 20)) if run in seen else set()
+            seen.add(run)
+        expected[i] = [w for k, w in enumerate(text) if k not in cut]
+    rows = spark.createDataFrame([(i, " ".join(t), "en", "s", 0) for i, t in enumerate(said)], SCHEMA)
+    assert {r.doc_id: words(r.text) for r in passage_dedup.cut_repeats(rows).collect()} == expected
+
+
 def test_fuzzy_lines(spark):
     long = prose(20, 80)
     rows = [(0, long + "\nshort line", "en", "s", 0), (1, long.replace(".", "!"), "en", "s", 0), (2, prose(21, 80) + "\n" + long, "en", "s", 0), (3, None, None, None, 0)]
