@@ -72,6 +72,15 @@ def test_quality_limits_follow_the_source(spark):
     assert not kept.pop(1000) and all(kept.values())
 
 
+def test_repeats_stand_out_in_a_clean_source(spark):
+    texts = {i: prose(i, 100) for i in range(300)}
+    for i, n in ((1000, 5), (1001, 8)):  # 10 and 16 words of 100 in passages that repeat
+        said = prose(i, 100 - n)[:-1]
+        texts[i] = f"{said} {' '.join(said.split()[:n])}"
+    rows = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in texts.items()], SCHEMA)
+    assert [r.doc_id for r in quality_rules.judge(rows, min_documents=100).collect() if not r.kept] == [1001]
+
+
 def test_exact_copies(docs):
     groups = collections.defaultdict(list)
     plain = [re.sub(r"[\x20\x09-\x0D]+", " ", t or "") for t in TEXTS]

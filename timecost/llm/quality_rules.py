@@ -26,11 +26,12 @@ _SYMBOLS[np.frombuffer(b"#*$%&|<>", np.uint8)] = True
 MEASURES = ("word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 #: Ratio to watch, whether low values count too, and the least spread taken for the middle half, so
-#: that a very even group doesn't reject ordinary variation.
+#: that a very even group doesn't reject ordinary variation.  Six times the one for repeated words stays below
+#: the fixed cutoff of a fifth, so that a source without repeats has a stricter limit of its own.
 RATIOS = {
     "word_length": ("try_divide(word_chars, n_words)", True, 0.5),
     "symbol_share": ("try_divide(n_symbols, n_words)", False, 0.02),
-    "repeat_share": ("try_divide(n_repeat_words, n_words)", False, 0.05),
+    "repeat_share": ("try_divide(n_repeat_words, n_words)", False, 0.02),
     "dup_line_share": ("try_divide(n_dup_lines, n_words)", False, 0.01),
 }
 
