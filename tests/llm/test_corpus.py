@@ -106,6 +106,14 @@ def test_near_copies(docs, size):
     assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_very_short_near_copies(spark):
+    rng = random.Random(3)
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=7)) for _ in range(8)) for _ in range(400)]
+    rows = [(2 * i + k, t.rsplit(" ", 1)[0] if k else t, "en", "s", 0) for i, t in enumerate(texts) for k in (0, 1)]
+    found = {r.doc_id: r.component_id for r in near_dedup.find_groups(spark.createDataFrame(rows, SCHEMA), 4).collect()}
+    assert found == {i: i - i % 2 for i in range(800)}
+
+
 def test_repeated_passage_is_cut_once(docs):
     rows = {r.doc_id: r for r in passage_dedup.cut_repeats(docs).collect()}
     middle = PASSAGE[80:-80]

@@ -5,7 +5,8 @@
 2. Documents with equal sets are represented by the one with the smallest id.
 3. Bands of registers bring similar representatives together.  Within a band's group the share of equal
    registers, corrected for chance collisions, estimates the Jaccard similarity.  Pairs that may reach the
-   threshold join clusters; only enough of them to keep a cluster connected leave the task.
+   threshold, and those of small sets whose sizes allow it, join clusters; only enough of them to keep a cluster
+   connected leave the task.
 4. Within each cluster all pairs are decided exactly, on full sets, by one matrix product.
 5. Connected components of the confirmed links are the groups.
 
@@ -35,6 +36,9 @@ _ID_BITS = 50  # a shingle's hash; the 14 bits above hold its text's place in a
 #: How far an estimate may fall short: five standard deviations at similarity 0.8.
 SLACK = 0.127
 
+#: Below so many shingles registers borrow so much from each other that the estimate can't be relied on.
+FEW = 32
+
 _ONE = np.uint64(1)
 _ID_MASK = (_ONE << np.uint64(_ID_BITS)) - _ONE
 #: Where an empty register looks for a value, attempt by attempt (the same for all documents).
@@ -160,7 +164,9 @@ def find_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80)
 
             def similar(a, b):
                 chance = 2.0 ** -MANTISSA_BITS * n[a] * n[b] / (n[a] + n[b]) ** 2
-                return ((registers[a] == registers[b]).mean(1) - chance) / (1 - chance) >= percent / 100 - SLACK
+                near = ((registers[a] == registers[b]).mean(1) - chance) / (1 - chance) >= percent / 100 - SLACK
+                less, more = np.minimum(n[a], n[b]), np.maximum(n[a], n[b])
+                return near | (less < FEW) & (100 * less >= percent * more)
 
             a, b = spanning_links(part.column("part").to_numpy(), similar)
             yield pa.RecordBatch.from_arrays([doc_id.take(pa.array(a)), doc_id.take(pa.array(b))], ["a", "b"])
