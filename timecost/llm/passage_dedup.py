@@ -6,7 +6,7 @@ all words of the others are cut, so a word is only cut if the same run of words
 
 A hash for every run of the corpus would take more room than the texts.  So each run first names the smallest hash
 among the shorter runs inside it; neighbours mostly name the same one.  Equal runs name equal hashes, so only the runs
-around a hash that was named at two places are hashed in full.
+that name a hash found at two places are hashed in full.
 
 Edge cases: null texts stay null and blank texts as they are; a passage repeated within one document is cut
 there too; an empty table gives an empty result; other columns pass through untouched.
@@ -23,31 +23,31 @@ from timecost.llm.words import Texts, Words, hash_runs, shingles, slices
 from timecost.session import stage
 
 
-def name_runs(column: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text index, place and hash of each shorter run that a run of ``min_words`` words names."""
-    words = Words.of(Texts.of(column, lower=True))
+def name_runs(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word of each run of ``min_words`` words, and first word and hash of the shorter run that it names."""
     size = min_words // 2 + 1
     inside = min_words - size + 1
     hashes, first = shingles(words.hashes(), words.bounds, size)
     n = max(len(hashes) - inside + 1, 0)
     least, at = hashes[:n].copy(), np.arange(n)
     for k in range(1, inside):
-        less = hashes[k:n + k] < least
-        least[less] = hashes[k:n + k][less]
-        at[less] = np.flatnonzero(less) + k
+        less = np.flatnonzero(hashes[k:n + k] < least)
+        least[less] = hashes[less + k]
+        at[less] = less + k
     row = words.rows[first]
-    at = at[row[:n] == row[inside - 1:]] if n else at
-    named = np.zeros(len(hashes), bool)
-    named[at] = True
-    row, first = row[named], first[named]
-    return row, first - words.bounds[row], hashes[named]
+    whole = row[:n] == row[len(row) - n:]
+    return first[:n][whole], first[at[whole]], least[whole]
 
 
 def find_places(documents: DataFrame, min_words: int) -> DataFrame:
-    """doc_id and the places around which runs of words may repeat."""
+    """doc_id and the places of named hashes that repeat."""
     def run(batches):
         for part in slices(batches):
-            row, place, digest = name_runs(part.column("text"), min_words)
+            words = Words.of(Texts.of(part.column("text"), lower=True))
+            _, named, digest = name_runs(words, min_words)
+            named, once = np.unique(named, return_index=True)
+            row, digest = words.rows[named], digest[once]
+            place = named - words.bounds[row]
             yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(row)), pa.array(place.astype(np.int32)), pa.array(digest.view(np.int64))],
                                              ["doc_id", "place", "digest"])
 
@@ -58,21 +58,18 @@ def find_places(documents: DataFrame, min_words: int) -> DataFrame:
 
 
 def hash_places(documents: DataFrame, places: DataFrame, min_words: int) -> DataFrame:
-    """One row per run of ``min_words`` words around the given places; ``span`` has its first character in the upper half and its end in the lower."""
+    """One row per run of ``min_words`` words that names one of the given places; ``span`` has its first character in the upper half and its end in the lower."""
     def run(batches):
         for part in slices(batches):
             texts = Texts.of(part.column("text"), lower=True)
             words = Words.of(texts)
             near = part.column("places")
             row = np.repeat(np.arange(part.num_rows), near.value_lengths().to_numpy())
-            at = words.bounds[row] + near.flatten().to_numpy()
-            change = np.zeros(len(words.starts) + 1, np.int64)
-            np.add.at(change, np.maximum(at - (min_words - min_words // 2 - 1), words.bounds[row]), 1)
-            np.add.at(change, at + 1, -1)
-            start = np.flatnonzero(np.cumsum(change[:-1]) > 0)
+            wanted = np.zeros(len(words.starts), bool)
+            wanted[words.bounds[row] + near.flatten().to_numpy()] = True
+            start, named, _ = name_runs(words, min_words)
+            start = start[wanted[named]]
             row = words.rows[start]
-            whole = start + min_words <= words.bounds[row + 1]
-            start, row = start[whole], row[whole]
             chars = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])
             origin = chars[texts.offsets[row]]
             span = (chars[words.starts[start]] - origin) << 32 | chars[words.ends[start + min_words - 1]] - origin
