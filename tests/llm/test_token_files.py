@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from timecost.llm import token_files
-from timecost.llm.word_lexicon import default_vocabulary, encode_documents
+from timecost.llm.word_lexicon import default_vocabulary, load
 
 # Made-up texts; a quotation mark is the token whose id also ends documents.
 TEXTS = ['say "so" "', None, "", " \n", "a b c", 'x" ' * 3000, "Été <|endoftext|> 42", "same", "same"]
@@ -19,7 +19,7 @@ def test_documents_read_back(spark, scratch):
 
     tokenizer = Tokenizer.from_file(default_vocabulary())
     documents = spark.createDataFrame([(3 * i, t, "?", None) for i, t in enumerate(TEXTS)] + [(None, "nobody's", "?", None)], SCHEMA).repartition(3)
-    token_files.write_token_files(encode_documents(documents), f"{scratch}/ids", 49408, 1, file_ids=500, block_ids=64)
+    token_files.write_token_files(documents, f"{scratch}/ids", 1, file_ids=500, block_ids=64)
     read = token_files.read_token_files(spark, f"{scratch}/ids")
     ids = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in read.collect()}
     expected = {3 * i: tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for i, t in enumerate(TEXTS)}
@@ -47,7 +47,17 @@ def test_any_stretch_of_ids(width, scratch):
         assert file.ids(a, b).tolist() == ids[a:b].tolist()
 
 
+def test_forgotten_words_are_merged_again(monkeypatch):
+    import pyarrow as pa
+
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 1)
+    encoder = token_files.Encoder(load(default_vocabulary()))
+    texts = pa.array(["alpha beta", None, "beta gamma 12", "<|endoftext|>!"])
+    first, again = encoder.encode(texts, 1), encoder.encode(texts, 1)
+    assert first[0].tolist() == again[0].tolist() and first[1].tolist() == again[1].tolist() == [3, 1, 5, 3]
+
+
 def test_no_documents(spark, scratch):
     none = spark.createDataFrame([], SCHEMA)
-    token_files.write_token_files(encode_documents(none), f"{scratch}/ids", 49408, 1)
+    token_files.write_token_files(none, f"{scratch}/ids", 1)
     assert token_files.summarize(token_files.read_token_files(spark, f"{scratch}/ids")).count() == 0

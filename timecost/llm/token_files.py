@@ -1,7 +1,7 @@
 """Token ids in binary files, each id in as few bits as the vocabulary needs.
 
-Spark sorts the encoded documents by ``doc_id`` and writes them as files of whole documents.  A file (little-endian)
-holds the header ``FIELDS``, the byte offset of each block of ids, the end of each document, its doc_id, a flag where
+Spark sorts the documents by ``doc_id``; each task encodes its share and writes files of whole documents, so that only
+texts are shuffled and ids are stored once.  A file (little-endian) holds the header ``FIELDS``, the byte offset of each block of ids, the end of each document, its doc_id, a flag where
 that is null, and the blocks.  Any stretch of ids can be read from the blocks that hold it, also from a memory map.
 Files carry the number of the task that wrote them and its ids before the file, so the place of a document among all
 ids follows from one total per task.
@@ -20,14 +20,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from timecost.llm.word_lexicon import default_vocabulary, encode_documents, load
-from timecost.llm.words import slices
+from timecost.llm.word_lexicon import Vocabulary, default_vocabulary, find_words, load
+from timecost.llm.words import runs, slices
 from timecost.session import new_run_dir, stage
 
 #: A file is closed once it holds so many ids.
 FILE_IDS = 4 << 20
 #: Ids in a block: a multiple of 8, so that each block begins at a byte.
 BLOCK_IDS = 1 << 16
+#: Texts are encoded in slices of so many bytes.
+SLICE = 4 << 20
+#: A worker forgets its words once it knows so many.
+KNOWN_WORDS = 500_000
 FIELDS = ("width", "block_ids", "n_ids", "n_documents", "task", "ids_before")
 
 
@@ -78,32 +82,64 @@ class TokenFile:
         return np.concatenate(out)
 
 
-def write_token_files(encoded: DataFrame, path: str, n_vocabulary: int, end_id: int, file_ids: int = FILE_IDS, block_ids: int = BLOCK_IDS) -> None:
-    """Write doc_id and ``ids`` (32-bit little-endian) in doc_id order, with ``end_id`` behind each document."""
-    width = max(1, (n_vocabulary - 1).bit_length())
+class Encoder:
+    """Encodes texts as the vocabulary's own tokenizer does, merging each word once as long as it is remembered."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self.forget()
+
+    def forget(self) -> None:
+        self.place: dict[bytes, int] = {}
+        self.counts, self.ids = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each with ``end_id`` behind it, and how many each has."""
+        codes, words, distinct = find_words(texts, self.vocabulary)
+        if len(self.place) > KNOWN_WORDS:
+            self.forget()
+        if new := [w for w in distinct if w not in self.place]:
+            ids, counts = self.vocabulary.merge(new)
+            self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
+            self.counts, self.ids = np.concatenate([self.counts, counts]), np.concatenate([self.ids, ids])
+        # Codes beyond the distinct words stand for special tokens; the last code ends a text.
+        single = np.array([*self.vocabulary.special.values(), end_id])
+        table, counts = np.concatenate([self.ids, single]), np.concatenate([self.counts, np.ones(len(single), np.int64)])
+        place = np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))
+        place = np.concatenate([place, len(self.counts) + np.arange(len(single))])
+        ends = np.cumsum(words)
+        at = place[np.insert(codes, ends, len(place) - 1)]
+        n = counts[at]
+        ids = table[np.repeat((np.cumsum(counts) - counts)[at], n) + runs(n)]
+        return ids, np.diff(np.cumsum(n)[ends + np.arange(len(ends))], prepend=0)
+
+
+def write_token_files(documents: DataFrame, path: str, end_id: int, vocabulary: str | None = None,
+                      file_ids: int = FILE_IDS, block_ids: int = BLOCK_IDS) -> None:
+    """Write the ids of each whole ``text`` in doc_id order, with ``end_id`` behind each document."""
+    vocabulary = vocabulary or default_vocabulary()
 
     def run(batches):
         task, before = TaskContext.get().partitionId(), 0
+        encoder = Encoder(load(vocabulary))
+        width = max(1, (len(encoder.vocabulary.tokens) - 1).bit_length())
         held: list[tuple] = []
 
         def close():
             ids, sizes, doc_ids = zip(*held)
-            held.clear()
-            return np.concatenate(ids), np.concatenate(sizes), pa.concat_arrays(doc_ids)
-
-        for part in slices(batches, "ids"):
-            column = part.column("ids").fill_null(b"")
-            sizes = np.array([len(x) // 4 for x in column.to_pylist()], np.int64)
-            ids = np.frombuffer(b"".join(column.to_pylist()), "<u4")
-            held.append((np.insert(ids, np.cumsum(sizes), end_id), sizes + 1, part.column("doc_id")))
-            if sum(len(h[0]) for h in held) >= file_ids:
-                whole = close()
-                yield pa.RecordBatch.from_arrays([pa.array([build_file(*whole, width, block_ids, task, before)], pa.binary())], ["file"])
-                before += len(whole[0])
+            content = build_file(np.concatenate(ids), np.concatenate(sizes), pa.concat_arrays(doc_ids), width, block_ids, task, before)
+            return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["file"])
+
+        for part in slices(batches, max_bytes=SLICE):
+            ids, sizes = encoder.encode(part.column("text"), end_id)
+            held.append((ids.astype(np.uint32), sizes, part.column("doc_id")))
+            if (n := sum(len(h[0]) for h in held)) >= file_ids:
+                yield close()
+                before, held = before + n, []
         if held:
-            yield pa.RecordBatch.from_arrays([pa.array([build_file(*close(), width, block_ids, task, before)], pa.binary())], ["file"])
+            yield close()
 
-    ordered = stage(encoded.select(F.col("doc_id").cast("long"), "ids")).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    ordered = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     # The text writer puts the bytes of a value down as they are, with a line feed behind, which readers ignore.
     ordered.mapInArrow(run, "file binary").select(F.col("file").cast("string")).write.option("maxRecordsPerFile", 1).text(path)
 
@@ -140,8 +176,6 @@ def summarize(documents: DataFrame) -> DataFrame:
 
 def run_token_files(spark: SparkSession, tables_dir: str, vocabulary: str | None = None, end_id: int = 1) -> DataFrame:
     """Encode the documents under ``tables_dir``, write their ids to files, and describe what the files hold."""
-    vocabulary = vocabulary or default_vocabulary()
     path = os.path.join(new_run_dir(spark, "token_files"), "ids")
-    encoded = encode_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), vocabulary)
-    write_token_files(encoded, path, len(load(vocabulary).tokens), end_id)
+    write_token_files(spark.read.parquet(f"{tables_dir}/documents.parquet"), path, end_id, vocabulary)
     return summarize(read_token_files(spark, path))
