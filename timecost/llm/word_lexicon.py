@@ -143,7 +143,7 @@ def find_words(column: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np
     of_text = np.searchsorted(starts, texts.offsets)
     counts = np.diff(of_text)
 
-    if len(rare := np.flatnonzero(texts.sums(hard))):
+    if len(rare := np.unique(np.searchsorted(texts.offsets, np.flatnonzero(hard), side="right") - 1)):
         said = [[w for chunk in _BLANKS.split(column[i].as_py()) for w in vocabulary.split(chunk)] for i in rare.tolist()]
         place = {w: i for i, w in enumerate(distinct)}
         for word in (w.encode() for words in said for w in words if isinstance(w, str)):
