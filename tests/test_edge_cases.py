@@ -133,9 +133,9 @@ def test_sheet_key_update_moves_equipment_lines_or_refuses(spark):
     units, shts, admitted = sheet_state(spark)
     mapping = spark.createDataFrame([("J1", 0, "J1", 10), ("J1", 1, "J1", 11), ("J1", 2, "J1", 0)],
                                     "proj_num string, lem_number int, new_proj_num string, new_lem_number int")
-    report, new_sheets, new_lines = maintenance.cascade_sheet_key_update(shts, admitted, mapping)
+    report, new_sheets, new_lines = maintenance.move_sheet_keys(shts, admitted, mapping)
     assert {(r.lem_number, r.outcome) for r in report.collect()} == {
-        (0, "moved"), (1, "refused: restricting lines"), (2, "refused: key taken")}
+        (0, "moved"), (1, "has lines"), (2, "key taken")}
     assert sorted(r.lem_id for r in new_sheets.collect()) == ["J1-001", "J1-002", "J1-010"]
     assert sorted((r.kind, r.lem_number) for r in new_lines.collect()) == [
         ("equipment", 1), ("equipment", 10), ("labour", 1)]

@@ -115,7 +115,7 @@ def test_version_rates_golden_scenario(spark):
     assert got == [("WID_E001", date(2024, 2, 2), None, D(20)),
                    ("WID_EMP001", date(2024, 2, 2), date(2024, 2, 15), D(20)),
                    ("WID_EMP001", date(2024, 3, 1), None, D(25))]
-    assert [r.reason for r in out.rejects.collect()] == ["no matching rate"]
+    assert [r.reason for r in out.rejects.collect()] == ["no match"]
 
 
 def test_version_rates_rate_only_and_end_only(spark):
@@ -126,7 +126,7 @@ def test_version_rates_rate_only_and_end_only(spark):
     out = rates.version_rates(history, changes, as_of=date(2024, 2, 15))
     got = sorted((r.wid, r.calendar_day_start, r.calendar_day_end, r.reg_rate) for r in out.rows.collect())
     assert ("WID_EMP001", date(2024, 2, 15), None, D(22)) in got
-    assert [r.reason for r in out.rejects.collect()] == ["nothing to change"]
+    assert [r.reason for r in out.rejects.collect()] == ["no change"]
 
 
 def test_sequential_versioning_sees_earlier_changes(spark):

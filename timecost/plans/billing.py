@@ -102,6 +102,14 @@ def invoice_lines(lines: DataFrame, active: DataFrame, as_of: datetime = RUN_AS_
     return numbered.select(*LINE_COLUMNS, "project_id", "position")
 
 
+def project_invoice(lines: DataFrame, project_id: str, as_of: datetime = RUN_AS_OF, days: int = 10) -> DataFrame:
+    """One project's billable lines of the last ``days`` days, with bare project codes as numbers; headers come first."""
+    lo, hi = _window_start(as_of, days)
+    chosen = lines.filter((F.col("project_id") == project_id) & F.col("start_time").between(lo, hi))
+    order = [F.col("number").desc_nulls_last(), *(F.col(c).asc_nulls_first() for c in ("start_time", "end_time", "name", "row", "unit_cost"))]
+    return global_row_number(chosen, order, "position").select("position", *LINE_COLUMNS)
+
+
 def invoice_csv_lines(invoice: DataFrame) -> DataFrame:
     """The export as numbered text lines: header, each project's rows, then a blank line."""
     body = invoice.select(F.lit(1).alias("_grp"), "project_id", F.col("position").alias("_pos"),
@@ -176,6 +184,11 @@ def run_invoice_lines(spark: SparkSession, tables_dir: str, project_id: str | No
     return invoice_lines(lines, active_projects(t.timesheets, t.entries), project_id=project_id)
 
 
+def run_project_invoice(spark: SparkSession, tables_dir: str, project_id: str = "64a40404947f189a016c6290") -> DataFrame:
+    t = TimeTracking(spark, tables_dir)
+    return project_invoice(billable_lines(t.timesheets, t.users, t.entries, t.projects, t.clients), project_id)
+
+
 def run_export_invoices(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``invoices.csv`` (ordered text part files) and return its numbered lines."""
     out_dir = out_dir or new_run_dir(spark, "export_invoices")

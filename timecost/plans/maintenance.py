@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timecost.functions.text import sheet_id
-from timecost.plans.sheets import SHEET_KEY
+from timecost.operators.renames import mark_conflicts
+from timecost.plans.sheets import SHEET_KEY, member
+from timecost.session import stage
 
 PURGE_BEFORE = date(2025, 3, 1)
 # Units a guard lets through: legacy People/ThirdParty map to these categories.
@@ -65,37 +67,26 @@ def delete_units_guarded(units: DataFrame, requests: DataFrame, guard: str = "me
     return report, units.join(gone, "wid", "left_anti")
 
 
-def cascade_sheet_key_update(sheets: DataFrame, admitted: DataFrame, mapping: DataFrame):
-    """``(report, sheets, lines)`` after moving sheets to new keys.
+def move_sheet_keys(sheets: DataFrame, admitted: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(report, sheets, lines)`` after moving sheets to requested new keys.
 
-    ``mapping`` holds ``proj_num, lem_number, new_proj_num, new_lem_number``.
-    A move is refused while labour, material or subcontract lines reference
-    the sheet (they restrict), when the new key is taken, or when several
-    requests name the same old or new key; equipment lines follow the sheet.
+    ``requests`` holds ``proj_num, lem_number, new_proj_num, new_lem_number``; repeated ones count once.  All are judged
+    against the sheets as they are: a sheet moves if no other request has its old or new key, no sheet has the new key,
+    and it has no labour, material or subcontract line.  Its equipment lines take the new key.
     """
     new_key = ["new_proj_num", "new_lem_number"]
-    restricting = admitted.filter(F.col("kind") != "equipment").select(*SHEET_KEY).distinct() \
-        .withColumn("_restricted", F.lit(True))
-    taken = sheets.select(F.col("proj_num").alias("new_proj_num"), F.col("lem_number").alias("new_lem_number"),
-                          F.lit(True).alias("_taken"))
-    moving = mapping.join(sheets.select(*SHEET_KEY), SHEET_KEY, "left_semi").dropDuplicates([*SHEET_KEY, *new_key])
-    for key, flag in ((SHEET_KEY, "_old_clash"), (new_key, "_new_clash")):
-        clashes = moving.groupBy(*key).agg((F.count(F.lit(1)) > 1).alias(flag))
-        moving = moving.join(clashes, key)
-    checked = moving.join(restricting, SHEET_KEY, "left").join(taken, ["new_proj_num", "new_lem_number"], "left")
-    report = checked.select(*SHEET_KEY, "new_proj_num", "new_lem_number",
-                            F.when(F.col("_restricted"), F.lit("refused: restricting lines"))
-                            .when(F.col("_taken"), F.lit("refused: key taken"))
-                            .when(F.col("_old_clash") | F.col("_new_clash"), F.lit("refused: conflicting requests"))
-                            .otherwise(F.lit("moved")).alias("outcome"))
-    moves = report.filter(F.col("outcome") == "moved").select(*SHEET_KEY, "new_proj_num", "new_lem_number")
-    new_sheets = sheets.join(moves, SHEET_KEY, "left").select(
-        F.coalesce("new_proj_num", "proj_num").alias("proj_num"),
-        F.coalesce("new_lem_number", "lem_number").alias("lem_number"),
-        *[c for c in sheets.columns if c not in SHEET_KEY])
-    new_sheets = new_sheets.withColumn("lem_id", sheet_id("proj_num", "lem_number"))
-    new_lines = admitted.join(moves, SHEET_KEY, "left").select(
-        *[F.coalesce("new_proj_num", "proj_num").alias("proj_num") if c == "proj_num"
-          else F.coalesce("new_lem_number", "lem_number").alias("lem_number") if c == "lem_number"
-          else F.col(c) for c in admitted.columns])
-    return report, new_sheets, new_lines
+    equipment = F.col("kind") == "equipment"
+    lines = admitted.groupBy(*SHEET_KEY).agg(F.count_if(equipment).alias("_equipment"), F.count_if(~equipment).alias("_other"))
+    judged = member(mark_conflicts(requests, SHEET_KEY, new_key), SHEET_KEY, sheets, SHEET_KEY, "_known")
+    judged = member(judged, new_key, sheets, SHEET_KEY, "_taken").join(lines, SHEET_KEY, "left")
+    outcome = (F.when(~F.col("_known"), "unknown sheet").when(F.col("_conflict"), "conflict").when(F.col("_taken"), "key taken")
+               .when(F.col("_other") > 0, "has lines").otherwise("moved"))
+    report = stage(judged.select(*SHEET_KEY, *new_key, outcome.alias("outcome"),
+                                 F.when(outcome == "moved", F.coalesce("_equipment", F.lit(0))).otherwise(0).cast("bigint").alias("equipment_lines")))
+    moves = report.where(F.col("outcome") == "moved").select(*SHEET_KEY, *new_key)
+
+    def moved(table: DataFrame) -> DataFrame:
+        keyed = table.join(moves, SHEET_KEY, "left")
+        return keyed.withColumns({k: F.coalesce(n, k) for k, n in zip(SHEET_KEY, new_key)}).select(*table.columns)
+
+    return report, moved(sheets).withColumn("lem_id", sheet_id("proj_num", "lem_number")), moved(admitted)

@@ -175,16 +175,16 @@ def version_rates(history: DataFrame, changes: DataFrame, as_of: date = RUN_DATE
     """Apply each unit's first requested change: close its open rows at ``as_of``, append the new rate."""
     versioning = changes.filter(F.col("old_start").isNotNull())
     winners, losers = split_winners(versioning, ["wid"],
-                                    ["requested_at", "new_start", "new_end", "new_rate", "old_start"])
+                                    ["requested_at", "new_start", "old_start", "new_end", "new_rate"])
     matched = history.select("wid", F.col("calendar_day_start").alias("old_start"),
                              F.col("reg_rate").alias("_old_rate"), F.lit(True).alias("_matched"))
     cand = winners.join(matched, ["wid", "old_start"], "left").withColumn(
         "_start", F.coalesce("new_start", F.lit(as_of)))
     cand = member(cand, ["wid", "_start"], history, ["wid", "calendar_day_start"], "_exists")
     checked = reject_when(cand, [
-        ("no matching rate", F.col("_matched").isNull()),
-        ("nothing to change", F.col("new_start").isNull() & F.col("new_rate").isNull()),
-        ("rate already exists", F.col("_exists")),
+        ("no match", F.col("_matched").isNull()),
+        ("no change", F.col("new_start").isNull() & F.col("new_rate").isNull()),
+        ("key exists", F.col("_exists")),
     ])
     accepted = checked.rows
     closed_units = accepted.select("wid", F.lit(True).alias("_close"))
@@ -196,7 +196,7 @@ def version_rates(history: DataFrame, changes: DataFrame, as_of: date = RUN_DATE
                                F.col("new_end").alias("calendar_day_end"),
                                F.coalesce("new_rate", "_old_rate").alias("reg_rate"))
     cols = changes.columns
-    rejects = losers.select(*cols).withColumn("reason", F.lit("superseded change")).unionByName(
+    rejects = losers.select(*cols).withColumn("reason", F.lit("not first")).unionByName(
         checked.rejects.select(*cols, "reason"))
     return Checked(kept.unionByName(appended), rejects)
 

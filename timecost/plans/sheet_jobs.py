@@ -10,8 +10,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timecost.functions.text import sheet_id
 from timecost.operators.constraints import Checked
-from timecost.plans import costing, maintenance, rates, sheets
+from timecost.plans import costing, job_register, maintenance, rates, sheets
 from timecost.session import new_run_dir, stage
 from timecost.sources.feeds import Tables
 
@@ -35,6 +36,12 @@ class SheetStore:
     def sheets(self) -> DataFrame:
         return stage(sheets.current_sheets(self.feeds.day_sheets))
 
+    @cached_property
+    def register(self) -> DataFrame:
+        """The current sheets together with the newly numbered ones."""
+        numbered = sheets.number_sheets(self.feeds.day_sheets)
+        return stage(self.sheets.unionByName(numbered.select(*self.sheets.columns)))
+
     @cached_property
     def line_load(self) -> Checked:
         return sheets.append_sheet_lines(self.feeds.sheet_lines, self.sheets, self.units, stage_winners=stage)
@@ -210,6 +217,12 @@ def run_version_rates(spark, tables_dir, out_dir=None):
                   {"rates": result.rows, "quarantine_changes": result.rejects})["rates"]
 
 
+def run_rate_change_rejects(spark, tables_dir):
+    """The rate changes that versioning doesn't apply, each with its first reason."""
+    s = SheetStore(spark, tables_dir)
+    return rates.version_rates(s.history, s.feeds.rate_changes).rejects
+
+
 def run_sequential_rate_versioning(spark, tables_dir):
     s = SheetStore(spark, tables_dir)
     return rates.sequential_rate_versioning(s.history, s.feeds.rate_changes)
@@ -257,6 +270,22 @@ def run_sheet_payout(spark, tables_dir):
     return costing.sheet_payout(costing.rate_as_of_day(s.admitted, s.sheets, s.feeds.unit_rates), s.units)
 
 
+def run_job_sheet_payout(spark, tables_dir, proj_num: str | None = "J25-000-0000", calendar_day=None, lem_id: str | None = None):
+    """Priced lines of the sheets with this job, day and id; what isn't given restricts nothing.
+
+    Logs of one job are read alone, as sheets and lines of other jobs can't change its result.
+    """
+    feeds = Tables(spark, tables_dir)
+    of_job = F.lit(True) if proj_num is None else F.col("proj_num") == proj_num
+    chosen = sheets.current_sheets(feeds.day_sheets.where(of_job))
+    for column, value in (("calendar_day", calendar_day), ("lem_id", lem_id)):
+        chosen = chosen if value is None else chosen.where(F.col(column) == F.lit(value))
+    chosen, units = stage(chosen), stage(sheets.register_units(feeds.work_units).rows)
+    lines = feeds.sheet_lines.where(of_job & F.col("kind").isin("labour", "equipment"))
+    admitted = sheets.earliest_lines(sheets.validate_lines(lines, chosen, units).rows)
+    return costing.sheet_payout(costing.rate_as_of_day(admitted, chosen, feeds.unit_rates), units)
+
+
 def run_daily_hours(spark, tables_dir):
     s = SheetStore(spark, tables_dir)
     return costing.daily_hours(s.admitted, s.sheets, s.units)
@@ -281,6 +310,25 @@ def run_purge_sheets_before(spark, tables_dir, out_dir=None):
                   {"report": report, "sheets": kept_sheets, "admitted_lines": kept_lines})["report"]
 
 
+def run_sheet_key_moves(spark, tables_dir, out_dir=None):
+    """Apply the landed key requests; write sheets and lines under their new keys, and the refused requests."""
+    s = SheetStore(spark, tables_dir)
+    report, moved_sheets, moved_lines = maintenance.move_sheet_keys(s.register, s.admitted, s.feeds.sheet_key_requests)
+    return _write(spark, "sheet_key_moves", out_dir, {
+        "report": report, "sheets": moved_sheets, "admitted_lines": moved_lines,
+        "quarantine_requests": report.where(F.col("outcome") != "moved").withColumnRenamed("outcome", "reason")})["report"]
+
+
+def run_cascade_key_update(spark, tables_dir):
+    """What every accepted key change carries along: equipment lines for sheets, jobs for representatives' e-mails."""
+    s = SheetStore(spark, tables_dir)
+    moves, _, _ = maintenance.move_sheet_keys(s.register, s.admitted, s.feeds.sheet_key_requests)
+    sheet_moves = moves.where(F.col("outcome") == "moved").select(
+        F.lit("sheet").alias("record"), sheet_id("proj_num", "lem_number").alias("old_key"),
+        sheet_id("new_proj_num", "new_lem_number").alias("new_key"), F.col("equipment_lines").alias("rows_carried"))
+    return sheet_moves.unionByName(job_register.email_moves(s.feeds))
+
+
 def run_delete_idle_units(spark, tables_dir, out_dir=None):
     s = SheetStore(spark, tables_dir)
     report, kept = maintenance.delete_idle_units(s.units, s.admitted, s.feeds.unit_rates)

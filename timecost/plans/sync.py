@@ -80,9 +80,9 @@ def _pair(name: str, inserted: DataFrame, rejected: DataFrame) -> DataFrame:
     return a.join(b, "table_name")
 
 
-def sync_all(spark: SparkSession, feeds_dir: str, state_dir: str, run: int = 1) -> DataFrame:
+def sync_all(spark: SparkSession, feeds_dir: str, state_dir: str, run: int = 1, feeds: Tables | None = None) -> DataFrame:
     """Load every feed in dependency order; return rows inserted and rejected per table."""
-    feeds = Tables(spark, feeds_dir)
+    feeds = feeds or Tables(spark, feeds_dir)
     store = TableStore(spark, state_dir, run)
 
     ws = tt.load_workspaces(feeds.workspace_feed)
@@ -126,6 +126,36 @@ def sync_all(spark: SparkSession, feeds_dir: str, state_dir: str, run: int = 1)
     return out.select("table_name", F.col("inserted").cast("bigint"), F.col("rejected").cast("bigint"))
 
 
+class WorkspaceTables(Tables):
+    """The feeds of one workspace; the workspace feed itself stays whole, as names are looked up there."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, workspace_id: str | None):
+        super().__init__(spark, tables_dir)
+        self.workspace_id = workspace_id
+
+    def __getattr__(self, name: str) -> DataFrame:
+        feed = super().__getattr__(name)
+        if name == "workspace_feed":
+            return feed
+        return feed.where(F.lit(False) if self.workspace_id is None else F.col("workspace_id") == self.workspace_id)
+
+
+def sync_workspace(spark: SparkSession, feeds_dir: str, state_dir: str, name: str, run: int = 1) -> DataFrame:
+    """Sync the workspace with exactly this name into its own tables; an unknown name leaves them empty.
+
+    Each workspace keeps its tables in a folder of its own, so a sync reads and writes nothing of the others.
+    """
+    found = tt.lookup_workspace(tt.load_workspaces(Tables(spark, feeds_dir).workspace_feed).rows, name).first()
+    workspace_id = found.id if found else None
+    own_dir = os.path.join(state_dir, f"workspace={workspace_id}" if found else "no_workspace")
+    return sync_all(spark, feeds_dir, own_dir, run, WorkspaceTables(spark, feeds_dir, workspace_id))
+
+
+def stored_tables(spark: SparkSession, state_dir: str) -> dict[str, DataFrame]:
+    """Every table of a sync's state folder."""
+    return {name: spark.read.parquet(os.path.join(state_dir, name)).drop("run") for name in SYNC_TABLES}
+
+
 def stored_row_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     out = None
     for name in SYNC_TABLES:
@@ -142,6 +172,11 @@ def run_sync_all_workspaces(spark: SparkSession, tables_dir: str, state_dir: str
     return sync_all(spark, tables_dir, state_dir, run=1)
 
 
+def run_sync_workspace(spark: SparkSession, tables_dir: str, state_dir: str | None = None, name: str = "Harrow Ridge Shop",
+                       run: int = 1) -> DataFrame:
+    return sync_workspace(spark, tables_dir, state_dir or new_run_dir(spark, "sync_workspace"), name, run)
+
+
 def run_resync_after_stop(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Sync, then sync again over the same feeds on the stored tables; report the second run."""
     state_dir = state_dir or new_run_dir(spark, "resync")

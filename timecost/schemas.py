@@ -93,6 +93,15 @@ UNIT_RATES = _struct(
 RATE_CHANGES = _struct(("wid", S), ("old_start", DateType()), ("new_start", DateType()),
                        ("new_end", DateType()), ("new_rate", PRICE), ("requested_at", TS))
 
+REPRESENTATIVES = _struct(("email", S), ("rep_name", S), ("phone_num", S), ("client_name", S), ("entered_at", TS))
+
+JOB_CODES = _struct(("proj_num", S), ("proj_name", S), ("email", S), ("entered_at", TS))
+
+SHEET_KEY_REQUESTS = _struct(("proj_num", S), ("lem_number", IntegerType()), ("new_proj_num", S),
+                             ("new_lem_number", IntegerType()), ("requested_at", TS))
+
+RECORD_REQUESTS = _struct(("table_name", S), ("id", S), ("new_id", S), ("requested_at", TS))
+
 FEEDS = {
     "workspace_feed": WORKSPACE_FEED,
     "user_feed": USER_FEED,
@@ -106,4 +115,8 @@ FEEDS = {
     "sheet_lines": SHEET_LINES,
     "unit_rates": UNIT_RATES,
     "rate_changes": RATE_CHANGES,
+    "representatives": REPRESENTATIVES,
+    "job_codes": JOB_CODES,
+    "sheet_key_requests": SHEET_KEY_REQUESTS,
+    "record_requests": RECORD_REQUESTS,
 }

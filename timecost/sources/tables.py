@@ -22,6 +22,11 @@ def materialize(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_all(tables: dict[str, DataFrame], run_dir: str) -> dict[str, DataFrame]:
+    """Write each table to its own folder under ``run_dir`` and return scans of what was written."""
+    return {name: materialize(df, os.path.join(run_dir, name)) for name, df in tables.items()}
+
+
 def table_path(run_dir: str, name: str) -> str:
     return os.path.join(run_dir, name)
 
