@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from timecost.operators.numbering import global_row_number
 from timecost.operators.sketches import approx_distinct_exact_small
 from timecost.plans.rates import RUN_DATE, merged_rate_book
-from timecost.plans.sheets import SHEET_KEY, unit_titles
+from timecost.plans.sheets import SHEET_KEY, unit_title, unit_titles
 
 SUBTOTAL_ID = "----"
 SUBTOTAL_LABEL = "Total Regular Hrs"
@@ -93,24 +93,30 @@ def as_of_periods(unit_rates: DataFrame) -> DataFrame:
                          "_r.reg_rate", "_r.book")
 
 
-def rate_as_of_day(admitted: DataFrame, sheets: DataFrame, unit_rates: DataFrame) -> DataFrame:
+def rate_as_of_day(admitted: DataFrame, sheets: DataFrame, unit_rates: DataFrame, units: DataFrame | None = None) -> DataFrame:
     """Each labour/equipment line with the unit's latest rate starting on or before its day.
 
     The equipment book wins over the live book; ends are ignored; lines with
-    no candidate drop out.
+    no candidate drop out.  Columns of ``units`` are joined to the rates, so that
+    lines, of which one unit can have many, are joined by unit only once.
     """
     lines = _hours_lines(admitted, sheets).select("kind", "wid", "proj_num", "lem_number", "calendar_day", "lem_id",
                                                   "sheet_description", "reg_hrs", "ot_hrs", "hrs")
     periods = as_of_periods(unit_rates)
+    of_unit = []
+    if units is not None:
+        periods = periods.join(units, "wid")
+        of_unit = [c for c in units.columns if c != "wid"]
     day, until = F.col("calendar_day"), F.col("_until")
     return lines.join(periods, "wid").filter((F.col("rate_start") <= day) & (until.isNull() | (day < until))).select(
         "kind", "wid", "proj_num", "lem_number", "rate_start", "reg_rate", "book", "calendar_day", "lem_id",
-        "sheet_description", "reg_hrs", "ot_hrs", "hrs")
+        "sheet_description", "reg_hrs", "ot_hrs", "hrs", *of_unit)
 
 
-def sheet_payout(as_of_rates: DataFrame, units: DataFrame) -> DataFrame:
+def sheet_payout(admitted: DataFrame, sheets: DataFrame, unit_rates: DataFrame, units: DataFrame) -> DataFrame:
     """Lines priced at the as-of rate, overtime at the regular rate, titled and deduplicated."""
-    titled = as_of_rates.join(unit_titles(units).join(units.select("wid", "name"), "wid"), "wid")
+    titles = units.select("wid", "category", unit_title().alias("title"), "name")
+    titled = rate_as_of_day(admitted, sheets, unit_rates, titles)
     labour = F.col("kind") == "labour"
     reg = F.when(labour, F.col("reg_hrs")).otherwise(F.col("hrs"))
     ot = F.when(labour, F.col("ot_hrs"))
@@ -143,9 +149,10 @@ def period_payout(admitted: DataFrame, sheets: DataFrame, units: DataFrame, unit
     """Hours and pay per unit at the rate whose period holds each work day, plus a grand total."""
     lines = _hours_lines(admitted, sheets).filter(F.col("calendar_day").between(F.lit(start), F.lit(end)))
     labour = F.col("kind") == "labour"
-    work = lines.select("wid", "calendar_day",
-                        F.when(labour, F.col("reg_hrs")).otherwise(F.col("hrs")).alias("reg"),
-                        F.when(labour, F.col("ot_hrs")).otherwise(F.lit(0).cast("decimal(12,6)")).alias("ot"))
+    # A unit's hours are summed per day before they are priced: one unit can have a tenth of all lines.
+    work = lines.groupBy("wid", "calendar_day").agg(
+        F.sum(F.when(labour, F.col("reg_hrs")).otherwise(F.col("hrs"))).alias("reg"),
+        F.sum(F.when(labour, F.col("ot_hrs")).otherwise(F.lit(0).cast("decimal(12,6)"))).alias("ot"))
     book = merged_rate_book(unit_rates).select(
         F.col("wid").alias("_rwid"), F.col("calendar_day_start").alias("_s"),
         F.coalesce("calendar_day_end", F.lit(as_of)).alias("_e"), "reg_rate", "ot_rate")

@@ -3,8 +3,8 @@
 -- history and admitted lines.  Ties are broken as the jobs document.
 WITH
 wu_first AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY wid ORDER BY registered_at, name NULLS FIRST,
-                                                category NULLS FIRST) AS rn FROM work_units) WHERE rn = 1),
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY wid ORDER BY registered_at, role DESC NULLS LAST,
+      description DESC NULLS LAST, vendor DESC NULLS LAST, unit_class DESC NULLS LAST, ticket DESC NULLS LAST, name DESC NULLS LAST) AS rn FROM work_units) WHERE rn = 1),
 wu_last AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY wid ORDER BY registered_at DESC, role DESC NULLS LAST,
       description DESC NULLS LAST, vendor DESC NULLS LAST, unit_class DESC NULLS LAST, ticket DESC NULLS LAST) AS rn

@@ -15,6 +15,10 @@ from timecost.operators.constraints import Checked
 from timecost.plans import costing, job_register, maintenance, rates, sheets
 from timecost.session import new_run_dir, stage
 from timecost.sources.feeds import Tables
+from timecost.sources.versioned import VersionedTable
+
+
+HOURS = ["reg_hrs", "ot_hrs", "hrs"]
 
 
 class SheetStore:
@@ -50,6 +54,18 @@ class SheetStore:
     def admitted(self) -> DataFrame:
         return self.line_load.rows
 
+    def lines(self, *kinds: str, values: list[str], start=None, end=None) -> DataFrame:
+        """Admitted lines of some kinds and days with ``values`` only, for reports: rejected lines aren't stored.
+
+        Kind and sheet are part of a line's key, so filters before the pick can't change who wins.
+        """
+        chosen = self.sheets if start is None else self.sheets.where(F.col("calendar_day").between(F.lit(start), F.lit(end)))
+        feed = self.feeds.sheet_lines.where(F.col("kind").isin(*kinds))
+        return stage(sheets.earliest_lines(sheets.validate_lines(feed, chosen, self.units).rows, values))
+
+    def hours_lines(self, start=None, end=None) -> DataFrame:
+        return self.lines("labour", "equipment", values=HOURS, start=start, end=end)
+
     @cached_property
     def history(self) -> DataFrame:
         return stage(rates.rate_history(self.feeds.unit_rates))
@@ -151,15 +167,15 @@ def run_orphan_sheet_lines(spark, tables_dir):
 
 
 def run_subcontract_amounts(spark, tables_dir):
-    return sheets.subcontract_amounts(SheetStore(spark, tables_dir).admitted)
+    return sheets.subcontract_amounts(SheetStore(spark, tables_dir).lines("subcontract", values=["qty", "unit_price", "ref_num"]))
 
 
 def run_units_per_job(spark, tables_dir):
-    return costing.units_per_job(SheetStore(spark, tables_dir).admitted)
+    return costing.units_per_job(SheetStore(spark, tables_dir).lines(*sheets.LINE_KINDS, values=["entered_at"]))
 
 
 def run_top_units_by_hours(spark, tables_dir):
-    return costing.top_units_by_hours(SheetStore(spark, tables_dir).admitted)
+    return costing.top_units_by_hours(SheetStore(spark, tables_dir).hours_lines())
 
 
 # --- rates -------------------------------------------------------------------------
@@ -251,23 +267,23 @@ def run_overlapping_rate_periods(spark, tables_dir):
 
 def run_labour_sheet(spark, tables_dir):
     s = SheetStore(spark, tables_dir)
-    return costing.labour_sheet(s.admitted, s.sheets, s.units, s.current_employee_rates)
+    return costing.labour_sheet(s.lines("labour", values=HOURS[:2]), s.sheets, s.units, s.current_employee_rates)
 
 
 def run_equipment_sheet(spark, tables_dir):
     s = SheetStore(spark, tables_dir)
-    return costing.equipment_sheet(s.admitted, s.sheets, s.units, rates.current_rates(s.history))
+    return costing.equipment_sheet(s.lines("equipment", values=HOURS), s.sheets, s.units, rates.current_rates(s.history))
 
 
 def run_rate_as_of_day(spark, tables_dir):
     s = SheetStore(spark, tables_dir)
-    out = costing.rate_as_of_day(s.admitted, s.sheets, s.feeds.unit_rates)
+    out = costing.rate_as_of_day(s.hours_lines(), s.sheets, s.feeds.unit_rates)
     return out.select("kind", "wid", "proj_num", "lem_number", "calendar_day", "rate_start", "reg_rate", "book")
 
 
 def run_sheet_payout(spark, tables_dir):
     s = SheetStore(spark, tables_dir)
-    return costing.sheet_payout(costing.rate_as_of_day(s.admitted, s.sheets, s.feeds.unit_rates), s.units)
+    return costing.sheet_payout(s.hours_lines(), s.sheets, s.feeds.unit_rates, s.units)
 
 
 def run_job_sheet_payout(spark, tables_dir, proj_num: str | None = "J25-000-0000", calendar_day=None, lem_id: str | None = None):
@@ -282,23 +298,23 @@ def run_job_sheet_payout(spark, tables_dir, proj_num: str | None = "J25-000-0000
         chosen = chosen if value is None else chosen.where(F.col(column) == F.lit(value))
     chosen, units = stage(chosen), stage(sheets.register_units(feeds.work_units).rows)
     lines = feeds.sheet_lines.where(of_job & F.col("kind").isin("labour", "equipment"))
-    admitted = sheets.earliest_lines(sheets.validate_lines(lines, chosen, units).rows)
-    return costing.sheet_payout(costing.rate_as_of_day(admitted, chosen, feeds.unit_rates), units)
+    admitted = sheets.earliest_lines(sheets.validate_lines(lines, chosen, units).rows, HOURS)
+    return costing.sheet_payout(admitted, chosen, feeds.unit_rates, units)
 
 
 def run_daily_hours(spark, tables_dir):
     s = SheetStore(spark, tables_dir)
-    return costing.daily_hours(s.admitted, s.sheets, s.units)
+    return costing.daily_hours(s.hours_lines(costing.PERIOD_START, costing.PERIOD_END), s.sheets, s.units)
 
 
 def run_period_payout(spark, tables_dir):
     s = SheetStore(spark, tables_dir)
-    return costing.period_payout(s.admitted, s.sheets, s.units, s.feeds.unit_rates)
+    return costing.period_payout(s.hours_lines(costing.PERIOD_START, costing.PERIOD_END), s.sheets, s.units, s.feeds.unit_rates)
 
 
 def run_lines_outside_rates(spark, tables_dir):
     s = SheetStore(spark, tables_dir)
-    return costing.lines_outside_rates(s.admitted, s.sheets, s.history)
+    return costing.lines_outside_rates(s.hours_lines(), s.sheets, s.history)
 
 
 # --- maintenance -------------------------------------------------------------------------
@@ -340,28 +356,26 @@ def run_delete_idle_units(spark, tables_dir, out_dir=None):
 def run_sheet_costing_run(spark, tables_dir, out_dir=None):
     """Number sheets, register units, version rates, admit lines, then price labour and equipment.
 
-    The sheet table written holds the current sheets plus the newly numbered
-    ones; lines are admitted against the current sheets, and the costing uses
-    the rate history after versioning.  Every table is written and the
-    costing reads the written tables.  The run is deterministic in its
-    inputs, so a rerun writes the same tables.
+    Every step works on the current sheets together with the newly numbered ones.  The tables are kept in ``out_dir``,
+    those with sheets and lines by job: a further run there stores only jobs that changed, and the costing reads what is
+    stored.
     """
     s = SheetStore(spark, tables_dir)
-    numbered = sheets.number_sheets(s.feeds.day_sheets)
-    register = s.sheets.unionByName(numbered.select(*s.sheets.columns))
+    out_dir = out_dir or new_run_dir(spark, "sheet_costing_run")
+    load = sheets.append_sheet_lines(s.feeds.sheet_lines, s.register, s.units, stage_winners=stage)
     versioned = rates.version_rates(s.history, s.feeds.rate_changes)
-    tables = {"sheets": register, "units": s.units, "quarantine_units": s.unit_load.rejects,
-              "rates": versioned.rows, "quarantine_changes": versioned.rejects,
-              "admitted_lines": s.admitted, "quarantine_lines": s.line_load.rejects}
-    tables.update({f"subtype_{k.lower()}": v for k, v in sheets.subtype_tables(s.units).items()})
-    tables.update(sheets.line_tables(s.admitted))
-    w = _write(spark, "sheet_costing_run", out_dir, tables)
-    history, units, admitted = w["rates"], w["units"], w["admitted_lines"]
-    current = s.sheets
-    cur_emp = rates.current_employee_rates(rates.employee_rates(history, units))
-    labour = costing.labour_sheet(admitted, current, units, cur_emp).select(
+    by_job = {"sheets": s.register, "admitted_lines": load.rows, "quarantine_lines": load.rejects, **sheets.line_tables(load.rows)}
+    whole = {"units": s.units, "quarantine_units": s.unit_load.rejects, "rates": versioned.rows, "quarantine_changes": versioned.rejects,
+             **{f"subtype_{k.lower()}": v for k, v in sheets.subtype_tables(s.units).items()}}
+    stored = {}
+    for name, rows in (by_job | whole).items():
+        table = VersionedTable(spark, os.path.join(out_dir, name), rows.schema, "proj_num" if name in by_job else None)
+        stored[name] = table.replace(rows)
+    register, history, units, admitted = (stored[name] for name in ("sheets", "rates", "units", "admitted_lines"))
+    employees = rates.current_employee_rates(rates.employee_rates(history, units))
+    labour = costing.labour_sheet(admitted, register, units, employees).select(
         F.lit("labour").alias("kind"), "lem_id", "wid", "name", F.col("total_hrs").alias("hours"), "total_pay")
-    equip = costing.equipment_sheet(admitted, current, units, rates.current_rates(history)).select(
+    equip = costing.equipment_sheet(admitted, register, units, rates.current_rates(history)).select(
         F.lit("equipment").alias("kind"), "lem_id", F.col("unit_no").alias("wid"), "name",
         F.col("hrs").cast("decimal(23,6)").alias("hours"), F.col("total_pay").cast("decimal(38,11)").alias("total_pay"))
     return labour.unionByName(equip)

@@ -122,8 +122,12 @@ UNIT_ATTRIBUTES = ["role", "description", "vendor", "unit_class", "ticket"]
 
 
 def register_units(work_units: DataFrame) -> Checked:
-    """One unit per wid: first registration fixes name and category, the latest sets attributes."""
-    first = pick_per_key(work_units, ["wid"], ["registered_at", "name", "category"],
+    """One unit per wid: first registration fixes name and category, the latest sets attributes.
+
+    Of rows registered at the same time, the one with the greatest attributes counts for both.
+    """
+    earliest = [-F.unix_micros("registered_at"), *UNIT_ATTRIBUTES]
+    first = pick_per_key(work_units, ["wid"], earliest, latest=True,
                          values=["name", "category", "registered_at"]).withColumnRenamed("registered_at", "_first_at")
     latest = pick_per_key(work_units, ["wid"], ["registered_at", *UNIT_ATTRIBUTES], latest=True,
                           values=UNIT_ATTRIBUTES)
@@ -211,9 +215,14 @@ def validate_lines(lines: DataFrame, sheets: DataFrame, units: DataFrame) -> Che
     return Checked(checked.rows.select(*keep), checked.rejects.select(*keep, "reason"))
 
 
-def earliest_lines(valid: DataFrame) -> DataFrame:
-    """Per line key the earliest entry (associative: batches merge)."""
-    return pick_per_key(valid, LINE_KEY, LINE_ORDER, values=LINE_COLUMNS[4:])
+def earliest_lines(valid: DataFrame, values: list[str] | None = None) -> DataFrame:
+    """Per line key the earliest entry (associative: batches merge), with all columns or only ``values``.
+
+    Entries that agree up to the last value asked for can't differ in the result, so later columns aren't carried.
+    """
+    values = values or LINE_COLUMNS[4:]
+    order = LINE_ORDER[:max(map(LINE_ORDER.index, values)) + 1]
+    return pick_per_key(valid, LINE_KEY, order, values=values)
 
 
 def append_sheet_lines(lines: DataFrame, sheets: DataFrame, units: DataFrame,

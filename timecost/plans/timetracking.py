@@ -26,7 +26,7 @@ APPROVED = "APPROVED"
 UNIT_TYPE_FIELD = "Unit Type"
 UNIT_COST_FIELD = "Unit Cost"
 HOURLY_VALUE = "HOURLY"
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _null_string() -> Column:
@@ -91,11 +91,11 @@ def pay_fields(df: DataFrame) -> DataFrame:
     """Add ``hourly`` and ``rate_cost`` from the last matching custom fields."""
     unit_type = _last_field(F.col("custom_fields"), UNIT_TYPE_FIELD)["value"]
     unit_cost = _last_field(F.col("custom_fields"), UNIT_COST_FIELD)["value"]
-    cost = F.when(unit_cost.rlike(PLAIN_DECIMAL),
-                  F.round(unit_cost.try_cast("decimal(38,12)"), 2).try_cast("decimal(10,2)"))
+    # The cast rounds the whole text once, half up.
+    cost = F.when(unit_cost.rlike(PLAIN_DECIMAL), unit_cost.try_cast("decimal(10,2)"))
     return df.withColumns({
         "hourly": F.coalesce(unit_type == F.lit(HOURLY_VALUE), F.lit(False)),
-        "rate_cost": cost.cast("decimal(10,2)"),
+        "rate_cost": cost,
     })
 
 

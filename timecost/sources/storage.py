@@ -15,3 +15,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a table write to ``path`` finished (its commit marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``; none if it doesn't exist."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in system.listStatus(p) if s.isDirectory()] if system.exists(p) else []
