@@ -170,31 +170,31 @@ def entry_hours_quantiles(entries: DataFrame, accuracy: int = 10000) -> DataFram
 
 def run_billable_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TimeTracking(spark, tables_dir)
-    return billable_lines(t.timesheets, t.users, t.entries, t.projects, t.clients)
+    return billable_lines(t.timesheets, t.users, t.billed_entries, t.projects, t.clients)
 
 
 def run_active_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TimeTracking(spark, tables_dir)
-    return active_projects(t.timesheets, t.entries)
+    return active_projects(t.timesheets, t.billed_entries)
 
 
 def run_invoice_lines(spark: SparkSession, tables_dir: str, project_id: str | None = None) -> DataFrame:
     t = TimeTracking(spark, tables_dir)
-    lines = billable_lines(t.timesheets, t.users, t.entries, t.projects, t.clients)
-    return invoice_lines(lines, active_projects(t.timesheets, t.entries), project_id=project_id)
+    lines = billable_lines(t.timesheets, t.users, t.billed_entries, t.projects, t.clients)
+    return invoice_lines(lines, active_projects(t.timesheets, t.billed_entries), project_id=project_id)
 
 
 def run_project_invoice(spark: SparkSession, tables_dir: str, project_id: str = "64a40404947f189a016c6290") -> DataFrame:
     t = TimeTracking(spark, tables_dir)
-    return project_invoice(billable_lines(t.timesheets, t.users, t.entries, t.projects, t.clients), project_id)
+    return project_invoice(billable_lines(t.timesheets, t.users, t.billed_entries, t.projects, t.clients), project_id)
 
 
 def run_export_invoices(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``invoices.csv`` (ordered text part files) and return its numbered lines."""
     out_dir = out_dir or new_run_dir(spark, "export_invoices")
     t = TimeTracking(spark, tables_dir)
-    lines = billable_lines(t.timesheets, t.users, t.entries, t.projects, t.clients)
-    numbered = materialize(invoice_csv_lines(invoice_lines(lines, active_projects(t.timesheets, t.entries))),
+    lines = billable_lines(t.timesheets, t.users, t.billed_entries, t.projects, t.clients)
+    numbered = materialize(invoice_csv_lines(invoice_lines(lines, active_projects(t.timesheets, t.billed_entries))),
                            os.path.join(out_dir, "invoice_lines"))
     write_invoice_csv(numbered, os.path.join(out_dir, "invoices.csv"))
     return numbered
@@ -207,14 +207,14 @@ def run_employee_timesheets(spark: SparkSession, tables_dir: str, name: str = "C
 
 def run_billing_by_client_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TimeTracking(spark, tables_dir)
-    return billing_by_client_month(t.entries, t.timesheets, t.projects)
+    return billing_by_client_month(t.billed_entries, t.timesheets, t.projects)
 
 
 def run_employees_per_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TimeTracking(spark, tables_dir)
-    return employees_per_project(t.entries, t.timesheets)
+    return employees_per_project(t.billed_entries, t.timesheets)
 
 
 def run_entry_hours_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TimeTracking(spark, tables_dir)
-    return entry_hours_quantiles(t.entries)
+    return entry_hours_quantiles(t.billed_entries)

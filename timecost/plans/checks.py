@@ -109,7 +109,7 @@ def run_normalize_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_timesheet_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TimeTracking(spark, tables_dir)
-    return timesheet_reconciliation(t.timesheets, t.entries)
+    return timesheet_reconciliation(t.timesheets, t.billed_entries)
 
 
 def run_expense_total_check(spark: SparkSession, tables_dir: str) -> DataFrame:

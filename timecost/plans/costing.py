@@ -19,6 +19,7 @@ from timecost.operators.numbering import global_row_number
 from timecost.operators.sketches import approx_distinct_exact_small
 from timecost.plans.rates import RUN_DATE, merged_rate_book
 from timecost.plans.sheets import SHEET_KEY, unit_title, unit_titles
+from timecost.session import stage
 
 SUBTOTAL_ID = "----"
 SUBTOTAL_LABEL = "Total Regular Hrs"
@@ -114,7 +115,10 @@ def rate_as_of_day(admitted: DataFrame, sheets: DataFrame, unit_rates: DataFrame
 
 
 def sheet_payout(admitted: DataFrame, sheets: DataFrame, unit_rates: DataFrame, units: DataFrame) -> DataFrame:
-    """Lines priced at the as-of rate, overtime at the regular rate, titled and deduplicated."""
+    """Lines priced at the as-of rate, overtime at the regular rate, with the unit's title.
+
+    A unit has one line a sheet, as its category fits one kind, and a line one rate: no two rows are alike.
+    """
     titles = units.select("wid", "category", unit_title().alias("title"), "name")
     titled = rate_as_of_day(admitted, sheets, unit_rates, titles)
     labour = F.col("kind") == "labour"
@@ -123,12 +127,11 @@ def sheet_payout(admitted: DataFrame, sheets: DataFrame, unit_rates: DataFrame,
     total_hrs = F.when(labour, F.col("reg_hrs") + F.col("ot_hrs")).otherwise(F.col("hrs"))
     total_pay = F.when(labour, F.col("reg_hrs") * F.col("reg_rate") + F.col("ot_hrs") * F.col("reg_rate")) \
         .otherwise(F.col("hrs") * F.col("reg_rate"))
-    out = titled.select(
+    return titled.select(
         "lem_id", F.col("sheet_description").alias("description"), "category", "wid", "title", "name",
         reg.cast("decimal(12,6)").alias("reg_hrs"), "reg_rate", ot.cast("decimal(12,6)").alias("ot_hrs"),
         F.col("reg_rate").alias("ot_rate"), total_hrs.cast("decimal(13,6)").alias("total_hrs"),
         total_pay.cast("decimal(38,10)").alias("total_pay"))
-    return out.distinct()
 
 
 def _line_hours():
@@ -162,9 +165,9 @@ def period_payout(admitted: DataFrame, sheets: DataFrame, units: DataFrame, unit
         F.sum("reg").alias("total_regular"), F.sum("ot").alias("total_overtime"),
         (F.sum(F.col("reg") * F.col("reg_rate"))
          + F.sum(F.col("ot") * F.col("ot_rate") * F.lit(PERIOD_OT_FACTOR))).alias("total_paid"))
-    per_unit = per_unit.select("wid", "title", F.col("total_regular").cast("decimal(38,6)").alias("total_regular"),
-                               F.col("total_overtime").cast("decimal(38,6)").alias("total_overtime"),
-                               F.col("total_paid").cast("decimal(38,10)").alias("total_paid"))
+    per_unit = stage(per_unit.select("wid", "title", F.col("total_regular").cast("decimal(38,6)").alias("total_regular"),
+                                     F.col("total_overtime").cast("decimal(38,6)").alias("total_overtime"),
+                                     F.col("total_paid").cast("decimal(38,10)").alias("total_paid")))
     total = per_unit.agg(F.sum("total_regular").alias("total_regular"),
                          F.sum("total_overtime").alias("total_overtime"),
                          F.sum("total_paid").alias("total_paid")).select(

@@ -383,5 +383,5 @@ def run_sheet_costing_run(spark, tables_dir, out_dir=None):
 
 def run_job_cost_summary(spark, tables_dir):
     s = SheetStore(spark, tables_dir)
-    return costing.job_cost_summary(s.admitted, s.sheets, s.units, s.current_employee_rates,
+    return costing.job_cost_summary(s.lines(*sheets.LINE_KINDS, values=[*HOURS, "qty", "unit_price"]), s.sheets, s.units, s.current_employee_rates,
                                     rates.current_rates(s.history))

@@ -73,6 +73,11 @@ class TimeTracking:
     def entries(self) -> DataFrame:
         return stage(self.entry_load.rows)
 
+    @cached_property
+    def billed_entries(self) -> DataFrame:
+        """Stored entries with the columns that billing needs."""
+        return stage(tt.load_entries(self.feeds.approval_feed, self.timesheets, self.projects, tt.BILLED_COLUMNS).rows)
+
     @cached_property
     def expense_load(self) -> tt.ExpenseLoad:
         return tt.load_expenses(self.feeds.approval_feed, self.timesheets, self.projects)

@@ -216,19 +216,24 @@ def landed_entries(passing: DataFrame) -> DataFrame:
 
 
 ENTRY_ORDER = ["fetched_at", "_parent", "_pos"]
+# What billing needs of an entry, and what its checks read.  Descriptions, of up to several KB, aren't among it.
+BILLED_COLUMNS = ["id", "time_sheet_id", "project_id", "duration", "type"]
 
 
 def entry_occurrences(feed: DataFrame) -> DataFrame:
     return landed_entries(passing_approvals(feed))
 
 
-def earliest_entries(occurrences: DataFrame) -> DataFrame:
-    """Per entry id the occurrence from the earliest fetch (associative: batches merge)."""
-    return pick_per_key(occurrences, ["id"], ENTRY_ORDER, values=[*ENTRY_COLUMNS[1:], *ENTRY_ORDER])
+def earliest_entries(occurrences: DataFrame, columns: list[str] = ENTRY_COLUMNS) -> DataFrame:
+    """Per entry id the occurrence from the earliest fetch (associative: batches merge).
+
+    Billed columns break ties first, so a pick without the others takes the same occurrence.
+    """
+    return pick_per_key(occurrences, ["id"], [*ENTRY_ORDER, *BILLED_COLUMNS[1:]], values=[*columns[1:], *ENTRY_ORDER])
 
 
-def validate_entries(first: DataFrame, timesheets: DataFrame, projects: DataFrame) -> Checked:
-    first = first.select(*ENTRY_COLUMNS)
+def validate_entries(first: DataFrame, timesheets: DataFrame, projects: DataFrame, columns: list[str] = ENTRY_COLUMNS) -> Checked:
+    first = first.select(*columns)
     flagged = _member(_member(first, "time_sheet_id", timesheets, "id", "_ts_known"),
                       "project_id", projects, "id", "_project_known")
     rules = [("missing id", F.col("id").isNull()),
@@ -240,8 +245,8 @@ def validate_entries(first: DataFrame, timesheets: DataFrame, projects: DataFram
     return Checked(checked.rows.drop(*drop), checked.rejects.drop(*drop))
 
 
-def load_entries(feed: DataFrame, timesheets: DataFrame, projects: DataFrame) -> Checked:
-    return validate_entries(earliest_entries(entry_occurrences(feed)), timesheets, projects)
+def load_entries(feed: DataFrame, timesheets: DataFrame, projects: DataFrame, columns: list[str] = ENTRY_COLUMNS) -> Checked:
+    return validate_entries(earliest_entries(entry_occurrences(feed), columns), timesheets, projects, columns)
 
 
 EXPENSE_COLUMNS = ["id", "billable", "timesheet_id", "category_id", "date", "notes", "project_id",
