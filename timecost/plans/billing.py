@@ -19,7 +19,8 @@ from timecost.functions.text import csv_field, invoice_number, padded_number
 from timecost.operators.numbering import global_row_number, rank_within
 from timecost.operators.sketches import approx_distinct_exact_small
 from timecost.plans.stores import TimeTracking
-from timecost.session import new_run_dir
+from timecost.session import new_run_dir, stage
+from timecost.sources.csv_records import csv_fields, read_csv_records
 from timecost.sources.tables import materialize
 
 FLAT_RATE = Decimal("10.10")  # flat hourly billing rate
@@ -130,6 +131,23 @@ def write_invoice_csv(lines: DataFrame, path: str) -> None:
      .select("text").write.text(path))
 
 
+def compare_invoice_csv(spark: SparkSession, path: str, invoice: DataFrame) -> DataFrame:
+    """Every record of a written invoice CSV, as read back, and whether it equals the invoice line at its position.
+
+    ``block`` numbers the file's projects.  Empty text counts as null on both sides.
+    """
+    schema = "number string, row string, name string, supplier string, qty decimal(10,2), unit string, unit_cost decimal(10,2), amount decimal(10,2)"
+    records = read_csv_records(spark, path).filter(F.col("record") > 0)  # the first one is the header
+    read = records.select(F.col("record").alias("position"), (F.col("breaks") + 1).alias("block"), csv_fields("text", schema).alias("_read"))
+    text = {"number", "row", "name", "supplier", "unit"}
+    known = invoice.select("position", F.struct(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in text else F.col(c) for c in LINE_COLUMNS]).alias("_known"))
+    both = read.join(known, "position", "full")
+    same = F.col("_read").isNotNull() & F.col("_known").isNotNull()
+    for c in LINE_COLUMNS:
+        same = same & F.col(f"_read.{c}").eqNullSafe(F.col(f"_known.{c}"))
+    return both.select("position", "block", "_read.*", same.alias("matches"))
+
+
 def employee_timesheets(timesheets: DataFrame, users: DataFrame, name: str) -> DataFrame:
     """All timesheets of employees with exactly this name, with the employee's details."""
     who = users.filter(F.col("name") == F.lit(name)).select(
@@ -200,6 +218,17 @@ def run_export_invoices(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return numbered
 
 
+def run_invoice_csv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the invoice CSV, read the file back, and compare it with the invoice lines."""
+    out_dir = out_dir or new_run_dir(spark, "invoice_csv_round_trip")
+    t = TimeTracking(spark, tables_dir)
+    lines = billable_lines(t.timesheets, t.users, t.billed_entries, t.projects, t.clients)
+    invoice = stage(invoice_lines(lines, active_projects(t.timesheets, t.billed_entries)))
+    path = os.path.join(out_dir, "invoices.csv")
+    write_invoice_csv(invoice_csv_lines(invoice), path)
+    return compare_invoice_csv(spark, path, invoice)
+
+
 def run_employee_timesheets(spark: SparkSession, tables_dir: str, name: str = "Crew Timekeeper") -> DataFrame:
     t = TimeTracking(spark, tables_dir)
     return employee_timesheets(t.timesheets, t.users, name)
