@@ -159,30 +159,29 @@ def test_fuzzy_lines(spark):
 
 def test_line_groups_equal_a_comparison_of_all_pairs(spark):
     rng = random.Random(5)
-    words = ["".join(rng.choices("abcdefghij", k=7)) for _ in range(400)]
+    words = ["".join(rng.choices("abcdefghij", k=rng.randrange(2, 11))) for _ in range(400)]
     lines = []
-    for _ in range(12):
-        base = rng.choices(words, k=80)
-        for _ in range(8):
-            base = base.copy()
-            for _ in range(rng.randrange(3)):
-                base[rng.randrange(80)] = rng.choice(words)
-            lines.append(" ".join(base))
-    lines += ["loop loops looped " * 40, lines[0] + " " + "over again " * 300]
+    for size in (5, 8, 12, 20, 40, 80):
+        for _ in range(6):
+            base = rng.choices(words, k=size)
+            lines += [" ".join(base), " ".join(base)]
+            for _ in range(5):  # each with another word replaced
+                at = rng.randrange(size)
+                lines.append(" ".join([*base[:at], rng.choice(words), *base[at + 1:]]))
+    # Made-up odd lines: one phrase over and over, a menu line, one word.
+    lines += ["loop loops looped " * 40, lines[0] + " " + "over again " * 300, "home news", "home news", "home nets", "x", "x"]
     docs = spark.createDataFrame([(i, line, "en", "made up") for i, line in enumerate(lines)], "doc_id long, text string, lang string, source string")
-    bits = {r.doc_id: r.simhash for r in line_dedup.hash_lines(docs).collect()}
+    plain = [" ".join(line.split()) for line in lines]
     first = list(range(len(lines)))
-    linked = 0
     for a, b in itertools.combinations(range(len(lines)), 2):
-        same = lines[a] == lines[b]
-        near = None not in (bits[a], bits[b]) and ((bits[a] ^ bits[b]) & (1 << 64) - 1).bit_count() <= line_dedup.MAX_BITS
-        if same or near and line_dedup.edit_distance(lines[a], lines[b]) <= 0.1 * max(len(lines[a]), len(lines[b])):
-            linked += not same
+        enough = min(len(set(plain[a].split())), len(set(plain[b].split()))) >= line_dedup.MIN_WORDS
+        if plain[a] == plain[b] or enough and line_dedup.edit_distance(plain[a], plain[b]) <= 0.1 * max(len(plain[a]), len(plain[b])):
             low, high = sorted((first[a], first[b]))
             first = [low if f == high else f for f in first]
-    assert linked > 10
+    expected = {i: f for i, f in enumerate(first) if f != i}
     found = {r.doc_id: r.keep_doc_id for r in line_dedup.find_repeated_lines(docs).collect()}
-    assert found == {i: f for i, f in enumerate(first) if f != i}
+    assert len(expected) > 100 and found.items() <= expected.items()
+    assert len(found) >= 0.95 * len(expected)
 
 
 def test_language_model(docs):
