@@ -70,6 +70,12 @@ def email_moves(feeds: Tables) -> DataFrame:
         F.coalesce("jobs", F.lit(0)).cast("bigint").alias("rows_carried"))
 
 
+def clients_of_jobs(feeds: Tables) -> DataFrame:
+    """proj_num and client_name of each admitted job; changed e-mails don't alter them."""
+    representatives = stage(load_representatives(feeds.representatives).rows)
+    return load_jobs(feeds.job_codes, representatives).rows.join(representatives, "email").select("proj_num", "client_name")
+
+
 def run_load_job_register(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the register and its quarantines; return each job with its representative."""
     feeds = Tables(spark, tables_dir)
