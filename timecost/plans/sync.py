@@ -10,6 +10,7 @@ not committed.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,9 @@ from timecost.plans import timetracking as tt
 from timecost.plans.stores import TimeTracking
 from timecost.session import new_run_dir, stage
 from timecost.sources.feeds import Tables
+from timecost.sources.json_responses import JsonTables
 from timecost.sources.storage import committed, path_exists
+from timecost.sources.tables import materialize
 
 SYNC_TABLES = ["workspace", "employee_user", "payroll_rates", "client", "project", "time_off_policies",
                "timesheet", "entry", "expense", "expense_category", "time_off_requests", "time_off_accrual"]
@@ -80,7 +83,7 @@ def _pair(name: str, inserted: DataFrame, rejected: DataFrame) -> DataFrame:
     return a.join(b, "table_name")
 
 
-def sync_all(spark: SparkSession, feeds_dir: str, state_dir: str, run: int = 1, feeds: Tables | None = None) -> DataFrame:
+def sync_all(spark: SparkSession, feeds_dir: str, state_dir: str, run: int = 1, feeds: Tables | JsonTables | None = None) -> DataFrame:
     """Load every feed in dependency order; return rows inserted and rejected per table."""
     feeds = feeds or Tables(spark, feeds_dir)
     store = TableStore(spark, state_dir, run)
@@ -151,6 +154,24 @@ def sync_workspace(spark: SparkSession, feeds_dir: str, state_dir: str, name: st
     return sync_all(spark, feeds_dir, own_dir, run, WorkspaceTables(spark, feeds_dir, workspace_id))
 
 
+#: The feed that each table loads from.
+SOURCE_FEED = {
+    "workspace": "workspace_feed", "employee_user": "user_feed", "payroll_rates": "user_feed", "client": "client_feed", "project": "project_feed",
+    "time_off_policies": "policy_feed", "timesheet": "approval_feed", "entry": "approval_feed", "expense": "approval_feed",
+    "expense_category": "approval_feed", "time_off_requests": "time_off_feed", "time_off_accrual": "time_off_feed"}
+
+
+def sync_json_responses(spark: SparkSession, landed: dict[str, DataFrame], state_dir: str, run: int = 1) -> DataFrame:
+    """Sync from JSON texts by feed; damaged ones are quarantined as landed and counted for each table of their feed."""
+    feeds = JsonTables(landed)
+    damaged = {feed: load.rejects for feed, load in feeds.loads.items()}
+    stored = {feed: materialize(rows, os.path.join(state_dir, "quarantine", "responses", feed, f"run={run}"), "ignore") for feed, rows in damaged.items()}
+    of_table = spark.createDataFrame(list(SOURCE_FEED.items()), "table_name string, feed string")
+    counts = reduce(DataFrame.unionByName, [rows.agg(F.count(F.lit(1)).alias("damaged")).withColumn("feed", F.lit(feed)) for feed, rows in stored.items()])
+    report = sync_all(spark, "", state_dir, run, feeds)
+    return report.join(of_table, "table_name").join(counts, "feed").select("table_name", "inserted", "rejected", "damaged")
+
+
 def stored_tables(spark: SparkSession, state_dir: str) -> dict[str, DataFrame]:
     """Every table of a sync's state folder."""
     return {name: spark.read.parquet(os.path.join(state_dir, name)).drop("run") for name in SYNC_TABLES}
