@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from timecost.llm import (byte_tokens, chat_format, exact_dedup, fixity, language_model, line_dedup, near_dedup, packing,
                           passage_dedup, quality_rules, word_lexicon)
@@ -236,3 +237,38 @@ def test_fixity_finds_each_damaged_record(spark):
     a, b = (spark.createDataFrame(x, "file long, offset long, payload string") for x in (one, other))
     assert sorted(map(tuple, fixity.audit(a, b).collect())) == [(5, 10, "damaged"), (66, 0, "missing"), (69, 99, "extra")]
     assert fixity.audit(a, a).count() == 0
+
+
+def test_fixity_ends_with_any_file_numbers(spark):
+    one = [(f, 0, str(f)) for f in (-5000, -1, 0, 3, 70000)]
+    other = [(f, o, "changed" if f in (-5000, 3) else p) for f, o, p in one]
+    odd = [(None, 0, "no file"), (0, None, "no offset")]
+    a, b = (spark.createDataFrame(x + odd, "file long, offset long, payload string") for x in (one, other))
+    assert sorted(map(tuple, fixity.audit(a, b).collect())) == [(-5000, 0, "damaged"), (3, 0, "damaged")]
+
+
+def test_columns_named_like_results(docs):
+    named = docs.withColumn("removed", F.lit("mine")).withColumn("removed_chars", F.lit("mine"))
+    plain = {r.doc_id: r.text for r in passage_dedup.cut_repeats(docs).collect()}
+    assert {r.doc_id: r.text for r in passage_dedup.cut_repeats(named).collect()} == plain
+    kept = passage_dedup.drop_repeats(named)
+    assert kept.columns == named.columns and {(r.doc_id, r.text, r.removed) for r in kept.collect()} == {(i, t, "mine") for i, t in plain.items()}
+
+
+def test_pipeline_from_documents_to_pieces(spark, scratch):
+    import corpus_pipeline
+
+    clean = {i: prose(500 + i, 60) for i in range(6)}
+    shared = prose(900, 30)
+    texts = clean | {6: clean[0], 7: clean[1].replace(" ", "  "), 8: f"{clean[2]} more", 9: None, 10: "short", 11: "so " * 400,
+                     12: f"{prose(901, 40)} {shared}", 13: f"{shared} {prose(902, 40)}"}
+    rows = [(i, t, "en", "s", "extra") for i, t in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, removed string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, scratch).collect()
+    assert {p.doc_id for p in pieces} == {*range(6), 12, 13}
+    whole = {p.doc_id: p.length for p in packing.cut_documents(docs).collect()}
+    tokens = {p.doc_id: p.length for p in pieces}
+    assert all(tokens[i] == whole[i] for i in [*range(6), 12]) and tokens[13] < whole[13]
+    docs.where("false").write.parquet(f"{scratch}/none/documents.parquet")
+    assert corpus_pipeline.run(spark, f"{scratch}/none").count() == 0

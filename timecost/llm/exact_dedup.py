@@ -47,7 +47,7 @@ def find_copies(documents: DataFrame) -> DataFrame:
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
+    """The documents that stay, with all their columns; among them those with a null doc_id."""
     dropped = find_copies(documents).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
     return documents.join(dropped, documents["doc_id"] == F.col("_dropped"), "left_anti")
 

@@ -5,7 +5,8 @@ files form ever larger runs until one root is left.  Replicas with equal roots a
 children of nodes that differ are compared, level by level, down to the damaged records.
 
 Edge cases: a null payload counts as empty; a record that only one replica has is ``missing`` or ``extra``;
-records stored twice at one place count once; two empty replicas are equal, and extra columns are ignored.
+records stored twice at one place count once, and those without a file or an offset take no part; two empty replicas
+are equal, and extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -44,8 +45,8 @@ def _combined(*key: str) -> Column:
 
 
 def hash_tree(records: DataFrame) -> list[DataFrame]:
-    """The levels of the tree from the records up; each has ``digest`` and, but for the root, the key of its parent."""
-    leaves = stage(records.select("file", "offset", F.floor(F.col("offset") / RANGE_BYTES).alias("range"),
+    """The levels of the tree from the records up; each has ``digest`` and, but for the top, the key of its parent."""
+    leaves = stage(records.where("file is not null and offset is not null").select("file", "offset", F.floor(F.col("offset") / RANGE_BYTES).alias("range"),
                                   F.sha2(F.coalesce("payload", F.lit("")), 256).alias("digest")))
     ranges = leaves.groupBy("file", "range").agg(_combined("offset").alias("digest"))
     files = stage(ranges.groupBy(F.col("file").alias("node")).agg(_combined("range").alias("digest")))
@@ -68,7 +69,8 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     """One row per record of (file, offset, payload) that differs: file, offset and status damaged, missing or extra."""
     one, other = hash_tree(original), hash_tree(replica)
     tops = [(one[2], other[2])]
-    while max(t.limit(2).count() for t in tops[-1]) > 1:
+    # Runs of files end up below node 0, and those with negative numbers below node -1.
+    while any(not t.where("node not in (0, -1)").isEmpty() for t in tops[-1]):
         tops.append(tuple(_grown(t) for t in tops[-1]))
     nodes = None
     for a, b in reversed(tops):

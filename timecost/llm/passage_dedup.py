@@ -94,22 +94,31 @@ def find_repeats(documents: DataFrame, min_words: int = 20) -> DataFrame:
     return stage(stretch.groupBy("doc_id", "stretch").agg(F.min("first").alias("first"), F.max("after").alias("after")).drop("stretch"))
 
 
+def _with_cuts(documents: DataFrame, min_words: int) -> DataFrame:
+    """``documents`` with ``_cuts``, the stretches to cut, and ``text`` without them."""
+    spans = (find_repeats(documents, min_words).groupBy(F.col("doc_id").alias("_doc"))
+             .agg(F.sort_array(F.collect_list(F.struct("first", "after"))).alias("_cuts")))
+    joined = documents.join(spans, documents["doc_id"] == F.col("_doc"), "left").drop("_doc")
+    pieces = F.expr("""transform(sequence(0, size(_cuts)), i -> substring(text,
+        if(i = 0, 0, get(_cuts, i - 1).after) + 1,
+        if(i = size(_cuts), length(text), get(_cuts, i).first) - if(i = 0, 0, get(_cuts, i - 1).after)))""")
+    return joined.withColumn("text", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(F.array_join(pieces, "")))
+
+
 def cut_repeats(documents: DataFrame, min_words: int = 20) -> DataFrame:
     """``documents`` with repeated passages cut from ``text``.
 
-    Adds ``removed``, the cut stretches of the original text in characters, and ``removed_chars``.
+    Adds ``removed``, the cut stretches of the original text in characters, and ``removed_chars``; columns of the
+    documents with these names are replaced.
     """
-    spans = (find_repeats(documents, min_words).groupBy(F.col("doc_id").alias("_doc"))
-             .agg(F.sort_array(F.collect_list(F.struct("first", "after"))).alias("removed")))
-    joined = documents.join(spans, documents["doc_id"] == F.col("_doc"), "left").drop("_doc")
-    pieces = F.expr("""transform(sequence(0, size(removed)), i -> substring(text,
-        if(i = 0, 0, get(removed, i - 1).after) + 1,
-        if(i = size(removed), length(text), get(removed, i).first) - if(i = 0, 0, get(removed, i - 1).after)))""")
-    cut = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
     none = F.expr("cast(array() as array<struct<first: int, after: int>>)")
-    return joined.withColumns({
-        "text": cut, "removed": F.coalesce("removed", none),
-        "removed_chars": F.coalesce(F.expr("aggregate(removed, 0L, (n, x) -> n + x.after - x.first)"), F.lit(0).cast("long"))})
+    length = F.coalesce(F.expr("aggregate(_cuts, 0L, (n, x) -> n + x.after - x.first)"), F.lit(0).cast("long"))
+    return _with_cuts(documents, min_words).withColumns({"removed": F.coalesce("_cuts", none), "removed_chars": length}).drop("_cuts")
+
+
+def drop_repeats(documents: DataFrame, min_words: int = 20) -> DataFrame:
+    """``documents``, with all their columns as they are but for the repeated passages in ``text``."""
+    return _with_cuts(documents, min_words).drop("_cuts")
 
 
 def run_passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -122,12 +122,12 @@ def judge(documents: DataFrame, reach: float = 6.0, min_documents: int = 200) ->
         accepted &= F.expr(ratio).between(F.col(f"min_{name}"), F.col(f"max_{name}"))
     joined = measured.join(limits(measured, reach, min_documents),
                            F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
-    return joined.select("doc_id", "lang", "source", "n_words", *MEASURES, base_failed().alias("base_failed"),
-                         (~base_failed() & F.coalesce(accepted, F.lit(True))).alias("kept"))
+    return joined.select("doc_id", "n_words", *MEASURES, base_failed().alias("base_failed"),
+                         (~base_failed() & F.coalesce(accepted, F.lit(True))).alias("kept"), "lang", "source")
 
 
 def filter_documents(documents: DataFrame, **options) -> DataFrame:
-    """The documents that pass, with all their columns."""
+    """The documents that pass, with all their columns; those with a null doc_id stay."""
     rejected = judge(documents, **options).where(~F.col("kept")).select(F.col("doc_id").alias("_rejected"))
     return documents.join(rejected, documents["doc_id"] == F.col("_rejected"), "left_anti")
 
