@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before it kept and returns documents with the same columns; the last
 returns the packed pieces.  ``run`` writes every stage's result as Parquet under the session's shared folder and
 reads it back, so a stage that fails can be repeated without the ones before it.
+
+Edge cases: an empty table gives no pieces; null and empty texts are too short for the quality rules; a row with a null
+``doc_id`` can't be named for removal and stays; rows that repeat a ``doc_id`` stay or go together; other columns are
+kept up to packing.
 """
 
 from __future__ import annotations
@@ -30,7 +34,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without the passages that an earlier document has."""
-    return passage_dedup.cut_repeats(docs).select(*docs.columns)
+    return passage_dedup.drop_repeats(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
