@@ -196,6 +196,39 @@ def test_language_model(docs):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
+def test_language_model_by_hand(spark):
+    # Every word stands once, so every restaurant has one way to seat its guests and the probabilities are known.
+    said = [f"w{i}" for i in range(20)]
+    docs = [(1, " ".join(said), "en"), (0, " ".join(said[::-1]), "en")]
+    assert [zlib.crc32(str(i).encode()) % 10 == 0 for i, _, _ in docs] == [False, False]
+    held = next(i for i in range(2, 99) if zlib.crc32(str(i).encode()) % 10 == 0)
+    docs[1] = (held, *docs[1][1:])
+    found = {r.doc_id: r.score for r in language_model.score_documents(spark.createDataFrame(docs, "doc_id long, text string, lang string")).collect()}
+    d, n = 0.95, len(said) + 1
+    root = (1 - d + (1 + d * n) / (n + 1)) / (1 + n)
+    lang = (1 - d + (1 + d * n) * root) / (1 + n)
+    after_known, after_other = (1 - d + (1 + d) * lang) / 2, (1 + d) * lang / 2
+    assert found[1] == pytest.approx(n * math.log10(after_known), abs=0.01)
+    assert found[held] == pytest.approx(n * math.log10(after_other), abs=0.01)
+
+
+def test_language_model_knows_the_order_of_words(spark):
+    # Made-up sentences that walk a fixed ring of words, and held-out ones with the same words shuffled.
+    rng, rows, held = random.Random(2), [], 0
+    for i in range(600):
+        at = rng.randrange(len(WORDS))
+        said = [WORDS[(at + k) % len(WORDS)] for k in range(15)]
+        if out := zlib.crc32(str(i).encode()) % 10 == 0:
+            held += 1
+            rng.shuffle(said) if held % 2 else None
+        rows.append((i, " ".join(said), "en", out and bool(held % 2)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, shuffled boolean")
+    scores = [r for r in language_model.score_documents(docs).collect() if r.held_out]
+    mixed = {i for i, *_, shuffled in rows if shuffled}
+    assert max(r.score for r in scores if r.doc_id in mixed) < min(r.score for r in scores if r.doc_id not in mixed)
+    assert all(r.score > r.base_score for r in scores if r.doc_id not in mixed)
+
+
 def test_token_ids_equal_the_tokenizers(docs):
     from tokenizers import Tokenizer
 
