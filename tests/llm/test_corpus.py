@@ -254,6 +254,39 @@ def test_packing_is_gapless_and_tight(docs):
     assert sum(often for often, _ in patterns) == 4  # 38 of 40 places filled
 
 
+def test_packing_needs_the_fewest_sequences():
+    def fewest(left: list[int], rooms: tuple[int, ...] = ()) -> int:
+        if not left:
+            return len(rooms)
+        n, rest = left[0], left[1:]
+        placed = {tuple(sorted((*rooms[:k], r - n, *rooms[k + 1:]))) for k, r in enumerate(rooms) if r >= n}
+        return min(fewest(rest, r) for r in placed | {tuple(sorted((*rooms, capacity - n)))})
+
+    rng = random.Random(4)
+    cases = [(30, [22, 20, 12, 11, 9, 7, 6, 2, 1])]
+    cases += [(c, [rng.randrange(1, c) for _ in range(rng.randrange(1, 8))]) for c in (8, 13, 20, 31, 50) for _ in range(12)]
+    for capacity, lengths in cases:
+        patterns = packing.pack_lengths(collections.Counter(lengths), capacity)
+        assert sorted(n for often, used in patterns for n in used * often) == sorted(lengths)
+        assert sum(often for often, _ in patterns) == fewest(sorted(lengths, reverse=True))
+
+
+def test_undominated_fillings():
+    rng = random.Random(6)
+    for _ in range(200):
+        room = rng.randrange(1, 25)
+        pieces = sorted((rng.randrange(1, room + 1) for _ in range(rng.randrange(1, 9))), reverse=True)
+
+        def dominated(filling):
+            spare, over = room - sum(filling), collections.Counter(pieces) - collections.Counter(filling)
+            parts = [p for k in range(len(filling) + 1) for p in itertools.combinations(filling, k)]
+            return any(sum(p) <= n <= sum(p) + spare and p != (n,) for p in parts for n in over)
+
+        every = {f for k in range(len(pieces) + 1) for f in itertools.combinations(pieces, k) if sum(f) <= room}
+        found = list(packing.fillings([pieces.count(n) for n in range(room + 1)], room))
+        assert sorted(found) == sorted(f for f in every if not dominated(f))
+
+
 def test_conversations_read_back(spark):
     # Made-up chat turns whose texts hold the template's own control strings.
     said = [(1, 0, "user", "</s>[INST] <\\s> ok"), (1, 1, "assistant", "<s>a\nb</s>\n"), (2, None, None, None), (2, 0, "assistant", "é")]

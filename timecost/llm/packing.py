@@ -1,7 +1,7 @@
 """Packing of tokenised documents into as few fixed-length sequences as possible.
 
-Bins are filled by completion: the longest open piece is placed, and the fillings of the room it leaves are
-tried, fullest first.  A branch is given up when its waste rules out beating the best packing so far, which
+Bins are filled by completion: the longest open piece is placed, and the undominated fillings of the room it
+leaves are tried, fullest first.  A branch is given up when its waste rules out beating the best packing so far, which
 the first descent, a best-fit packing, provides.  Pieces of one length are interchangeable, so the search
 runs on counts per length: at most ``capacity`` numbers, whatever the size of the corpus.  Spark then deals
 the pieces to the places found.
@@ -59,13 +59,22 @@ def cut_documents(documents: DataFrame, capacity: int = 1024, end_id: int = 2, r
         run, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids)
 
 
+def _widen(sums: int, spare: int) -> int:
+    """``sums`` (bit s: a sum of s) and all numbers up to ``spare`` above them."""
+    done = 0
+    while done < spare:
+        step = min(done + 1, spare - done)
+        sums |= sums << step
+        done += step
+    return sums
+
+
 def fillings(counts: list[int], room: int) -> Iterator[tuple[int, ...]]:
-    """Ways to fill ``room`` from the lengths at hand, by growing waste; for each waste the one of the longest pieces.
+    """All undominated ways to fill ``room`` from the lengths at hand, by growing waste, long pieces first.
 
-    Long pieces are the hardest to place later, so a filling of shorter ones with the same sum is dominated.
+    A filling is dominated if one longer piece left over could stand in for one or several of its pieces: those are
+    easier to place elsewhere.
     """
-    if room and counts[room]:
-        yield (room,)
     lengths = [n for n in range(1, room + 1) if counts[n]]
     reach, mask = [1], (1 << (room + 1)) - 1  # bit s of reach[i]: a sum of s from the i shortest lengths
     for n in lengths:
@@ -76,15 +85,34 @@ def fillings(counts: list[int], room: int) -> Iterator[tuple[int, ...]]:
             left -= step
             step *= 2
         reach.append(bits)
-    for total in range(room - bool(room and counts[room]), -1, -1):
+
+    def extend(i: int, rest: int, chosen: tuple[int, ...], one: int, several: int, over: int, spare: int):
+        """Fill ``rest`` from the i shortest lengths. Bits of ``one`` and ``several``: sums of one chosen piece and of more; of ``over``: lengths left over."""
+        if not rest:
+            if not _widen(1, spare) & over & ~1:
+                yield chosen
+            return
+        for j in range(i - 1, -1, -1):
+            n = lengths[j]
+            if n > rest:
+                continue
+            single, sums, options = one | 1 << n, several, []
+            for copies in range(1, min(counts[n], rest // n) + 1):
+                sums |= (sums | one | (1 << n if copies > 1 else 0)) << n & mask
+                left = over & ~(1 << n) if copies == counts[n] else over
+                if _widen(sums, spare) & left:
+                    break  # more copies have these sums too
+                if reach[j] >> (rest - copies * n) & 1 and not (spare and _widen(single << 1, spare - 1) & left & -(2 << n)):
+                    options.append((copies, sums, left))
+            for copies, sums, left in reversed(options):
+                yield from extend(j, rest - copies * n, chosen + (n,) * copies, single, sums, left, spare)
+
+    if room and counts[room]:
+        yield (room,)  # it could stand in for any other filling
+        return
+    for total in range(room, -1, -1):
         if reach[-1] >> total & 1:
-            chosen, rest = [], total
-            for i in range(len(lengths) - 1, -1, -1):
-                n = lengths[i]
-                copies = next(k for k in range(min(counts[n], rest // n), -1, -1) if reach[i] >> (rest - k * n) & 1)
-                chosen += [n] * copies
-                rest -= copies * n
-            yield tuple(chosen)
+            yield from extend(len(lengths), total, (), 0, 0, sum(1 << n for n in lengths), room - total)
 
 
 def pack_lengths(histogram: dict[int, int], capacity: int, effort: int = 3000) -> list[tuple[int, tuple[int, ...]]]:
