@@ -118,27 +118,34 @@ def load_clients(feed: DataFrame) -> Checked:
                        check_lengths({"email": 50, "address": 100, "name": 255}))
 
 
+def project_fields(landed: DataFrame, *more: str) -> DataFrame:
+    """Landed projects as stored: the title split in code and name. ``more`` names further columns to keep."""
+    return landed.select("id", split_title_code("name").alias("code"), split_title_name("name").alias("name"), "client_id", *more)
+
+
 def load_projects(feed: DataFrame, clients: DataFrame) -> Checked:
     first = pick_per_key(feed, ["id"], ["fetched_at", "name", "client_id"], values=["name", "client_id"])
-    split = first.select("id", split_title_code("name").alias("code"),
-                         split_title_name("name").alias("name"), "client_id")
-    flagged = _member(split, "client_id", clients, "id", "_client_known")
+    flagged = _member(project_fields(first), "client_id", clients, "id", "_client_known")
     rules = [("unknown client", F.col("client_id").isNotNull() & ~F.col("_client_known")),
              *check_lengths({"name": 100, "code": 50})]
     checked = reject_when(flagged, rules)
     return Checked(checked.rows.drop("_client_known"), checked.rejects.drop("_client_known"))
 
 
-def load_policies(feed: DataFrame) -> Checked:
-    first = pick_per_key(feed, ["id"], ["fetched_at", "name", "workspace_id"],
-                         values=["name", "automatic_accrual", "workspace_id"])
+def policy_fields(landed: DataFrame, *more: str) -> DataFrame:
+    """Landed time-off policies as stored, with their accrual in columns. ``more`` names further columns to keep."""
     acc = F.col("automatic_accrual")
-    rows = first.select(
+    return landed.select(
         "id", F.col("name").alias("policy_name"),
         acc["amount"].try_cast("int").alias("accrual_amount"),
         acc["period"].alias("accrual_period"), acc["time_unit"].alias("time_unit"),
-        F.col("workspace_id").alias("w_id"))
-    return reject_when(rows, check_lengths({"policy_name": 50, "accrual_period": 15, "time_unit": 14}))
+        F.col("workspace_id").alias("w_id"), *more)
+
+
+def load_policies(feed: DataFrame) -> Checked:
+    first = pick_per_key(feed, ["id"], ["fetched_at", "name", "workspace_id"],
+                         values=["name", "automatic_accrual", "workspace_id"])
+    return reject_when(policy_fields(first), check_lengths({"policy_name": 50, "accrual_period": 15, "time_unit": 14}))
 
 
 # --- approvals: timesheets, entries, expenses -------------------------------
