@@ -59,11 +59,11 @@ def test_stream_approvals_equal_batch_load(spark, scratch):
     source = split_feed(spark, Tables(spark, folder).approval_feed, "fetched_at", os.path.join(scratch, "landed"))
     t = TimeTracking(spark, folder)
     state = os.path.join(scratch, "state")
-    ts, en = approvals.ingest_approvals(spark, source, t.users, t.projects, state)
+    ts, en = approvals.ingest_approvals(spark, source, t.users, t.projects, state, max_files_per_trigger=1)
     assert_same_rows(ts.collect(), t.timesheets.collect())
     assert_same_rows(en.collect(), t.entries.collect())
     # A restart over the same checkpoint processes nothing new and changes nothing.
-    ts2, en2 = approvals.ingest_approvals(spark, source, t.users, t.projects, state)
+    ts2, en2 = approvals.ingest_approvals(spark, source, t.users, t.projects, state, max_files_per_trigger=1)
     assert_same_rows(en2.collect(), t.entries.collect())
 
 
@@ -71,7 +71,7 @@ def test_stream_time_off_equal_batch_load(spark, scratch):
     folder = data_dir("odd")
     source = split_feed(spark, Tables(spark, folder).time_off_feed, "fetched_at", os.path.join(scratch, "landed"))
     t = TimeTracking(spark, folder)
-    req, bal = time_off.ingest_time_off(spark, source, t.users, t.policies, os.path.join(scratch, "s"))
+    req, bal = time_off.ingest_time_off(spark, source, t.users, t.policies, os.path.join(scratch, "s"), max_files_per_trigger=1)
     assert_same_rows(req.collect(), t.time_off_load.rows.collect())
     assert_same_rows(bal.collect(), t.balances.collect())
 
@@ -81,12 +81,35 @@ def test_stream_sheet_lines_equal_batch_subtotals(spark, scratch):
     source = split_feed(spark, Tables(spark, folder).sheet_lines, "entered_at", os.path.join(scratch, "landed"))
     s = SheetStore(spark, folder)
     state = os.path.join(scratch, "s")
-    admitted = sheet_lines.ingest_lines(spark, source, s.sheets, s.units, state, s.history)
+    admitted = sheet_lines.ingest_lines(spark, source, s.sheets, s.units, state, s.history, max_files_per_trigger=1)
     assert_same_rows(admitted.collect(), s.admitted.collect())
     batch = sheet_lines.sheet_subtotals(s.admitted, s.sheets, s.units, s.history).collect()
     assert_same_rows(sheet_lines.logged_subtotals(spark, state).collect(), batch)
 
 
+def epochs(folder):
+    return sorted(name for name in os.listdir(folder) if name.startswith("epoch="))
+
+
+def test_sheet_line_stream_takes_all_landed_files_in_one_batch(spark, scratch):
+    """A batch for each file would compare every file with all before it."""
+    folder = data_dir("odd")
+    lines = Tables(spark, folder).sheet_lines
+    source = split_feed(spark, lines, "entered_at", os.path.join(scratch, "landed"))
+    s = SheetStore(spark, folder)
+    state = os.path.join(scratch, "s")
+    sheet_lines.ingest_lines(spark, source, s.sheets, s.units, state, s.history)
+    assert epochs(os.path.join(state, "line_candidates")) == epochs(os.path.join(state, "contributions")) == ["epoch=0"]
+    # Earlier entries of stored lines land afterwards: the next run corrects the subtotals.
+    earlier = lines.withColumns({"entered_at": F.col("entered_at") - F.expr("interval 9 days"), "reg_hrs": (F.col("reg_hrs") + 1).cast("decimal(12,6)")})
+    late = earlier.select(*lines.columns).where("kind = 'labour'")
+    late.write.mode("append").parquet(source)
+    admitted = sheet_lines.ingest_lines(spark, source, s.sheets, s.units, state, s.history)
+    assert epochs(os.path.join(state, "line_candidates")) == ["epoch=0", "epoch=1"]
+    batch = sheet_lines.sheet_subtotals(admitted, s.sheets, s.units, s.history).collect()
+    assert_same_rows(sheet_lines.logged_subtotals(spark, state).collect(), batch)
+
+
 def test_export_csv_is_written_in_line_order(spark, scratch):
     folder = data_dir("sf0.01")
     lines = billing.run_export_invoices(spark, folder, scratch)

@@ -9,16 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from timecost.sources.storage import path_exists
+from timecost.sources.tables import materialize
 
 
 def drain(spark: SparkSession, source: str, schema: StructType, checkpoint: str,
-          handle: Callable[[DataFrame, int], None], max_files_per_trigger: int = 1) -> None:
+          handle: Callable[[DataFrame, int], None], max_files_per_trigger: int | None = None) -> None:
     """Process every file now under ``source`` in micro-batches, then stop.
 
+    Without ``max_files_per_trigger`` one batch takes all files that landed since the last run: tasks share its rows
+    however many they are, while each further batch starts its own jobs and reads what earlier ones stored.
+
     Progress is kept in ``checkpoint``: a restarted run skips committed
     batches and replays at most the last one, which ``handle`` must tolerate.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if source.endswith(".parquet") and not _is_dir(spark, source):
         # A single landed file: stream its folder, filtered to that file name.
         reader = reader.option("pathGlobFilter", os.path.basename(source))
@@ -36,8 +42,9 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def write_epoch(df: DataFrame, folder: str, epoch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(folder, f"epoch={epoch_id}"))
+def write_epoch(df: DataFrame, folder: str, epoch_id: int) -> DataFrame:
+    """Store a batch's rows and return a scan of them."""
+    return materialize(df, os.path.join(folder, f"epoch={epoch_id}"), "overwrite")
 
 
 def read_epochs(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

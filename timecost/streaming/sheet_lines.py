@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from timecost.plans import costing, rates, sheets
 from timecost.plans.sheet_jobs import SheetStore
 from timecost.schemas import SHEET_LINES
-from timecost.session import new_run_dir
+from timecost.session import new_run_dir, stage
 from timecost.sources.tables import materialize
 from timecost.streaming.runner import drain, feed_source, read_epochs, write_epoch
 
@@ -40,31 +40,36 @@ def _priced(lines: DataFrame, register: DataFrame, units: DataFrame, cur_emp: Da
         F.when(F.col("p").isNotNull(), s).otherwise(0).alias("pay_n"))
 
 
+def changed_winners(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Line keys whose earliest entry ``batch`` changes: the entry ``before`` (null for a new key) and ``after``."""
+    entry = F.struct(*sheets.LINE_ORDER)
+    both = stored.withColumn("_stored", F.lit(True)).unionByName(batch.withColumn("_stored", F.lit(False)))
+    picks = both.groupBy(*sheets.LINE_KEY).agg(F.min(F.when(F.col("_stored"), entry)).alias("before"), F.min(entry).alias("after"))
+    return picks.where(~F.col("before").eqNullSafe(F.col("after")))
+
+
 def ingest_lines(spark: SparkSession, source: str, register: DataFrame, units: DataFrame, state_dir: str,
-                 history: DataFrame | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                 history: DataFrame | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ``source`` (sheet lines) into stored admitted lines (and, given rates, a contribution log)."""
     cand_dir = os.path.join(state_dir, "line_candidates")
     log_dir = os.path.join(state_dir, "contributions")
     schema = sheets.earliest_lines(spark.createDataFrame([], SHEET_LINES)).schema
     if history is not None:
-        cur_emp = rates.current_employee_rates(rates.employee_rates(history, units))
-        cur_rates = rates.current_rates(history)
+        cur_emp = stage(rates.current_employee_rates(rates.employee_rates(history, units)))
+        cur_rates = stage(rates.current_rates(history))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         valid = sheets.validate_lines(batch, register, units).rows
-        cand = sheets.earliest_lines(valid)
-        write_epoch(cand, cand_dir, epoch_id)
+        cand = write_epoch(sheets.earliest_lines(valid), cand_dir, epoch_id)
         if history is None:
             return
         # Winners stored by earlier epochs (this epoch's folder was just written).
         stored = spark.read.schema(schema).parquet(cand_dir).filter(F.col("epoch") < F.lit(epoch_id)) \
             .select(*schema.fieldNames())
-        keys = cand.select(*sheets.LINE_KEY)
-        prior = sheets.earliest_lines(stored.join(keys, sheets.LINE_KEY, "left_semi"))
-        best = sheets.earliest_lines(prior.unionByName(cand))
-        before, after = prior.select(*sheets.LINE_COLUMNS), best.select(*sheets.LINE_COLUMNS)
-        delta = _priced(after.subtract(before), register, units, cur_emp, cur_rates, 1).unionByName(
-            _priced(before.subtract(after), register, units, cur_emp, cur_rates, -1))
+        touched = stored.join(cand.select(*sheets.LINE_KEY), sheets.LINE_KEY, "left_semi")
+        changed = stage(changed_winners(touched, cand))
+        delta = _priced(changed.select(*sheets.LINE_KEY, "after.*"), register, units, cur_emp, cur_rates, 1).unionByName(
+            _priced(changed.where("before is not null").select(*sheets.LINE_KEY, "before.*"), register, units, cur_emp, cur_rates, -1))
         write_epoch(delta, log_dir, epoch_id)
 
     drain(spark, source, SHEET_LINES, os.path.join(state_dir, "checkpoint"), handle, max_files_per_trigger)
