@@ -55,6 +55,12 @@ def test_costing_twice_in_one_folder_changes_nothing(spark, scratch):
     assert files(scratch) == before
 
 
+def test_costing_folders_do_not_grow_with_jobs(spark, scratch):
+    sheet_jobs.run_sheet_costing_run(spark, data_dir("sf0.1"), scratch)
+    jobs = spark.read.parquet(os.path.join(scratch, "sheets")).select("proj_num").distinct().count()
+    assert len(os.listdir(os.path.join(scratch, "sheets", "version=1"))) < jobs > sheet_jobs.JOB_GROUPS
+
+
 def test_costing_admits_lines_on_newly_numbered_sheets(spark, scratch):
     from timecost import schemas
 

@@ -19,6 +19,8 @@ from timecost.sources.versioned import VersionedTable
 
 
 HOURS = ["reg_hrs", "ot_hrs", "hrs"]
+#: Groups of jobs in which costing tables are stored: a folder for each job would be tens of thousands in a long log.
+JOB_GROUPS = 64
 
 
 class SheetStore:
@@ -357,8 +359,8 @@ def run_sheet_costing_run(spark, tables_dir, out_dir=None):
     """Number sheets, register units, version rates, admit lines, then price labour and equipment.
 
     Every step works on the current sheets together with the newly numbered ones.  The tables are kept in ``out_dir``,
-    those with sheets and lines by job: a further run there stores only jobs that changed, and the costing reads what is
-    stored.
+    those with sheets and lines by groups of jobs: a further run there stores only groups that changed, and the costing
+    reads what is stored.
     """
     s = SheetStore(spark, tables_dir)
     out_dir = out_dir or new_run_dir(spark, "sheet_costing_run")
@@ -367,9 +369,10 @@ def run_sheet_costing_run(spark, tables_dir, out_dir=None):
     by_job = {"sheets": s.register, "admitted_lines": load.rows, "quarantine_lines": load.rejects, **sheets.line_tables(load.rows)}
     whole = {"units": s.units, "quarantine_units": s.unit_load.rejects, "rates": versioned.rows, "quarantine_changes": versioned.rejects,
              **{f"subtype_{k.lower()}": v for k, v in sheets.subtype_tables(s.units).items()}}
+    group = F.pmod(F.xxhash64("proj_num"), F.lit(JOB_GROUPS))
     stored = {}
     for name, rows in (by_job | whole).items():
-        table = VersionedTable(spark, os.path.join(out_dir, name), rows.schema, "proj_num" if name in by_job else None)
+        table = VersionedTable(spark, os.path.join(out_dir, name), rows.schema, group if name in by_job else None)
         stored[name] = table.replace(rows)
     register, history, units, admitted = (stored[name] for name in ("sheets", "rates", "units", "admitted_lines"))
     employees = rates.current_employee_rates(rates.employee_rates(history, units))

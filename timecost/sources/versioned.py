@@ -1,7 +1,8 @@
 """Stored tables that a batch changes only where it must, without touching what is stored.
 
 A table lies in one folder per version and part of it (all rows with one value of a column, such as a job):
-``<path>/version=<n>/part=<value>``.  A write adds a version that holds the whole rows of the changed parts, and of each
+``<path>/version=<n>/part=<value>``.  Every part has folders and files of its own, so where values grow in number with
+the table, rows are better cut by a group of values.  A write adds a version that holds the whole rows of the changed parts, and of each
 part the newest version counts.  So a batch for one job reads and writes that job alone, and writing the same rows again
 writes nothing.  A version counts once its commit marker exists: a stopped write leaves the table as it was.
 """
@@ -11,7 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -22,12 +23,12 @@ _PARTITION = [StructField("version", IntegerType()), StructField("part", StringT
 
 
 class VersionedTable:
-    """A table at ``path``, cut into parts by the column ``by``, or whole without one."""
+    """A table at ``path``, cut into parts by ``by`` (a column or what follows from columns), or whole without it."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, by: str | Column | None = None):
         self.spark, self.path, self.schema = spark, path, schema
         # A folder can't be named by an empty text: Spark reads it back as null.
-        self.part = F.lit("all") if by is None else F.nullif(F.col(by).cast("string"), F.lit(""))
+        self.part = F.lit("all") if by is None else F.nullif((F.col(by) if isinstance(by, str) else by).cast("string"), F.lit(""))
 
     def versions(self) -> list[int]:
         found = [int(name.split("=")[1]) for name in list_folders(self.spark, self.path) if name.startswith("version=")]
