@@ -91,6 +91,13 @@ def epochs(folder):
     return sorted(name for name in os.listdir(folder) if name.startswith("epoch="))
 
 
+def test_approval_stream_takes_all_landed_files_in_one_batch(spark, scratch):
+    source = split_feed(spark, Tables(spark, data_dir("odd")).approval_feed, "fetched_at", os.path.join(scratch, "landed"))
+    t = TimeTracking(spark, data_dir("odd"))
+    approvals.ingest_approvals(spark, source, t.users, t.projects, os.path.join(scratch, "s"))
+    assert epochs(os.path.join(scratch, "s", "entry_candidates")) == ["epoch=0"]
+
+
 def test_sheet_line_stream_takes_all_landed_files_in_one_batch(spark, scratch):
     """A batch for each file would compare every file with all before it."""
     folder = data_dir("odd")

@@ -16,7 +16,7 @@ from timecost.streaming.runner import drain, feed_source, read_epochs, write_epo
 
 
 def ingest_approvals(spark: SparkSession, source: str, users: DataFrame, projects: DataFrame, state_dir: str,
-                     max_files_per_trigger: int = 1) -> tuple[DataFrame, DataFrame]:
+                     max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Stream ``source`` (landed approvals) into stored ``(timesheets, entries)``."""
     ts_dir = os.path.join(state_dir, "timesheet_candidates")
     en_dir = os.path.join(state_dir, "entry_candidates")
