@@ -98,6 +98,19 @@ def test_approval_stream_takes_all_landed_files_in_one_batch(spark, scratch):
     assert epochs(os.path.join(scratch, "s", "entry_candidates")) == ["epoch=0"]
 
 
+def test_time_off_stream_looks_users_up_once(spark, scratch):
+    """Batches keep the balances of all users; a user who isn't known gets none in the table."""
+    feed = Tables(spark, data_dir("odd")).time_off_feed
+    source = split_feed(spark, feed, "fetched_at", os.path.join(scratch, "landed"))
+    t = TimeTracking(spark, data_dir("odd"))
+    state = os.path.join(scratch, "s")
+    _, balances = time_off.ingest_time_off(spark, source, t.users.limit(0), t.policies, state)
+    assert epochs(os.path.join(state, "balance_candidates")) == ["epoch=0"]
+    landed = tt.approved_time_off(feed).where("e_id is not null").select("e_id").distinct().count()
+    assert spark.read.parquet(os.path.join(state, "balance_candidates")).count() == landed > 0
+    assert balances.count() == 0
+
+
 def test_sheet_line_stream_takes_all_landed_files_in_one_batch(spark, scratch):
     """A batch for each file would compare every file with all before it."""
     folder = data_dir("odd")

@@ -15,18 +15,19 @@ from timecost.streaming.runner import drain, feed_source, read_epochs, write_epo
 
 
 def ingest_time_off(spark: SparkSession, source: str, users: DataFrame, policies: DataFrame, state_dir: str,
-                    max_files_per_trigger: int = 1) -> tuple[DataFrame, DataFrame]:
+                    max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Stream ``source`` into stored ``(requests, balances)``."""
     req_dir = os.path.join(state_dir, "request_candidates")
     bal_dir = os.path.join(state_dir, "balance_candidates")
     empty = tt.approved_time_off(spark.createDataFrame([], TIME_OFF_FEED))
     req_schema = tt.earliest_requests(empty).schema
-    bal_schema = tt.first_balances(empty, users).schema
+    bal_schema = tt.earliest_balances(empty).schema
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         occ = tt.approved_time_off(batch)
         write_epoch(tt.earliest_requests(occ), req_dir, epoch_id)
-        write_epoch(tt.first_balances(occ, users), bal_dir, epoch_id)
+        # Users are looked up once, when the table is read: here every batch would send them to all tasks.
+        write_epoch(tt.earliest_balances(occ), bal_dir, epoch_id)
 
     drain(spark, source, TIME_OFF_FEED, os.path.join(state_dir, "checkpoint"), handle, max_files_per_trigger)
     requests = tt.validate_requests(tt.earliest_requests(read_epochs(spark, req_dir, req_schema)), users, policies).rows
