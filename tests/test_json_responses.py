@@ -28,3 +28,15 @@ def test_fields_are_found_by_name(spark):
     assert (first.approval_request.id, first.approval_request.date_range.start, first.billable_amount, first.expenses, first.entries) == ("A", "s", D("12.50"), [], None)
     assert (first.fetched_at, first.workspace_id, second.approval_request) == (AT, "W", None)
     assert [r.response for r in load.rejects.collect()] == [texts[2]]
+
+
+def test_each_text_is_parsed_once(spark):
+    """Rows and damaged texts are read from a stored table, not from the texts again."""
+    # Made-up responses: a whole one and one cut off.
+    landed = spark.createDataFrame([('{"id": "u1", "name": "Ann"}', "w"), ('{"id": "u2", "na', "w")], "response string, workspace_id string")
+    load = read_responses(landed.withColumn("fetched_at", F.lit("2026-01-01").cast("timestamp")), "user_feed")
+    assert [(r.id, r.name) for r in load.rows.collect()] == [("u1", "Ann")]
+    assert [r.response for r in load.rejects.collect()] == ['{"id": "u2", "na']
+    for rows in (load.rows, load.rejects):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString().lower()
+        assert "relation" in plan and "from_json" not in plan and "logicalrdd" not in plan

@@ -42,13 +42,17 @@ def is_one_object(text: Column) -> Column:
 
 
 def read_responses(landed: DataFrame, feed: str) -> Checked:
-    """Rows of ``feed`` from landed texts (``response`` beside the landing's columns), and the damaged texts."""
-    whole = is_one_object(F.col("response"))
+    """Rows of ``feed`` from landed texts (``response`` beside the landing's columns), and the damaged texts.
+
+    Both come from one stored table, so each text is checked and parsed once.
+    """
     schema = response_schema(feed)
-    read = F.from_json("response", service_names(schema)).cast(schema)
-    rows = landed.where(whole).withColumn("_read", read)
+    checked = landed.withColumn("_whole", is_one_object(F.col("response")))
+    read = checked.withColumn("_read", F.from_json(F.when(F.col("_whole"), F.col("response")), service_names(schema)).cast(schema))
     columns = [F.col(f.name) if f.name in LANDING_COLUMNS else F.col(f"_read.{f.name}") for f in FEEDS[feed].fields]
-    return Checked(rows.select(*columns), landed.where(~whole).withColumn("reason", F.lit("not one JSON object")))
+    stored = stage(read.select(*columns, F.when(~F.col("_whole"), F.struct(*landed.columns)).alias("_damaged")))
+    damaged = stored.where("_damaged is not null").select("_damaged.*", F.lit("not one JSON object").alias("reason"))
+    return Checked(stored.where("_damaged is null").drop("_damaged"), damaged)
 
 
 class JsonTables:
@@ -59,8 +63,7 @@ class JsonTables:
 
     @cached_property
     def loads(self) -> dict[str, Checked]:
-        read = {feed: read_responses(texts, feed) for feed, texts in self.landed.items()}
-        return {feed: Checked(stage(load.rows), stage(load.rejects)) for feed, load in read.items()}
+        return {feed: read_responses(texts, feed) for feed, texts in self.landed.items()}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in FEEDS and name in self.loads:
