@@ -82,15 +82,23 @@ def _ask(documents: DataFrame, buckets: int, shares: int) -> DataFrame:
             place = np.empty(len(order), np.int64)
             place[order] = np.arange(len(order))
             counts = words.counts + 1
-            codes = np.insert(words.codes.astype(np.int64), words.bounds[1:], len(order) - 1)
-            context = (vocabulary >> np.uint64(40)).astype(np.int64)[np.roll(codes, 1)] % CONTEXTS  # each text follows an end
-            key = (place[codes] * len(names) + np.repeat(lang, counts)) * CONTEXTS + context
+            codes = np.insert(words.codes, words.bounds[1:], len(order) - 1)
+            # Columns of a number per token are large: words aren't needed any more, and the key is built in place.
+            del words
+            key = place[codes]
+            key *= len(names)
+            key += np.repeat(lang, counts)
+            key *= CONTEXTS
+            key += (vocabulary >> np.uint64(40)).astype("<u2")[np.roll(codes, 1)] % CONTEXTS  # each text follows an end
+            del codes
             asked, tokens = np.unique(key, return_inverse=True)
+            del key
+            tokens = tokens.astype("<i4")
             learn = np.repeat(~part.column("held_out").to_numpy(zero_copy_only=False), counts)
-            n = np.bincount(tokens, weights=learn, minlength=len(asked)).astype(np.int64)
+            n = np.bincount(tokens[learn], minlength=len(asked))
 
             width = 3 if len(asked) < 1 << 24 else 4
-            raw = np.ascontiguousarray(tokens.astype("<i4").view(np.uint8).reshape(-1, 4)[:, :width])
+            raw = np.ascontiguousarray(tokens.view(np.uint8).reshape(-1, 4)[:, :width])
             bounds = width * np.concatenate([[0], np.cumsum(counts)])
             texts = pa.BinaryArray.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(raw)])
             yield rows(part.num_rows, piece=[piece] * part.num_rows, doc_id=part.column("doc_id"), held_out=part.column("held_out"),
