@@ -54,6 +54,19 @@ def test_table_store_starts_again_after_a_stopped_first_write(spark, scratch):
     assert sorted(map(tuple, stored.collect())) == [("a", 1), ("b", 2), ("c", 30)]
 
 
+def test_rows_are_counted_as_they_are_written(spark, scratch):
+    """The report reads no table back; a run that goes on after a stop counts what was committed before."""
+    rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "id string, n int")
+    for _ in ("first", "again"):
+        store = sync.TableStore(spark, scratch, 1)
+        store.insert("t", rows, ["id"], rows.where("id is null"))
+        store.insert("none", rows.where("n > 3"), ["id"], rows.where("n > 3"))
+        store.insert("unchecked", rows, ["id"], None)
+        report = store.counts(["t", "none", "unchecked"])
+        assert sorted(map(tuple, report.collect())) == [("none", 0, 0), ("t", 3, 1), ("unchecked", 3, 0)]
+        assert "parquet" not in report._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 def test_stream_approvals_equal_batch_load(spark, scratch):
     folder = data_dir("odd")
     source = split_feed(spark, Tables(spark, folder).approval_feed, "fetched_at", os.path.join(scratch, "landed"))
