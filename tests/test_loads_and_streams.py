@@ -44,6 +44,17 @@ def test_second_sync_inserts_nothing(spark, scratch):
     assert out["time_off_accrual"][1] == t.balances.count()
 
 
+def test_second_sync_shares_the_earliest_rows_of_the_feeds(spark, scratch, monkeypatch):
+    """They are picked once for both syncs; the second still checks them and quarantines the same rows."""
+    picked = []
+    monkeypatch.setattr(sync, "stage", lambda first, stage=sync.stage: picked.append(first.columns) or stage(first))
+    sync.run_resync_after_stop(spark, data_dir("odd"), scratch)
+    assert len(picked) == 4  # timesheets, entries, expenses, time-off requests
+    for table in ("timesheet", "entry", "expense", "time_off_requests"):
+        first, second = (spark.read.parquet(os.path.join(scratch, "quarantine", table, f"run={run}")).collect() for run in (1, 2))
+        assert_same_rows(second, first)
+
+
 def test_table_store_starts_again_after_a_stopped_first_write(spark, scratch):
     rows = spark.createDataFrame([("a", 1), ("b", 2)], "id string, n int")
     os.makedirs(os.path.join(scratch, "t", "run=1", "_temporary", "0"))  # what a stopped write leaves
